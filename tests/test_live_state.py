@@ -111,3 +111,14 @@ def test_increments_ignore_sets(spark, small_dir):
     for key in {(r.op_id, r.metric): r for r in rows if r.op == "incr" and r.op_time <= last}.values():
         want[(key.video_id, key.metric)] = want.get((key.video_id, key.metric), 0.0) + key.value
     assert {(r.video_id, r.metric): r.total for r in totals} == pytest.approx(want)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_merge_equals_full_replay(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    merged = reports.merge_live_state(spark, data_dir).collect()
+    full = reports.upsert_metrics(spark, data_dir).collect()
+    def as_dict(rows):
+        return {(r.video_id, r.metric): (r.value, r.expires_at) for r in rows}
+
+    assert_states_equal(as_dict(merged), as_dict(full))

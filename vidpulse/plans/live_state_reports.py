@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import live_state, ranking
-from vidpulse.plans.defaults import latest
+from vidpulse.plans.defaults import earliest, latest
+from vidpulse.session import new_workspace
+from vidpulse.sources import event_store
 from vidpulse.sources.tables import metric_updates
 
 
@@ -56,6 +58,52 @@ def purge_expired(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return expired.agg(F.count(F.lit(1)).alias("purged"))
 
 
+def _partition(instant) -> F.Column:
+    return F.date_format(live_state.ts_lit(instant), "yyyyMMddHHmmss.SSSSSS")
+
+
+def save_state(fields_at: DataFrame, warehouse: str, as_of) -> None:
+    """Store the live state at as_of as the table's partition for that instant."""
+    path = event_store.ensure_table(fields_at.sparkSession, warehouse, "live_state")
+    (fields_at.withColumn("applied_through", _partition(as_of))
+     .write.mode("overwrite").partitionBy("applied_through").parquet(path))
+
+
+def load_state(spark: SparkSession, warehouse: str, as_of) -> DataFrame:
+    stored = event_store.read_stored(spark, warehouse, "live_state")
+    return stored.where(F.col("applied_through") == _partition(as_of)).drop("applied_through")
+
+
+def merge_live_state_job(spark: SparkSession, updates: DataFrame, warehouse: str, after, upto) -> DataFrame:
+    """Fold the log rows of (after, upto] into the stored state at ``after`` and
+    store the result as the state at ``upto``.  Rerunning for the same bounds
+    rewrites the same partition with the same rows."""
+    merged = live_state.merge_state(load_state(spark, warehouse, after), updates, after, upto)
+    save_state(merged, warehouse, upto)
+    return live_state.state_table(load_state(spark, warehouse, upto))
+
+
+def merge_live_state(spark: SparkSession, data_dir: str, after=None, upto=None) -> DataFrame:
+    """Incremental upsert: the state at the log's midpoint is stored, then the
+    rest of the log is merged into it (by default up to the latest operation)."""
+    updates, last = _log(spark, data_dir)
+    upto = last if upto is None else upto
+    if after is None:
+        first = earliest(updates, "op_time")
+        after = first + (upto - first) // 2
+    warehouse = new_workspace(spark, "merge-state")
+    save_state(live_state.Replay(updates).fields_at(after), warehouse, after)
+    merge_live_state_job(spark, updates, warehouse, after, upto)
+    return merge_live_state_job(spark, updates, warehouse, after, upto)
+
+
+def purge_expired_job(spark: SparkSession, updates: DataFrame, warehouse: str, as_of) -> DataFrame:
+    """Rewrite the live state at as_of without expired records; report how many went."""
+    replay = live_state.Replay(updates)
+    save_state(replay.fields_at(as_of), warehouse, as_of)
+    return replay.expired_at(as_of).agg(F.count(F.lit(1)).alias("purged"))
+
+
 INCREMENT_METRICS_SQL = """
 WITH log AS (SELECT DISTINCT ON (op_id, metric) * FROM metric_updates),
 bound AS (SELECT max(op_time) AS hi FROM metric_updates)

@@ -28,11 +28,12 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "vidpulse") -> SparkSession:
+                  app_name: str = "vidpulse", driver_memory: str = "8g") -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
