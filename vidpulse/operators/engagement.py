@@ -40,9 +40,16 @@ def is_like() -> Column:
     return F.col("event_type") == "like"
 
 
-# Relative standard deviation for approximate distinct counts.  At 1% the
-# 5%-of-value error budget is five standard deviations wide.
-APPROX_RSD = 0.01
+# log2 of the HyperLogLog sketch size for approximate distinct counts.  At
+# 2^14 slots the relative standard error is 0.8%, so a 5% error budget is six
+# standard errors wide; small groups stay in the sketch's compact exact-list
+# mode and only large ones grow to the full 8 KiB.
+APPROX_LG_K = 14
+
+
+def approx_distinct(value: Column, lg_k: int = APPROX_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values (DataSketches HLL)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string"), lg_k)).cast("long")
 
 
 def for_videos(df: DataFrame, video_ids=None) -> DataFrame:
@@ -108,17 +115,17 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
     return _with_hourly_ratios(grouped)
 
 
-def approx_hourly_metrics(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Hourly metrics with HyperLogLog++ estimates for the three distinct counts.
+def approx_hourly_metrics(events: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Hourly metrics with HyperLogLog estimates for the three distinct counts.
 
     Sketches merge map-side, so no per-user shuffle is needed; likes and watch
     time stay exact.
     """
     grouped = events.groupBy("video_id", hour_floor(F.col("event_timestamp")).alias("timestamp")).agg(
         *_hourly_measures(
-            F.approx_count_distinct(F.when(is_view(), F.col("user_id")), rsd),
-            F.approx_count_distinct(F.col("user_id"), rsd),
-            F.approx_count_distinct(F.col("country_code"), rsd),
+            approx_distinct(F.when(is_view(), F.col("user_id")), lg_k),
+            approx_distinct(F.col("user_id"), lg_k),
+            approx_distinct(F.col("country_code"), lg_k),
         )
     )
     return _with_hourly_ratios(grouped)
@@ -299,18 +306,18 @@ RECORD_COLUMNS = ["views", "likes", "watch_time", "unique_users", "countries_rea
 WINDOW_COLUMNS = ["window_start", "window_end", "video_id", *RECORD_COLUMNS]
 
 
-def window_record_measures(grouped, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
+def window_record_measures(grouped, exact: bool = True, lg_k: int = APPROX_LG_K) -> DataFrame:
     """The seven live-record measures of each group.
 
-    ``exact=False`` estimates the two distinct counts with HyperLogLog++, whose
-    state is a fixed-size sketch however popular the video.
+    ``exact=False`` estimates the two distinct counts with HyperLogLog
+    sketches, whose size is bounded however popular the video.
     """
     if exact:
         users = F.count_distinct(F.col("user_id"))
         countries = F.count_distinct(F.col("country_code"))
     else:
-        users = F.approx_count_distinct(F.col("user_id"), rsd)
-        countries = F.approx_count_distinct(F.col("country_code"), rsd)
+        users = approx_distinct(F.col("user_id"), lg_k)
+        countries = approx_distinct(F.col("country_code"), lg_k)
     agg = grouped.agg(
         F.count_if(is_view()).alias("views"),
         F.count_if(is_like()).alias("likes"),
