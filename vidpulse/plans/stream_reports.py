@@ -117,3 +117,25 @@ def for_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.run_to_end(jobs.for_each_batch(sources.message_stream(spark, data_dir), count_types, ck))
     schema = spark.createDataFrame([], "event_date date, event_type string, events bigint").schema
     return sinks.read_table(spark, out, schema, keep_batch=True)
+
+
+def stream_event_buffer(spark: SparkSession, data_dir: str, window_seconds: int = 300) -> DataFrame:
+    """The recent-event buffer the stream leaves behind after the whole log."""
+    out, ck = _workspace(spark, "buffer")
+    sinks.run_to_end(jobs.stream_event_buffer(sources.message_stream(spark, data_dir), out, ck, window_seconds))
+    return jobs.read_buffer(spark, out)
+
+
+def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live state the update stream leaves behind after the whole log."""
+    out, ck = _workspace(spark, "live-state")
+    sinks.run_to_end(jobs.live_state_stream(sources.update_stream(spark, data_dir), out, ck))
+    return jobs.read_live_state(spark, out)
+
+
+def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
+                     trigger_seconds: int = 60) -> DataFrame:
+    """Events a sliding-window stream would leave out of closed windows."""
+    from vidpulse.operators import lateness
+    from vidpulse.plans.ingest_reports import checked_messages
+    return lateness.late_window_drops(checked_messages(spark, data_dir), delay_seconds, trigger_seconds)

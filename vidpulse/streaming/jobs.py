@@ -207,3 +207,119 @@ def for_each_batch(messages: DataFrame, logic: Callable[[DataFrame, int], None],
 
     return _start(messages, checkpoint, handle, available_now=available_now)
 
+
+
+# ---------------------------------------------------------------- event buffer
+
+BUFFER_SCHEMA = T.StructType([
+    T.StructField("video_id", T.StringType()), T.StructField("event_timestamp", T.TimestampType()),
+    T.StructField("body", T.StringType())])
+MARK_SCHEMA = T.StructType([T.StructField("latest_publish", T.TimestampType())])
+
+
+def _previous_batch(spark, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+    """Rows of the latest batch before ``batch_id`` in a snapshot table, or None."""
+    rows = sinks.read_table(spark, path, schema, keep_batch=True).where(F.col(sinks.BATCH_COLUMN) < batch_id)
+    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    return rows.where(F.col(sinks.BATCH_COLUMN) == last).drop(sinks.BATCH_COLUMN)
+
+
+def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int) -> None:
+    """Fold one batch into the buffer snapshot: distinct (video, body) pairs whose
+    event time is newer than the latest publish time minus the window."""
+    spark = batch.sparkSession
+    checked = ingest.check_messages(batch).where(F.col("valid")).persist()
+    try:
+        buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
+        prev_mark = _previous_batch(spark, mark_path, MARK_SCHEMA, batch_id)
+        marks = checked.select(F.max("publish_time").alias("latest_publish"))
+        if prev_mark is not None:
+            marks = marks.unionByName(prev_mark)
+        latest = marks.agg(F.max("latest_publish").alias("latest_publish"))
+        fresh = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
+        prev = _previous_batch(spark, buffer_path, BUFFER_SCHEMA, batch_id)
+        entries = fresh if prev is None else fresh.unionByName(prev)
+        cutoff = latest.select((F.col("latest_publish") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
+                               .alias("cutoff"))
+        kept = (entries.dropDuplicates(["video_id", "body"])
+                .join(F.broadcast(cutoff), F.col("event_timestamp") > F.col("cutoff")).drop("cutoff"))
+        sinks.write_batch(kept, buffer_path, batch_id)
+        sinks.write_batch(latest, mark_path, batch_id)
+    finally:
+        checked.unpersist()
+
+
+def stream_event_buffer(messages: DataFrame, out: str, checkpoint: str, window_seconds: int = 300,
+                        available_now: bool = True):
+    """Keep each video's recent distinct event bodies, trimmed as the stream advances."""
+    return _start(messages, checkpoint, lambda b, i: buffer_batch(b, i, out, window_seconds),
+                  available_now=available_now)
+
+
+def read_buffer(spark, out: str) -> DataFrame:
+    rows = sinks.read_table(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA, keep_batch=True)
+    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(last)).drop(sinks.BATCH_COLUMN)
+
+
+# ---------------------------------------------------------------- live state
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("video_id", T.StringType()), T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("expires_at", T.TimestampType()),
+    T.StructField("last_op_time", T.TimestampType()), T.StructField("last_op_id", T.LongType())])
+APPLIED_SCHEMA = T.StructType([T.StructField("applied_through", T.TimestampType())])
+
+
+def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Fold one batch of the update log into the live state snapshot.
+
+    The batch is appended to the stored log first.  Videos whose new rows all
+    come after the state's instant are merged incrementally from their stored
+    records; videos with rows at or before it (out of order, or replayed
+    copies) are replayed from their stored log, so every operation takes
+    effect in (op_time, op_id) order exactly once.  The snapshot is taken at
+    the latest operation time seen, which drops expired records.
+    """
+    from vidpulse.operators import live_state
+
+    spark = batch.sparkSession
+    log_path = os.path.join(out, "log")
+    from vidpulse.functions.schemas import METRIC_UPDATES_SCHEMA
+    sinks.write_batch(batch, log_path, batch_id)
+    rows = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
+        .where(F.col(sinks.BATCH_COLUMN) <= batch_id).drop(sinks.BATCH_COLUMN)
+    fresh = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
+        .where(F.col(sinks.BATCH_COLUMN) == batch_id).drop(sinks.BATCH_COLUMN)
+    state_path, applied_path = os.path.join(out, "state"), os.path.join(out, "applied")
+    prev_applied = _previous_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
+    prev_state = _previous_batch(spark, state_path, STATE_SCHEMA, batch_id)
+    newest = fresh.agg(F.unix_micros(F.max("op_time"))).first()[0]
+    before = None if prev_applied is None else prev_applied.select(F.unix_micros("applied_through")).first()[0]
+    upto = max(v for v in (newest, before) if v is not None) if (newest or before) else None
+    if upto is None:
+        return
+    if before is None:
+        state = live_state.Replay(rows).fields_at(upto)
+    else:
+        late = fresh.where(F.unix_micros("op_time") <= before).select("video_id").distinct()
+        kept = prev_state.join(late, "video_id", "left_anti")
+        merged = live_state.merge_state(kept, fresh.join(late, "video_id", "left_anti"), before, upto)
+        replayed = live_state.Replay(rows.join(late, "video_id", "left_semi")).fields_at(upto)
+        state = merged.unionByName(replayed)
+    sinks.write_batch(state.select(*[f.name for f in STATE_SCHEMA.fields]), state_path, batch_id)
+    sinks.write_batch(spark.range(1).select(live_state.ts_lit(upto).alias("applied_through")),
+                      applied_path, batch_id)
+
+
+def live_state_stream(updates: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep each video's live record from the update log across batches."""
+    return _start(updates, checkpoint, lambda b, i: live_state_batch(b, i, out), available_now=available_now)
+
+
+def read_live_state(spark, out: str) -> DataFrame:
+    rows = sinks.read_table(spark, os.path.join(out, "state"), STATE_SCHEMA, keep_batch=True)
+    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(last)).select("video_id", "metric", "value", "expires_at")
