@@ -144,3 +144,12 @@ def monitor_ticks(requests: DataFrame, latency_threshold: float = LATENCY_THRESH
         pct.alias("error_rate_pct"),
         (pct > F.lit(error_threshold)).alias("error_alert"),
     )
+
+
+def raised_alerts(ticks: DataFrame) -> DataFrame:
+    """One row per raised alert of the monitoring loop: tick, kind and value."""
+    latency = ticks.where(F.col("latency_alert")).select(
+        "tick", F.lit("latency").alias("kind"), F.col("mean_latency_ms").alias("value"))
+    errors = ticks.where(F.col("error_alert")).select(
+        "tick", F.lit("error_rate").alias("kind"), F.col("error_rate_pct").alias("value"))
+    return latency.unionByName(errors)

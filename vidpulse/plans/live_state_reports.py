@@ -51,11 +51,11 @@ def trending_videos(spark: SparkSession, data_dir: str, as_of=None, n: int = 10)
 
 
 def purge_expired(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """How many records have expired by as_of (they are left out of the live state)."""
+    """How many records have expired by as_of; the live state table is rewritten
+    without them."""
     updates, last = _log(spark, data_dir)
     as_of = last if as_of is None else as_of
-    expired = live_state.Replay(updates).expired_at(as_of)
-    return expired.agg(F.count(F.lit(1)).alias("purged"))
+    return purge_expired_job(spark, updates, new_workspace(spark, "purge"), as_of)
 
 
 def _partition(instant) -> F.Column:

@@ -47,8 +47,21 @@ def error_rate_windows(spark: SparkSession, data_dir: str,
 
 
 def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitoring loop replayed over the whole log, one check per minute."""
-    return monitoring.monitor_ticks(api_requests(spark, data_dir))
+    """The monitoring loop replayed over the whole log, one check per minute.
+
+    Writes the latency point of every tick to a metrics table and every
+    raised alert to an alerts table, and returns the ticks as stored.
+    """
+    import os
+
+    ticks = monitoring.monitor_ticks(api_requests(spark, data_dir))
+    root = new_workspace(spark, "monitor")
+    ticks.write.mode("overwrite").parquet(os.path.join(root, "ticks"))
+    stored = spark.read.schema(ticks.schema).parquet(os.path.join(root, "ticks"))
+    stored.select("tick", "mean_latency_ms").where("mean_latency_ms IS NOT NULL") \
+        .write.mode("overwrite").parquet(os.path.join(root, "latency_points"))
+    monitoring.raised_alerts(stored).write.mode("overwrite").parquet(os.path.join(root, "alerts"))
+    return stored
 
 
 LATENCY_ALERTS_SQL = """

@@ -94,11 +94,11 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's live record left by the stream: its latest window's record."""
-    records = realtime_metrics(spark, data_dir)
-    latest = records.groupBy("video_id").agg(
-        F.max_by(F.struct("window_end", *RECORD_FIELDS), "window_end").alias("r"))
-    return latest.select("video_id", "r.*")
+    """Each video's live record left by the stream job: its newest window's record."""
+    out, ck = _workspace(spark, "live-metrics")
+    for query in jobs.live_metrics_stream(sources.message_stream(spark, data_dir), out, ck):
+        sinks.run_to_end(query)
+    return jobs.read_live_records(spark, out).select("video_id", "window_end", *RECORD_FIELDS)
 
 
 def trending_from_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

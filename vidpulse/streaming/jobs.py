@@ -323,3 +323,53 @@ def read_live_state(spark, out: str) -> DataFrame:
     rows = sinks.read_table(spark, os.path.join(out, "state"), STATE_SCHEMA, keep_batch=True)
     last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
     return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(last)).select("video_id", "metric", "value", "expires_at")
+
+
+# ---------------------------------------------------------------- live records from windows
+
+def live_records_batch(batch: DataFrame, batch_id: int, out: str, ttl_seconds: int = 3600) -> None:
+    """Store emitted window records and set each video's newest one as its live record."""
+    from vidpulse.functions.schemas import RECORD_FIELDS
+
+    batch = batch.persist()
+    try:
+        sinks.write_batch(batch, os.path.join(out, "windows"), batch_id)
+        newest = batch.groupBy("video_id").agg(
+            F.max_by(F.struct("window_end", *RECORD_FIELDS), "window_end").alias("r"))
+        live = newest.select("video_id", "r.*", (F.current_timestamp()
+                             + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"))
+        sinks.write_batch(live, os.path.join(out, "live_state"), batch_id)
+    finally:
+        batch.unpersist()
+
+
+def live_metrics_stream(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list:
+    """Ingest the message stream and keep each video's sliding-window record live.
+
+    Two queries share the source: the ingest query stores events and dead
+    letters; the window query emits sliding-window records and upserts each
+    video's newest record into the live state table with the default lifetime.
+    """
+    ingest_query = ingest_event_stream(messages, os.path.join(out, "ingest"), os.path.join(checkpoint, "ingest"),
+                                       available_now)
+    records = window_records(valid_event_stream(messages))
+    window_query = _start(records, os.path.join(checkpoint, "windows"),
+                          lambda b, i: live_records_batch(b, i, out), "update", available_now)
+    return [ingest_query, window_query]
+
+
+LIVE_RECORD_SCHEMA = T.StructType([
+    T.StructField("video_id", T.StringType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("views", T.LongType()), T.StructField("likes", T.LongType()),
+    T.StructField("watch_time", T.DoubleType()), T.StructField("unique_users", T.LongType()),
+    T.StructField("countries_reached", T.LongType()), T.StructField("engagement_rate", T.DoubleType()),
+    T.StructField("avg_watch_time", T.DoubleType()), T.StructField("expires_at", T.TimestampType())])
+
+
+def read_live_records(spark, out: str) -> DataFrame:
+    """Per video, the stored record of its newest window (latest write among equals)."""
+    rows = sinks.read_table(spark, os.path.join(out, "live_state"), LIVE_RECORD_SCHEMA, keep_batch=True)
+    newest = rows.groupBy("video_id").agg(
+        F.max_by(F.struct(*[f.name for f in LIVE_RECORD_SCHEMA.fields if f.name != "video_id"]),
+                 F.struct("window_end", sinks.BATCH_COLUMN)).alias("r"))
+    return newest.select("video_id", "r.*")
