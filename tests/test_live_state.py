@@ -122,3 +122,13 @@ def test_merge_equals_full_replay(spark, request, folder):
         return {(r.video_id, r.metric): (r.value, r.expires_at) for r in rows}
 
     assert_states_equal(as_dict(merged), as_dict(full))
+
+
+def test_merge_twice_changes_nothing(spark, small_dir, scratch):
+    updates = metric_updates(spark, small_dir)
+    times = sorted(r.op_time for r in updates.select("op_time").collect())
+    after, upto = times[len(times) // 2], times[-1]
+    reports.save_state(live_state.Replay(updates).fields_at(after), scratch, after)
+    once = reports.merge_live_state_job(spark, updates, scratch, after, upto).collect()
+    twice = reports.merge_live_state_job(spark, updates, scratch, after, upto).collect()
+    assert sorted(once) == sorted(twice) and once

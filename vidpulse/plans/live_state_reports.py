@@ -93,7 +93,6 @@ def merge_live_state(spark: SparkSession, data_dir: str, after=None, upto=None)
         after = first + (upto - first) // 2
     warehouse = new_workspace(spark, "merge-state")
     save_state(live_state.Replay(updates).fields_at(after), warehouse, after)
-    merge_live_state_job(spark, updates, warehouse, after, upto)
     return merge_live_state_job(spark, updates, warehouse, after, upto)
 
 
