@@ -13,6 +13,7 @@ ORACLES = [
     ("recent_summary", reports.recent_summary, reports.RECENT_SUMMARY_SQL),
     ("realtime_metrics_batch", reports.realtime_metrics_batch, reports.REALTIME_METRICS_BATCH_SQL),
     ("trailing_event_buffer", reports.trailing_event_buffer, reports.TRAILING_EVENT_BUFFER_SQL),
+    ("window_events", reports.window_events, reports.WINDOW_EVENTS_SQL),
 ]
 
 

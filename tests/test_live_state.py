@@ -97,6 +97,8 @@ def test_hand_cases(spark):
     s180 = spark_state(replay, at(180))
     assert ("A", "views") not in s180 and ("B", "views") in s180
     assert replay.expired_at(at(180)).count() == 1
+    assert replay.expired_at(at(400)).count() == 0
+    assert [r.video_id for r in replay.expired_at(at(4000)).collect()] == ["B"]
     s4000 = spark_state(replay, at(4000))
     assert s4000 == {("A", "views"): (2.0, None)}
     records = {r.video_id: r for r in live_state.metrics_records(replay.fields_at(at(55))).collect()}

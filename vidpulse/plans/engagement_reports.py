@@ -240,3 +240,17 @@ SELECT DISTINCT r.video_id, r.event_timestamp, r.event_type, r.user_id, r.watch_
 FROM raw_events r, bound
 WHERE r.event_timestamp > bound.hi - INTERVAL 300 SECOND
 """
+
+WINDOW_EVENTS_SQL = """
+WITH bound AS (SELECT max(event_timestamp) AS hi FROM raw_events),
+buf AS (SELECT DISTINCT r.video_id, r.event_timestamp, r.event_type, r.user_id, r.watch_time, r.country_code,
+               r.device_type, r.playback_quality, r.metadata
+        FROM raw_events r, bound WHERE r.event_timestamp > bound.hi - INTERVAL 300 SECOND)
+SELECT video_id,
+       CAST(row_number() OVER (PARTITION BY video_id ORDER BY event_timestamp, event_type NULLS FIRST,
+            user_id NULLS FIRST, watch_time NULLS FIRST, country_code NULLS FIRST, device_type NULLS FIRST,
+            playback_quality NULLS FIRST, metadata.browser NULLS FIRST, metadata.os NULLS FIRST,
+            metadata.referrer NULLS FIRST, metadata IS NOT NULL) AS INTEGER) AS position,
+       event_timestamp, event_type, user_id, watch_time, country_code, device_type, playback_quality, metadata
+FROM buf
+"""
