@@ -131,3 +131,26 @@ def test_live_state_stream_is_order_independent(spark, scratch):
             for r in live_state.state_table(live_state.Replay(log).fields_at(last)).collect()}
     assert got == want
     assert ("A", "views") in got and ("B", "likes") not in got
+
+
+def test_sliding_groups_number_every_membership(spark, scratch):
+    from pyspark.sql import Window
+    files = message_rows()
+    source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    for path in paths:
+        shutil.copy(path, source)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    events = ingest.typed_events(ingest.check_messages(sources.message_stream(spark, source, "m*.parquet", 1)))
+    sinks.run_to_end(jobs.sliding_event_groups_stream(events, out, ck))
+    stored = spark.read.parquet(out).drop("batch_id")
+    got = jobs.number_groups(stored)
+    messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
+    valid = ingest.typed_events(ingest.check_messages(messages))
+    minute = F.date_trunc("minute", "event_timestamp")
+    want = valid.select(F.explode(F.sequence(minute - F.expr("INTERVAL 240 SECONDS"), minute,
+                                             F.expr("INTERVAL 60 SECONDS"))).alias("window_start"), "*")
+    want = want.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 300 SECONDS"))
+    order = Window.partitionBy("window_start", "video_id").orderBy("event_timestamp", "message_id")
+    want = want.withColumn("position", F.row_number().over(order).cast("int")).select(*got.columns)
+    assert got.count() == 5 * valid.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions.columns import ts_lit
 from vidpulse.functions.schemas import EVENT_COLUMNS
+from vidpulse.operators.ordered_scan import Running, prefix_scan
 
 
-def buffer_order() -> list:
-    """Order of a video's buffered events: time, then every other column with NULL
-    first (strings compare as bytes), and a NULL metadata before an all-NULL one."""
+def buffer_order_columns() -> list[Column]:
+    """Order of a video's buffered events, all ascending with NULL first: time,
+    then every other column (strings compare as bytes), and a NULL metadata
+    before one whose members are all NULL."""
     return [
-        F.col("event_timestamp").asc_nulls_first(),
-        F.col("event_type").asc_nulls_first(),
-        F.col("user_id").asc_nulls_first(),
-        F.col("watch_time").asc_nulls_first(),
-        F.col("country_code").asc_nulls_first(),
-        F.col("device_type").asc_nulls_first(),
-        F.col("playback_quality").asc_nulls_first(),
-        F.col("metadata.browser").asc_nulls_first(),
-        F.col("metadata.os").asc_nulls_first(),
-        F.col("metadata.referrer").asc_nulls_first(),
-        F.col("metadata").isNotNull().asc(),
+        F.col("event_timestamp"), F.col("event_type"), F.col("user_id"), F.col("watch_time"),
+        F.col("country_code"), F.col("device_type"), F.col("playback_quality"),
+        F.col("metadata.browser"), F.col("metadata.os"), F.col("metadata.referrer"),
+        F.col("metadata").isNotNull(),
     ]
 
 
@@ -41,9 +36,17 @@ def trailing_event_buffer(events: DataFrame, as_of, window_seconds: float = 300)
 
 
 def window_events(events: DataFrame, as_of, window_seconds: float = 300) -> DataFrame:
-    """The buffer as each video's ordered list: one row per event with its position."""
+    """The buffer as each video's ordered list: one row per event with its position.
+
+    Positions are a running count along the buffer order, computed by the
+    time-bucketed scan, so a video with a large share of recent events is
+    numbered by many tasks.
+    """
     buffered = trailing_event_buffer(events, as_of, window_seconds)
-    w = Window.partitionBy("video_id").orderBy(*buffer_order())
-    return buffered.select(
-        "video_id", F.row_number().over(w).cast("int").alias("position"),
+    names = [f"_order_{i}" for i in range(len(buffer_order_columns()))]
+    keyed = buffered.select("*", *[c.alias(n) for c, n in zip(buffer_order_columns(), names)])
+    second = F.floor(F.unix_micros("event_timestamp") / F.lit(1_000_000)).cast("long")
+    numbered = prefix_scan(keyed, ["video_id"], names, second, [Running("position", "sum", F.lit(1))])
+    return numbered.select(
+        "video_id", F.col("position").cast("int").alias("position"),
         *[c for c in EVENT_COLUMNS if c != "video_id"])

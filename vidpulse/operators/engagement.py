@@ -224,6 +224,18 @@ def quality_breakdown(events: DataFrame, t) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
+def events_for_hours(events: DataFrame, start, end) -> DataFrame:
+    """Only the events whose clock hour starts in [start, end].
+
+    floor_hour(ts) >= start  <=>  ts >= ceil_hour(start), and
+    floor_hour(ts) <= end    <=>  ts <  floor_hour(end) + 1h,
+    stated on the raw timestamp so the scan and partition filters apply.
+    """
+    lo = hour_ceil(ts_lit(start))
+    hi = hour_floor(ts_lit(end)) + F.expr("INTERVAL 1 HOUR")
+    return where_time(events, "event_timestamp", lo, hi, True, False)
+
+
 HISTORICAL_COLUMNS = ["video_id", "start_time", "end_time", "views", "likes", "watch_time",
                       "unique_users", "countries_reached", "engagement_rate", "avg_watch_time"]
 

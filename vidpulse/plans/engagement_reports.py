@@ -152,7 +152,8 @@ def historical_metrics(spark: SparkSession, data_dir: str, start=None, end=None,
         start = floor_hour(earliest(events, "event_timestamp"))
     if end is None:
         end = floor_hour(latest(events, "event_timestamp"))
-    return engagement.historical_metrics(engagement.hourly_metrics(events), start, end, video_ids)
+    return engagement.historical_metrics(engagement.hourly_metrics(engagement.events_for_hours(events, start, end)),
+                                         start, end, video_ids)
 
 
 HISTORICAL_METRICS_SQL = f"""

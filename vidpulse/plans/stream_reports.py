@@ -73,14 +73,19 @@ def approx_realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event in each of its sliding windows, numbered within the group."""
     out, ck = _workspace(spark, "groups")
-    events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
+    events = ingest_typed_stream(spark, data_dir)
     sinks.run_to_end(jobs.sliding_event_groups_stream(events, out, ck))
     schema = spark.createDataFrame([], (
-        "window_start timestamp, window_end timestamp, video_id string, position int, message_id bigint, "
+        "window_start timestamp, window_end timestamp, video_id string, message_id bigint, "
         "event_timestamp timestamp, event_type string, user_id string, watch_time double, "
         "country_code string, device_type string, playback_quality string, "
         "metadata struct<browser:string,os:string,referrer:string>")).schema
-    return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start", "video_id"])
+    return jobs.number_groups(sinks.read_table(spark, out, schema))
+
+
+def ingest_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vidpulse.operators import ingest
+    return ingest.typed_events(ingest.check_messages(sources.message_stream(spark, data_dir)))
 
 
 def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     try:
         valid = checked.where(F.col("valid")).select(
             "message_id", *EVENT_COLUMNS, F.col("data").alias("payload"), "event_date")
-        valid = valid.repartitionByRange("event_date", "video_id", "event_type") \
-                     .sortWithinPartitions("event_date", "video_id", "event_type")
+        keys = ["event_date", "video_id", "event_type", "event_timestamp"]
+        valid = valid.repartitionByRange(*keys).sortWithinPartitions(*keys)
         sinks.write_batch(valid, os.path.join(out, "raw_events"), batch_id, ["event_date"])
         dead = ingest.dead_letters(checked).withColumn("publish_date", F.to_date("publish_time"))
         sinks.write_batch(dead, os.path.join(out, "dead_letters"), batch_id, ["publish_date"])
@@ -151,29 +151,44 @@ def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact:
     return _start(window_records(events, exact), checkpoint, _upsert(out), "update", available_now)
 
 
+def window_memberships(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
+    """One row per (window, event): the size/slide windows [s, s + size) holding
+    each event, s a multiple of the slide.  Stateless, so nothing is late."""
+    step = slide_seconds * 1_000_000
+    ts = F.unix_micros("event_timestamp")
+    last_start = F.floor(ts / F.lit(step)) * F.lit(step)
+    count = size_seconds // slide_seconds
+    starts = F.sequence(last_start - F.lit((count - 1) * step), last_start, F.lit(step))
+    fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"]]
+    exploded = events.select(F.explode(starts).alias("s"), "video_id", *fields)
+    return exploded.select(F.timestamp_micros("s").alias("window_start"),
+                           F.timestamp_micros(F.col("s") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
+                           "video_id", *fields)
+
+
 def sliding_event_groups_stream(events: DataFrame, out: str, checkpoint: str, size_seconds: int = 300,
                                 slide_seconds: int = 60, available_now: bool = True):
-    """Each window-and-video group's events, numbered in (event_timestamp, message_id) order.
+    """Store every (window, video, event) membership of the stream, per batch.
 
-    A group is rewritten whole whenever it changes, so readers keep the
-    latest batch's rows per group.
+    Window assignment needs no state; positions inside a group are numbered
+    when the table is read (``number_groups``), so no group is ever collected
+    into one row or one task.
     """
-    fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"]]
-    agg = events.groupBy(sliding_window(F.col("event_timestamp"), size_seconds, slide_seconds).alias("w"),
-                         "video_id").agg(F.collect_list(F.struct(*fields)).alias("events"))
+    return _start(window_memberships(events, size_seconds, slide_seconds), checkpoint, _upsert(out),
+                  available_now=available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.array_sort("events", lambda a, b: F.when(
-            a["event_timestamp"] < b["event_timestamp"], -1).when(
-            a["event_timestamp"] > b["event_timestamp"], 1).when(
-            a["message_id"] < b["message_id"], -1).when(a["message_id"] > b["message_id"], 1).otherwise(0))
-        rows = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "video_id", F.posexplode(ordered).alias("pos", "e"))
-        rows = rows.select("window_start", "window_end", "video_id", (F.col("pos") + 1).cast("int").alias("position"),
-                           *[F.col(f"e.{c}").alias(c) for c in fields])
-        sinks.write_batch(rows, out, batch_id)
-
-    return _start(agg, checkpoint, handle, "update", available_now)
+
+def number_groups(memberships: DataFrame) -> DataFrame:
+    """Give each event its 1-based place in its (window, video) group, ordered by
+    event_timestamp then message_id, with a scan bucketed by event second."""
+    from vidpulse.operators.ordered_scan import Running, prefix_scan
+
+    second = F.floor(F.unix_micros("event_timestamp") / F.lit(1_000_000)).cast("long")
+    numbered = prefix_scan(memberships, ["window_start", "video_id"], ["event_timestamp", "message_id"],
+                           second, [Running("position", "sum", F.lit(1))])
+    fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"]]
+    return numbered.select("window_start", "window_end", "video_id", F.col("position").cast("int").alias("position"),
+                           *fields)
 
 
 # ---------------------------------------------------------------- monitoring
