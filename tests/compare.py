@@ -11,9 +11,11 @@ import pandas as pd
 TABLES = ["raw_events", "event_messages", "metric_updates", "api_requests"]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, time_zone: str = "Asia/Kathmandu") -> duckdb.DuckDBPyConnection:
+    """DuckDB views over a data folder.  The session zone is deliberately not
+    UTC (and not a whole-hour offset), so statements must not depend on it."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):

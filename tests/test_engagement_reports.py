@@ -23,3 +23,13 @@ def test_report_matches_sql(spark, request, folder, name, report, sql):
     data_dir = request.getfixturevalue(folder)
     n = assert_same(report(spark, data_dir), duck(data_dir), sql)
     assert n > 0
+
+
+def test_reports_pin_the_utc_clock(spark, small_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        df = reports.hourly_metrics(spark, small_dir)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert assert_same(df, duck(small_dir), reports.HOURLY_METRICS_SQL) > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

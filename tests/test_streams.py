@@ -154,3 +154,21 @@ def test_sliding_groups_number_every_membership(spark, scratch):
     want = want.withColumn("position", F.row_number().over(order).cast("int")).select(*got.columns)
     assert got.count() == 5 * valid.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
+    files = message_rows()
+    source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    window = 3600 + 600
+    for path in paths:
+        shutil.copy(path, source)
+        sinks.run_to_end(jobs.stream_event_buffer(sources.message_stream(spark, source, "m*.parquet", 1),
+                                                  out, ck, window))
+    got = sorted((r.video_id, r.event_timestamp, r.body) for r in jobs.read_buffer(spark, out).collect())
+    messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
+    valid = ingest.check_messages(messages).where("valid").collect()
+    latest = max(r.publish_time for r in valid)
+    want = sorted({(r.video_id, r.event_timestamp, r.text) for r in valid
+                   if r.event_timestamp > latest - timedelta(seconds=window)})
+    assert got == want and 0 < len(want) < len(valid)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import buffer, engagement, ranking
 from vidpulse.plans.defaults import DAY_MICROS, ceil_hour, earliest, floor_hour, latest
+from vidpulse.session import report
 from vidpulse.sources.tables import raw_events
 
 
@@ -23,6 +24,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scan
 
+@report
 def scan_events(spark: SparkSession, data_dir: str, start=None, end=None, video_ids=None) -> DataFrame:
     """The nine event columns for a closed range; by default the last day of events."""
     events = _events(spark, data_dir)
@@ -44,13 +46,14 @@ WHERE r.event_timestamp BETWEEN bound.hi - INTERVAL 1 DAY AND bound.hi
 
 # ---------------------------------------------------------------- hourly
 
+@report
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and UTC clock hour over the whole table."""
     return engagement.hourly_metrics(_events(spark, data_dir))
 
 
 HOURLY_METRICS_SQL = """
-SELECT video_id, date_trunc('hour', event_timestamp) AS timestamp,
+SELECT video_id, time_bucket(INTERVAL '1 hour', event_timestamp) AS timestamp,
        count(DISTINCT CASE WHEN event_type = 'view' THEN user_id END) AS unique_views,
        CAST(count(*) FILTER (WHERE event_type = 'like') AS BIGINT) AS likes,
        coalesce(sum(CASE WHEN event_type = 'view' THEN watch_time END), 0.0) AS total_watch_time,
@@ -69,11 +72,13 @@ GROUP BY 1, 2
 """
 
 
+@report
 def approx_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics with sketch-estimated distinct viewers, users and countries."""
     return engagement.approx_hourly_metrics(_events(spark, data_dir))
 
 
+@report
 def trending_by_hour(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each clock hour, the n videos with the highest hourly engagement rate."""
     return ranking.top_per_hour(engagement.hourly_metrics(_events(spark, data_dir)), n)
@@ -96,6 +101,7 @@ def _trailing_default(events: DataFrame) -> int:
     return ceil_hour(latest(events, "event_timestamp"))
 
 
+@report
 def trailing_batch_metrics(spark: SparkSession, data_dir: str, t=None) -> DataFrame:
     """Trailing-hour metrics at t; by default at the first whole hour at or after the latest event."""
     events = _events(spark, data_dir)
@@ -103,27 +109,30 @@ def trailing_batch_metrics(spark: SparkSession, data_dir: str, t=None) -> DataFr
     return engagement.trailing_batch_metrics(events, t)
 
 
+@report
 def device_breakdown(spark: SparkSession, data_dir: str, t=None) -> DataFrame:
     events = _events(spark, data_dir)
     t = _trailing_default(events) if t is None else t
     return engagement.device_breakdown(events, t)
 
 
+@report
 def quality_breakdown(spark: SparkSession, data_dir: str, t=None) -> DataFrame:
     events = _events(spark, data_dir)
     t = _trailing_default(events) if t is None else t
     return engagement.quality_breakdown(events, t)
 
 
+@report
 def trailing_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing-hour metrics at every whole hour of the stored history."""
     return engagement.trailing_batch_backfill(_events(spark, data_dir))
 
 
 _TRAILING_T_SQL = """
-bound AS (SELECT CASE WHEN date_trunc('hour', max(event_timestamp)) = max(event_timestamp)
+bound AS (SELECT CASE WHEN time_bucket(INTERVAL '1 hour', max(event_timestamp)) = max(event_timestamp)
                       THEN max(event_timestamp)
-                      ELSE date_trunc('hour', max(event_timestamp)) + INTERVAL 1 HOUR END AS t
+                      ELSE time_bucket(INTERVAL '1 hour', max(event_timestamp)) + INTERVAL 1 HOUR END AS t
           FROM raw_events),
 rows AS (SELECT r.*, bound.t AS ts_t FROM raw_events r, bound
          WHERE r.event_timestamp BETWEEN bound.t - INTERVAL 1 HOUR AND bound.t)
@@ -144,6 +153,7 @@ QUALITY_BREAKDOWN_SQL = DEVICE_BREAKDOWN_SQL.replace("device_type", "playback_qu
 
 # ---------------------------------------------------------------- history
 
+@report
 def historical_metrics(spark: SparkSession, data_dir: str, start=None, end=None,
                        video_ids=None) -> DataFrame:
     """Re-aggregated hourly metrics over [start, end]; by default the whole history."""
@@ -158,8 +168,8 @@ def historical_metrics(spark: SparkSession, data_dir: str, start=None, end=None,
 
 HISTORICAL_METRICS_SQL = f"""
 WITH hourly AS ({HOURLY_METRICS_SQL}),
-bound AS (SELECT date_trunc('hour', min(event_timestamp)) AS lo,
-                 date_trunc('hour', max(event_timestamp)) AS hi FROM raw_events)
+bound AS (SELECT time_bucket(INTERVAL '1 hour', min(event_timestamp)) AS lo,
+                 time_bucket(INTERVAL '1 hour', max(event_timestamp)) AS hi FROM raw_events)
 SELECT video_id, min(bound.lo) AS start_time, min(bound.hi) AS end_time,
        CAST(sum(unique_views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes,
        sum(total_watch_time) AS watch_time, CAST(sum(unique_users) AS BIGINT) AS unique_users,
@@ -171,6 +181,7 @@ GROUP BY video_id
 """
 
 
+@report
 def recent_summary(spark: SparkSession, data_dir: str, as_of=None, window_seconds: float = 300) -> DataFrame:
     """Viewers, likes, watch time and countries over the last five minutes before as_of."""
     events = _events(spark, data_dir)
@@ -191,6 +202,7 @@ GROUP BY video_id
 
 # ---------------------------------------------------------------- sliding windows
 
+@report
 def realtime_metrics_batch(spark: SparkSession, data_dir: str, size_seconds: int = 300,
                            slide_seconds: int = 60) -> DataFrame:
     """Sliding five-minute live records over all stored events."""
@@ -220,6 +232,7 @@ GROUP BY 1, 2, 3
 
 # ---------------------------------------------------------------- buffer
 
+@report
 def trailing_event_buffer(spark: SparkSession, data_dir: str, as_of=None, window_seconds: float = 300) -> DataFrame:
     """Distinct events newer than as_of - w, by default before the latest event."""
     events = _events(spark, data_dir)
@@ -227,6 +240,7 @@ def trailing_event_buffer(spark: SparkSession, data_dir: str, as_of=None, window
     return buffer.trailing_event_buffer(events, as_of, window_seconds)
 
 
+@report
 def window_events(spark: SparkSession, data_dir: str, as_of=None, window_seconds: float = 300) -> DataFrame:
     """Each video's buffered events in time order with their 1-based place."""
     events = _events(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.operators import live_state, ranking
 from vidpulse.plans.defaults import earliest, latest
-from vidpulse.session import new_workspace
+from vidpulse.session import new_workspace, report
 from vidpulse.sources import event_store
 from vidpulse.sources.tables import metric_updates
 
@@ -20,6 +20,7 @@ def _log(spark: SparkSession, data_dir: str):
     return updates, latest(updates, "op_time")
 
 
+@report
 def upsert_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every surviving field of every live record at as_of, with its expiry."""
     updates, last = _log(spark, data_dir)
@@ -27,12 +28,14 @@ def upsert_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return live_state.state_table(live_state.Replay(updates).fields_at(as_of))
 
 
+@report
 def increment_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per video and field, the total of all increments up to as_of."""
     updates, last = _log(spark, data_dir)
     return live_state.increment_totals(updates, last if as_of is None else as_of)
 
 
+@report
 def current_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every unexpired record at as_of as the typed seven-field metrics record."""
     updates, last = _log(spark, data_dir)
@@ -40,16 +43,19 @@ def current_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return live_state.metrics_records(live_state.Replay(updates).fields_at(as_of))
 
 
+@report
 def basic_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Views, likes and watch time of every unexpired record."""
     return current_metrics(spark, data_dir, as_of).select("video_id", "views", "likes", "watch_time")
 
 
+@report
 def trending_videos(spark: SparkSession, data_dir: str, as_of=None, n: int = 10) -> DataFrame:
     """The n live records with the highest engagement rate at as_of."""
     return ranking.top_videos(current_metrics(spark, data_dir, as_of), n)
 
 
+@report
 def purge_expired(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """How many records have expired by as_of; the live state table is rewritten
     without them."""
@@ -83,6 +89,7 @@ def merge_live_state_job(spark: SparkSession, updates: DataFrame, warehouse: str
     return live_state.state_table(load_state(spark, warehouse, upto))
 
 
+@report
 def merge_live_state(spark: SparkSession, data_dir: str, after=None, upto=None) -> DataFrame:
     """Incremental upsert: the state at the log's midpoint is stored, then the
     rest of the log is merged into it (by default up to the latest operation)."""

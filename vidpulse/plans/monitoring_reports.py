@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import monitoring
 from vidpulse.plans.defaults import latest
-from vidpulse.session import new_workspace
+from vidpulse.session import new_workspace, report
 from vidpulse.sources.tables import api_requests
 
 
+@report
 def latency_alerts(spark: SparkSession, data_dir: str, as_of=None,
                    threshold: float = monitoring.LATENCY_THRESHOLD_MS) -> DataFrame:
     """Mean latency of the five minutes before as_of, flagged above the threshold."""
@@ -21,12 +22,14 @@ def latency_alerts(spark: SparkSession, data_dir: str, as_of=None,
     return monitoring.latency_alerts(requests, as_of, threshold)
 
 
+@report
 def error_rate_alerts(spark: SparkSession, data_dir: str, as_of=None, window_seconds=None,
                       threshold: float = monitoring.ERROR_RATE_THRESHOLD_PCT) -> DataFrame:
     """Cumulative share of failed requests (or over the last w seconds before as_of)."""
     return monitoring.error_rate_alerts(api_requests(spark, data_dir), as_of, window_seconds, threshold)
 
 
+@report
 def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean-latency point per minute over the five minutes before it, stored
     as a time series table and read back."""
@@ -36,16 +39,19 @@ def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(series.schema).parquet(path)
 
 
+@report
 def latency_alert_windows(spark: SparkSession, data_dir: str,
                           threshold: float = monitoring.LATENCY_THRESHOLD_MS) -> DataFrame:
     return monitoring.latency_alert_windows(api_requests(spark, data_dir), threshold)
 
 
+@report
 def error_rate_windows(spark: SparkSession, data_dir: str,
                        threshold: float = monitoring.ERROR_RATE_THRESHOLD_PCT) -> DataFrame:
     return monitoring.error_rate_windows(api_requests(spark, data_dir), threshold)
 
 
+@report
 def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring loop replayed over the whole log, one check per minute.
 
@@ -108,9 +114,9 @@ FROM w GROUP BY window_start
 """
 
 MONITOR_JOB_SQL = """
-WITH b AS (SELECT date_trunc('minute', min(ts)) AS lo,
-                  CASE WHEN date_trunc('minute', max(ts)) = max(ts) THEN max(ts)
-                       ELSE date_trunc('minute', max(ts)) + INTERVAL 1 MINUTE END AS hi
+WITH b AS (SELECT time_bucket(INTERVAL '1 minute', min(ts)) AS lo,
+                  CASE WHEN time_bucket(INTERVAL '1 minute', max(ts)) = max(ts) THEN max(ts)
+                       ELSE time_bucket(INTERVAL '1 minute', max(ts)) + INTERVAL 1 MINUTE END AS hi
            FROM api_requests),
 ticks AS (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 MINUTE)) AS tick FROM b),
 lat AS (SELECT t.tick, avg(r.latency_ms) AS mean_latency_ms

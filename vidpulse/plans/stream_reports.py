@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import ranking
-from vidpulse.session import new_workspace
+from vidpulse.session import new_workspace, report
 from vidpulse.streaming import jobs, sinks, sources
 
 
@@ -23,6 +23,7 @@ def _workspace(spark: SparkSession, label: str) -> tuple[str, str]:
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
+@report
 def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log read as a stream with a declared schema, unchanged."""
     out, ck = _workspace(spark, "read-stream")
@@ -30,6 +31,7 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_table(spark, out, MESSAGE_SCHEMA)
 
 
+@report
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events after ingesting the whole message stream (dead letters beside them)."""
     out, ck = _workspace(spark, "ingest")
@@ -37,6 +39,7 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_ingested(spark, out).select("message_id", *EVENT_COLUMNS, "event_date")
 
 
+@report
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly metrics table kept by the stream, after the whole log."""
     out, ck = _workspace(spark, "hourly-stream")
@@ -60,16 +63,19 @@ def _window_records(spark: SparkSession, data_dir: str, exact: bool, label: str)
     return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start", "video_id"])
 
 
+@report
 def realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding five-minute live records of the message stream."""
     return _window_records(spark, data_dir, True, "realtime")
 
 
+@report
 def approx_realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window live records with sketch-estimated users and countries."""
     return _window_records(spark, data_dir, False, "approx-realtime")
 
 
+@report
 def sliding_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event in each of its sliding windows, numbered within the group."""
     out, ck = _workspace(spark, "groups")
@@ -83,11 +89,13 @@ def sliding_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.number_groups(sinks.read_table(spark, out, schema))
 
 
+@report
 def ingest_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from vidpulse.operators import ingest
     return ingest.typed_events(ingest.check_messages(sources.message_stream(spark, data_dir)))
 
 
+@report
 def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of every sliding five-minute window of the request stream."""
     out, ck = _workspace(spark, "monitor-stream")
@@ -98,6 +106,7 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start"])
 
 
+@report
 def live_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's live record left by the stream job: its newest window's record."""
     out, ck = _workspace(spark, "live-metrics")
@@ -106,11 +115,13 @@ def live_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_live_records(spark, out).select("video_id", "window_end", *RECORD_FIELDS)
 
 
+@report
 def trending_from_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top n of the live records the stream leaves behind, by engagement rate."""
     return ranking.top_videos(live_metrics_stream(spark, data_dir), n)
 
 
+@report
 def for_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """User logic per micro-batch (here: events per type and day), written by batch id."""
     out, ck = _workspace(spark, "for-each-batch")
@@ -124,6 +135,7 @@ def for_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_table(spark, out, schema, keep_batch=True)
 
 
+@report
 def stream_event_buffer(spark: SparkSession, data_dir: str, window_seconds: int = 300) -> DataFrame:
     """The recent-event buffer the stream leaves behind after the whole log."""
     out, ck = _workspace(spark, "buffer")
@@ -131,6 +143,7 @@ def stream_event_buffer(spark: SparkSession, data_dir: str, window_seconds: int
     return jobs.read_buffer(spark, out)
 
 
+@report
 def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live state the update stream leaves behind after the whole log."""
     out, ck = _workspace(spark, "live-state")
@@ -138,6 +151,7 @@ def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_live_state(spark, out)
 
 
+@report
 def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
                      trigger_seconds: int = 60) -> DataFrame:
     """Events a sliding-window stream would leave out of closed windows."""

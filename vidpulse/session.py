@@ -7,6 +7,7 @@ and tests that want the settings the jobs are tuned for.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -45,6 +46,17 @@ def apply_session_settings(spark: SparkSession) -> None:
         spark.conf.set(key, SESSION_SETTINGS[key])
 
 
+def report(fn):
+    """Mark a report function of (spark, data_dir, ...): its session is pinned
+    to the settings the computation relies on (UTC clock, dynamic partition
+    overwrite) before the plan is built."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        apply_session_settings(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+    return run
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

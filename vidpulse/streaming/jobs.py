@@ -253,13 +253,15 @@ def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int)
         if prev_mark is not None:
             marks = marks.unionByName(prev_mark)
         latest = marks.agg(F.max("latest_publish").alias("latest_publish"))
+        latest_micros = latest.select(F.unix_micros("latest_publish")).first()[0]
         fresh = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
         prev = _previous_batch(spark, buffer_path, BUFFER_SCHEMA, batch_id)
         entries = fresh if prev is None else fresh.unionByName(prev)
-        cutoff = latest.select((F.col("latest_publish") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
-                               .alias("cutoff"))
-        kept = (entries.dropDuplicates(["video_id", "body"])
-                .join(F.broadcast(cutoff), F.col("event_timestamp") > F.col("cutoff")).drop("cutoff"))
+        if latest_micros is None:
+            kept = entries.where(F.lit(False))
+        else:
+            cutoff = F.timestamp_micros(F.lit(latest_micros - int(window_seconds) * 1_000_000))
+            kept = entries.dropDuplicates(["video_id", "body"]).where(F.col("event_timestamp") > cutoff)
         sinks.write_batch(kept, buffer_path, batch_id)
         sinks.write_batch(latest, mark_path, batch_id)
     finally:
