@@ -172,3 +172,27 @@ def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
     want = sorted({(r.video_id, r.event_timestamp, r.text) for r in valid
                    if r.event_timestamp > latest - timedelta(seconds=window)})
     assert got == want and 0 < len(want) < len(valid)
+
+
+def test_approx_window_stream_within_bounds(spark, scratch):
+    import math
+    files = message_rows()
+    source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    for path in paths:
+        shutil.copy(path, source)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
+    sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact=False))
+    approx = spark.read.parquet(out)
+    approx = sinks.latest_rows(approx, ["window_start", "video_id"])
+    messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
+    exact = engagement.realtime_metrics_batch(ingest.typed_events(ingest.check_messages(messages)))
+    rows = exact.join(approx.select("window_start", "video_id", *[F.col(c).alias(f"a_{c}") for c in
+                                    ("views", "unique_users", "countries_reached")]),
+                      ["window_start", "video_id"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r.views == r.a_views
+        for c in ("unique_users", "countries_reached"):
+            est, val = r[f"a_{c}"], r[c]
+            assert abs(est - val) <= math.ceil(0.05 * val) + 1 and (est == 0) == (val == 0)
