@@ -9,7 +9,6 @@ import os
 import shutil
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import MESSAGE_SCHEMA, METRIC_UPDATES_SCHEMA

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import monitoring
@@ -58,8 +60,6 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the latency point of every tick to a metrics table and every
     raised alert to an alerts table, and returns the ticks as stored.
     """
-    import os
-
     ticks = monitoring.monitor_ticks(api_requests(spark, data_dir))
     root = new_workspace(spark, "monitor")
     ticks.write.mode("overwrite").parquet(os.path.join(root, "ticks"))

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS
-from vidpulse.operators import ranking
+from vidpulse.functions.schemas import EVENT_COLUMNS, HOURLY_METRICS_SCHEMA, MESSAGE_SCHEMA, RECORD_FIELDS
+from vidpulse.operators import ingest, lateness, ranking
+from vidpulse.plans.ingest_reports import checked_messages
 from vidpulse.session import new_workspace, report
 from vidpulse.streaming import jobs, sinks, sources
 
@@ -45,7 +46,6 @@ def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _workspace(spark, "hourly-stream")
     events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
     sinks.run_to_end(jobs.hourly_metrics_stream(events, out, ck))
-    from vidpulse.functions.schemas import HOURLY_METRICS_SCHEMA
     rows = sinks.read_table(spark, out, HOURLY_METRICS_SCHEMA, keep_batch=True)
     return sinks.latest_rows(rows, ["video_id", "timestamp"])
 
@@ -91,7 +91,6 @@ def sliding_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @report
 def ingest_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vidpulse.operators import ingest
     return ingest.typed_events(ingest.check_messages(sources.message_stream(spark, data_dir)))
 
 
@@ -155,6 +154,4 @@ def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
                      trigger_seconds: int = 60) -> DataFrame:
     """Events a sliding-window stream would leave out of closed windows."""
-    from vidpulse.operators import lateness
-    from vidpulse.plans.ingest_reports import checked_messages
     return lateness.late_window_drops(checked_messages(spark, data_dir), delay_seconds, trigger_seconds)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse.functions.columns import guarded_ratio
-from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from vidpulse.operators import ingest, monitoring
+from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS, METRIC_UPDATES_SCHEMA, RECORD_FIELDS
+from vidpulse.operators import ingest, live_state, monitoring
+from vidpulse.operators.ordered_scan import Running, prefix_scan
 from vidpulse.operators.engagement import approx_distinct, sliding_window
 from vidpulse.streaming import sinks
 
@@ -181,8 +182,6 @@ def sliding_event_groups_stream(events: DataFrame, out: str, checkpoint: str, si
 def number_groups(memberships: DataFrame) -> DataFrame:
     """Give each event its 1-based place in its (window, video) group, ordered by
     event_timestamp then message_id, with a scan bucketed by event second."""
-    from vidpulse.operators.ordered_scan import Running, prefix_scan
-
     second = F.floor(F.unix_micros("event_timestamp") / F.lit(1_000_000)).cast("long")
     numbered = prefix_scan(memberships, ["window_start", "video_id"], ["event_timestamp", "message_id"],
                            second, [Running("position", "sum", F.lit(1))])
@@ -300,11 +299,8 @@ def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     effect in (op_time, op_id) order exactly once.  The snapshot is taken at
     the latest operation time seen, which drops expired records.
     """
-    from vidpulse.operators import live_state
-
     spark = batch.sparkSession
     log_path = os.path.join(out, "log")
-    from vidpulse.functions.schemas import METRIC_UPDATES_SCHEMA
     sinks.write_batch(batch, log_path, batch_id)
     rows = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
         .where(F.col(sinks.BATCH_COLUMN) <= batch_id).drop(sinks.BATCH_COLUMN)
@@ -346,8 +342,6 @@ def read_live_state(spark, out: str) -> DataFrame:
 
 def live_records_batch(batch: DataFrame, batch_id: int, out: str, ttl_seconds: int = 3600) -> None:
     """Store emitted window records and set each video's newest one as its live record."""
-    from vidpulse.functions.schemas import RECORD_FIELDS
-
     batch = batch.persist()
     try:
         sinks.write_batch(batch, os.path.join(out, "windows"), batch_id)
