@@ -310,10 +310,10 @@ def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     prev_applied = _previous_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
     prev_state = _previous_batch(spark, state_path, STATE_SCHEMA, batch_id)
     newest = fresh.agg(F.unix_micros(F.max("op_time"))).first()[0]
-    before = None if prev_applied is None else prev_applied.select(F.unix_micros("applied_through")).first()[0]
-    upto = max(v for v in (newest, before) if v is not None) if (newest or before) else None
-    if upto is None:
+    if newest is None:
         return
+    before = None if prev_applied is None else prev_applied.select(F.unix_micros("applied_through")).first()[0]
+    upto = newest if before is None else max(newest, before)
     if before is None:
         state = live_state.Replay(rows).fields_at(upto)
     else:
