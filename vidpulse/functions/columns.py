@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 import calendar
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Instant = "str | datetime | int | Column"
-
-# Latest instant a Spark timestamp can hold, in whole epoch seconds
-# (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
-
 
 def to_epoch_micros(value: datetime) -> int:
+    """Epoch microseconds of a datetime; a naive datetime is taken as UTC."""
     if value.tzinfo is not None:
         value = value.astimezone(timezone.utc).replace(tzinfo=None)
     return calendar.timegm(value.timetuple()) * 1_000_000 + value.microsecond
@@ -39,16 +34,6 @@ def ts_lit(value) -> Column:
     raise TypeError(f"not an instant: {value!r}")
 
 
-def seconds(n: float) -> Column:
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(n)))
-
-
-def shift(value, delta: timedelta | float) -> Column:
-    """The instant ``value`` moved by a duration (seconds or timedelta)."""
-    secs = delta.total_seconds() if isinstance(delta, timedelta) else float(delta)
-    return ts_lit(value) + F.expr(f"INTERVAL {secs} SECONDS")
-
-
 def latest_micros(df: DataFrame, column: str) -> int | None:
     """Largest value of a timestamp column as epoch microseconds (one scalar)."""
     return df.agg(F.unix_micros(F.max(column))).first()[0]
@@ -87,18 +72,6 @@ def count_distinct_null_as_value(value: Column, condition: Column | None = None)
     return F.count_distinct(value) + F.coalesce(F.max(is_null), F.lit(0))
 
 
-def count_where(condition: Column) -> Column:
-    return F.count_if(condition)
-
-
-def sum_where(value: Column, condition: Column) -> Column:
-    return F.sum(F.when(condition, value))
-
-
-def in_closed_range(ts: Column, start, end) -> Column:
-    return (ts >= ts_lit(start)) & (ts <= ts_lit(end))
-
-
 def date_bounds(df: DataFrame, start, end) -> Column | None:
     """Extra predicate on the ``event_date`` partition column, when present.
 

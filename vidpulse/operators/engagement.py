@@ -315,7 +315,6 @@ def recent_record(events: DataFrame, as_of, window_seconds: float = 300) -> Data
 
 RECORD_COLUMNS = ["views", "likes", "watch_time", "unique_users", "countries_reached",
                   "engagement_rate", "avg_watch_time"]
-WINDOW_COLUMNS = ["window_start", "window_end", "video_id", *RECORD_COLUMNS]
 
 
 def window_record_measures(grouped, exact: bool = True, lg_k: int = APPROX_LG_K) -> DataFrame:
