@@ -195,3 +195,19 @@ def test_approx_window_stream_within_bounds(spark, scratch):
         for c in ("unique_users", "countries_reached"):
             est, val = r[f"a_{c}"], r[c]
             assert abs(est - val) <= math.ceil(0.05 * val) + 1 and (est == 0) == (val == 0)
+
+
+def test_hourly_stream_matches_batch_over_batches(spark, scratch):
+    from vidpulse.functions.schemas import HOURLY_METRICS_SCHEMA
+    files = message_rows()
+    source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path in paths:
+        shutil.copy(path, source)
+        events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
+        sinks.run_to_end(jobs.hourly_metrics_stream(events, out, ck))
+    got = sinks.latest_rows(sinks.read_table(spark, out, HOURLY_METRICS_SCHEMA, keep_batch=True),
+                            ["video_id", "timestamp"])
+    messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
+    want = engagement.hourly_metrics(ingest.typed_events(ingest.check_messages(messages)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

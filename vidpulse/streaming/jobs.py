@@ -5,10 +5,13 @@ folder, and returns the started query.  Sinks are ``foreachBatch`` writers
 that are idempotent per batch id (see ``sinks``), so a restart from the
 checkpoint neither loses nor doubles a batch.
 
-Windowed aggregations run as stateful streaming aggregations with an
-event-time watermark; their results are written in update mode to upsert
-tables, so the table always holds each window's latest value, and a window is
-final once the watermark passes its end (its state is then dropped).
+Exact windowed metrics keep no per-window state: each micro-batch stores its
+events and recomputes only the windows (or hours) it touched from the stored
+events, writing them to upsert tables whose readers keep each key's latest
+version.  Nothing is ever late and no state row grows with a video's
+audience.  The approximate window records and the request monitor are
+stateful streaming aggregations with an event-time watermark, written in
+update mode to the same kind of upsert table.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from vidpulse.functions.columns import guarded_ratio
 from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS, METRIC_UPDATES_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import ingest, live_state, monitoring
 from vidpulse.operators.ordered_scan import Running, prefix_scan
-from vidpulse.operators.engagement import approx_distinct, sliding_window
+from vidpulse.operators.engagement import approx_distinct, hourly_metrics, realtime_metrics_batch, sliding_window
 from vidpulse.streaming import sinks
 
 DEFAULT_WATERMARK = "1 day"
@@ -106,21 +109,34 @@ def _upsert(out: str, partition_cols: list[str] | None = None):
 
 
 def hourly_metrics_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Tumbling UTC hours per video, kept current in an upsert table."""
-    view = F.col("event_type") == "view"
-    agg = events.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "video_id").agg(
-        F.size(F.collect_set(F.when(view, F.col("user_id")))).cast("long").alias("unique_views"),
-        F.count_if(F.col("event_type") == "like").alias("likes"),
-        F.coalesce(F.sum(F.when(view, F.col("watch_time"))), F.lit(0.0)).alias("total_watch_time"),
-        F.size(F.collect_set("user_id")).cast("long").alias("unique_users"),
-        F.size(F.collect_set("country_code")).cast("long").alias("countries_reached"),
-    )
-    rows = agg.select(
-        "video_id", F.col("w.start").alias("timestamp"), "unique_views", "likes", "total_watch_time",
-        "unique_users", "countries_reached",
-        guarded_ratio(F.col("likes"), F.col("unique_views")).alias("engagement_rate"),
-        guarded_ratio(F.col("total_watch_time"), F.col("unique_views")).alias("avg_watch_time"))
-    return _start(rows, checkpoint, _upsert(out), "update", available_now)
+    """Tumbling UTC hours per video, kept current in an upsert table.
+
+    Each micro-batch stores its events and rewrites the hours it touched,
+    computed from all stored events of those hours for the touched videos:
+    exact, never late, and no per-hour sets of users held in streaming state.
+    """
+    return _start(events, checkpoint, lambda b, i: recompute_touched_hours(b, i, out),
+                  available_now=available_now)
+
+
+def recompute_touched_hours(batch: DataFrame, batch_id: int, out: str) -> None:
+    spark = batch.sparkSession
+    events_path = os.path.join(out, "_events")
+    sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
+                      events_path, batch_id, ["event_date"])
+    touched = batch.select("video_id", F.date_trunc("hour", "event_timestamp").alias("timestamp")).distinct()
+    touched = touched.checkpoint(eager=True)
+    bounds = touched.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    stored = sinks.read_table(spark, events_path, WINDOW_EVENT_SCHEMA, [("event_date", "date")])
+    end = F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
+    relevant = stored.where((F.col("event_timestamp") >= F.lit(bounds["lo"])) & (F.col("event_timestamp") < end)
+                            & (F.col("event_date") >= F.to_date(F.lit(bounds["lo"])))
+                            & (F.col("event_date") <= F.to_date(end)))
+    relevant = relevant.join(touched.select("video_id").distinct(), "video_id", "left_semi")
+    rows = hourly_metrics(relevant).join(touched, ["video_id", "timestamp"], "left_semi")
+    sinks.write_batch(rows, out, batch_id)
 
 
 def window_records(events: DataFrame, exact: bool = True, size_seconds: int = 300,
@@ -149,7 +165,51 @@ def window_records(events: DataFrame, exact: bool = True, size_seconds: int = 30
 
 def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact: bool = True,
                             available_now: bool = True):
-    return _start(window_records(events, exact), checkpoint, _upsert(out), "update", available_now)
+    """Sliding-window live records of a stream of typed events.
+
+    Exact records keep no per-window sets in state: each micro-batch stores its
+    events and recomputes only the windows it touched from the stored events
+    (see ``recompute_touched_windows``).  Approximate records keep one bounded
+    HyperLogLog sketch per window in streaming state.
+    """
+    if not exact:
+        return _start(window_records(events, False), checkpoint, _upsert(out), "update", available_now)
+    return _start(events, checkpoint, lambda b, i: recompute_touched_windows(b, i, out),
+                  available_now=available_now)
+
+
+WINDOW_EVENT_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *EVENT_FIELDS])
+
+
+def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int = 300,
+                              slide_seconds: int = 60) -> DataFrame | None:
+    """Store one batch of events, then rewrite the records of every (window, video)
+    the batch touched, computed from all stored events of those windows.
+
+    Nothing is late and no state grows with a window's audience; the work per
+    batch is the stored events of the touched windows (recent minutes, plus
+    the windows of any late event), read with time and day pruning.
+    """
+    spark = batch.sparkSession
+    events_path = os.path.join(out, "_events")
+    sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
+                      events_path, batch_id, ["event_date"])
+    touched = window_memberships(batch, size_seconds, slide_seconds).select("window_start", "video_id").distinct()
+    touched = touched.checkpoint(eager=True)
+    bounds = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    if bounds["lo"] is None:
+        return None
+    stored = sinks.read_table(spark, events_path, WINDOW_EVENT_SCHEMA, [("event_date", "date")])
+    lo, hi = bounds["lo"], bounds["hi"]
+    span_end = F.lit(hi) + F.expr(f"INTERVAL {int(size_seconds)} SECONDS")
+    relevant = stored.where((F.col("event_timestamp") >= F.lit(lo)) & (F.col("event_timestamp") < span_end)
+                            & (F.col("event_date") >= F.to_date(F.lit(lo)))
+                            & (F.col("event_date") <= F.to_date(span_end)))
+    relevant = relevant.join(touched.select("video_id").distinct(), "video_id", "left_semi")
+    records = realtime_metrics_batch(relevant, size_seconds, slide_seconds)
+    records = records.join(touched, ["window_start", "video_id"], "left_semi")
+    sinks.write_batch(records, out, batch_id)
+    return records
 
 
 def window_memberships(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
@@ -341,31 +401,33 @@ def read_live_state(spark, out: str) -> DataFrame:
 # ---------------------------------------------------------------- live records from windows
 
 def live_records_batch(batch: DataFrame, batch_id: int, out: str, ttl_seconds: int = 3600) -> None:
-    """Store emitted window records and set each video's newest one as its live record."""
-    batch = batch.persist()
-    try:
-        sinks.write_batch(batch, os.path.join(out, "windows"), batch_id)
-        newest = batch.groupBy("video_id").agg(
-            F.max_by(F.struct("window_end", *RECORD_FIELDS), "window_end").alias("r"))
-        live = newest.select("video_id", "r.*", (F.current_timestamp()
-                             + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"))
-        sinks.write_batch(live, os.path.join(out, "live_state"), batch_id)
-    finally:
-        batch.unpersist()
+    """Recompute the windows a batch touched and set each video's newest one as
+    its live record with the default lifetime."""
+    records = recompute_touched_windows(batch, batch_id, os.path.join(out, "windows"))
+    if records is None:
+        return
+    written = sinks.read_table(batch.sparkSession, os.path.join(out, "windows"), records.schema,
+                               keep_batch=True).where(F.col(sinks.BATCH_COLUMN) == batch_id)
+    newest = written.groupBy("video_id").agg(
+        F.max_by(F.struct("window_end", *RECORD_FIELDS), "window_end").alias("r"))
+    live = newest.select("video_id", "r.*", (F.current_timestamp()
+                         + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"))
+    sinks.write_batch(live, os.path.join(out, "live_state"), batch_id)
 
 
 def live_metrics_stream(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list:
     """Ingest the message stream and keep each video's sliding-window record live.
 
     Two queries share the source: the ingest query stores events and dead
-    letters; the window query emits sliding-window records and upserts each
-    video's newest record into the live state table with the default lifetime.
+    letters; the window query recomputes the sliding-window records its batch
+    touched and upserts each video's newest record into the live state table
+    with the default lifetime.
     """
     ingest_query = ingest_event_stream(messages, os.path.join(out, "ingest"), os.path.join(checkpoint, "ingest"),
                                        available_now)
-    records = window_records(valid_event_stream(messages))
-    window_query = _start(records, os.path.join(checkpoint, "windows"),
-                          lambda b, i: live_records_batch(b, i, out), "update", available_now)
+    events = ingest.typed_events(ingest.check_messages(messages))
+    window_query = _start(events, os.path.join(checkpoint, "windows"),
+                          lambda b, i: live_records_batch(b, i, out), available_now=available_now)
     return [ingest_query, window_query]
 
 
