@@ -120,6 +120,14 @@ def hourly_metrics_stream(events: DataFrame, out: str, checkpoint: str, availabl
 
 
 def recompute_touched_hours(batch: DataFrame, batch_id: int, out: str) -> None:
+    batch = batch.persist()
+    try:
+        _recompute_hours(batch, batch_id, out)
+    finally:
+        batch.unpersist()
+
+
+def _recompute_hours(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     events_path = os.path.join(out, "_events")
     sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
@@ -188,8 +196,18 @@ def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_se
 
     Nothing is late and no state grows with a window's audience; the work per
     batch is the stored events of the touched windows (recent minutes, plus
-    the windows of any late event), read with time and day pruning.
+    the windows of any late event), read with time and day pruning.  The
+    batch is cached for the handler, so each body is validated once.
     """
+    batch = batch.persist()
+    try:
+        return _recompute_windows(batch, batch_id, out, size_seconds, slide_seconds)
+    finally:
+        batch.unpersist()
+
+
+def _recompute_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int,
+                       slide_seconds: int) -> DataFrame | None:
     spark = batch.sparkSession
     events_path = os.path.join(out, "_events")
     sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
