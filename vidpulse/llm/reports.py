@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import simhash
+from vidpulse.llm import repeats, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document, for 3-word shingles and 3 bits."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that remain once passages of 20 words found earlier are removed."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=20)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
