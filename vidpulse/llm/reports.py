@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import repeats, simhash
+from vidpulse.llm import language_model, repeats, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that remain once passages of 20 words found earlier are removed."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=20)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scored = language_model.score_with_training_fold(docs, language_model.fold(F.col("doc_id"), 5) == 1)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
