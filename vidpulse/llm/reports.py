@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import language_model, repeats, simhash
+from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, toxicity
+from vidpulse.llm.language_model import fold
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,5 +28,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them."""
     docs = _table(spark, data_dir, "documents")
-    scored = language_model.score_with_training_fold(docs, language_model.fold(F.col("doc_id"), 5) == 1)
+    scored = language_model.score_with_training_fold(docs, fold(F.col("doc_id"), 5) == 1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+TOXIC_SCORE = 0.3
+"""Score from which a document counts as toxic."""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three quarters of them."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    scored = toxicity.score_with_training_fold(docs, labels, fold(F.col("doc_id"), 4) == 2)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+SOURCE_WEIGHTS = (3, 1, 2)
+"""Weights of the sources in order of their names, repeating."""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of one and a half times the corpus takes."""
+    docs = _table(spark, data_dir, "documents")
+    mixed = mixing.mix(docs, mixing.weights_in_order(docs, SOURCE_WEIGHTS), budget=1.5, max_epochs=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per document and item."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(docs, _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*", F.expr("leak.matched_words / leak.item_words").alias("coverage"))
