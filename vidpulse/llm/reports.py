@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, toxicity
+from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, token_files, top_k, toxicity, web_archive
 from vidpulse.llm.language_model import fold
+from vidpulse.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(docs, _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*", F.expr("leak.matched_words / leak.item_words").alias("coverage"))
+
+
+END_OF_TEXT = 2
+"""Token id behind every document."""
+
+
+def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from the files written."""
+    path = new_folder(spark, "tokens")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, END_OF_TEXT)
+    return token_files.read_token_files(spark, path, with_ids=False).drop("ids")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the web archives written from the pages say about each page."""
+    path = new_folder(spark, "archives")
+    web_archive.write_archives(_table(spark, data_dir, "pages"), path)
+    return web_archive.read_records(web_archive.read_index(spark, path), with_payload=False).drop("url", "payload")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector, components in 64ths."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_k.search(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)

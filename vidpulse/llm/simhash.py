@@ -13,7 +13,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -41,15 +41,19 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(votes * 2 > len(hashes)).view(">i8")[0])
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", F.lit("/"), "text")
+
+
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits) for every row of the documents; bits is the fingerprint as a long."""
+    """(doc_id, row, bits): fingerprints as longs, and a hash that tells the rows of one id apart."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(bits, pa.int64())], ["doc_id", "row", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), "text").mapInArrow(sign, "doc_id long, row long, bits long")
 
 
 def index_positions(max_bits: int) -> list[tuple[int, ...]]:
@@ -123,7 +127,7 @@ def _spanning_links(bits: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """(doc_id, bits, component_id) for every row: component_id is the least doc_id reachable.
+    """(doc_id, row, bits, component_id) for every row: component_id is the least doc_id reachable.
 
     Documents with equal fingerprints are linked, so copies cost one entry in
     the index however many there are.  Null and empty texts have fingerprint
@@ -136,4 +140,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     roots = connected_components(link_fingerprints(classes.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     classes = classes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     names = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return signed.join(classes.join(names, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    return signed.join(classes.join(names, "root").select("bits", "component_id"), "bits").select("doc_id", "row", "bits", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate component, the one with the least doc_id.
+
+    Of different or equal rows with this id one stays, the same in every run.
+    Documents without an id stay only where all of their component have none,
+    and then one of them does.  All columns stay.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    by_id = found.where("component_id is not null").groupBy("component_id").agg(first)
+    without = found.where("component_id is null").groupBy("bits").agg(first)
+    kept = by_id.select("first.row").union(without.select("first.row")).withColumnRenamed("row", "_row")
+    return docs.withColumn("_row", _row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.session import shared_dir
 
@@ -11,3 +13,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """The rows, stored in the shared checkpoint folder, so that a lost executor costs no recomputation."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Name of a folder in the shared folder that does not exist yet."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
