@@ -45,10 +45,10 @@ def test_filter_returns_levels_and_drops_the_rarest_when_full():
     grams = np.random.default_rng(0).integers(1, 1 << 63, 20_000, dtype=np.uint64)
     counts = np.arange(20_000) % 50 + 1
     level = np.searchsorted(lm.LEVELS, counts, "right")
-    for limit in (1 << 20, 100_000):
+    for limit in (1 << 20, 160_000):
         bits, lowest = lm._segment(grams, counts, limit)
         assert len(bits) <= limit
-        found = lm.Filter(np.frombuffer(bits, np.uint8), np.array([0, 8 * len(bits)])).level(grams)
+        found = lm.Filter(np.frombuffer(bits, np.uint64), np.array([0, len(bits) // 8])).level(grams)
         kept = level >= lowest
         assert (found[kept] >= level[kept]).all() and (found[kept] == level[kept]).mean() > 0.98
         assert (found[~kept] > 0).sum() <= 0.02 * len(grams)

@@ -3,7 +3,7 @@
 Counts of words and word pairs are taken over the whole training text.  The
 filter holds each one's quantised count in unary: an n-gram of level q is
 entered with 1, 2, ..., q, and a reader probes these entries until one is
-missing.  The filter grows with the corpus up to a fixed size, beyond which the
+missing.  The bits of an entry share one 64-bit word, so a probe reads memory once.  The filter grows with the corpus up to a fixed size, beyond which the
 rarest n-grams are left out, so it can be broadcast to every worker.
 """
 
@@ -28,7 +28,7 @@ FREQUENT_WORDS = 1 << 20
 """Words whose exact counts are broadcast; the other words' counts are looked up by a shuffle."""
 
 END = np.uint64(0x5851F42D4C957F2D)
-_BITS_PER_ENTRY, _PROBES = 12, 6
+_BITS_PER_ENTRY, _PROBES = 16, 5
 _COUNT = np.dtype([("gram", "u8"), ("count", "i8")])
 _RARE = np.dtype([("gram", "u8"), ("row", "i8")])
 _COUNTED = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("bits", pa.binary()), ("frequent", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("estimated", pa.float64())])
@@ -47,25 +47,31 @@ LEVELS = _levels()
 
 
 class Filter(NamedTuple):
-    bits: np.ndarray
+    words: np.ndarray
     begins: np.ndarray
-    """First bit of each part's segment, and the number of bits at the end."""
+    """First 64-bit word of each part's segment, and the number of words at the end."""
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, 0 for one that is not held."""
         found, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        parts = np.uint64(len(self.begins) - 1)
-        segment = (grams % parts).astype(np.int64)
-        begin, size = self.begins[segment], np.diff(self.begins)[segment].astype(np.uint64)
+        begin, size, place, mask = self._probes(grams)
         for level in range(1, len(LEVELS) + 1):
-            for probe in range(_PROBES):
-                at = begin[left] + _places(grams[left], level, probe, size[left])
-                left = left[self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+            held = self.words[begin + _word(place, level, size)] & mask == mask
+            begin, size, place, mask, left = begin[held], size[held], place[held], mask[held], left[held]
             if not len(left):
                 break
             found[left] = level
         return found
 
+    def holds(self, grams: np.ndarray, level: int) -> np.ndarray:
+        """Whether each n-gram was entered with this level."""
+        begin, size, place, mask = self._probes(grams)
+        return self.words[begin + _word(place, level, size)] & mask == mask
+
+    def _probes(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        segment = (grams % np.uint64(len(self.begins) - 1)).astype(np.int64)
+        return self.begins[segment], np.diff(self.begins).astype(np.uint64)[segment], *_places(grams)
+
 
 class Model(NamedTuple):
     filter: Filter
@@ -79,10 +85,19 @@ class Model(NamedTuple):
     """For each level of the first word, the weight of its pairs against single words."""
 
 
-def _places(grams: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
-    hashed = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    step = (hashed >> np.uint64(32)) | np.uint64(1)
-    return ((hashed + np.uint64(probe) * step) % size).astype(np.int64)
+def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's entries begin, as 32 bits, and the bits each of them sets in its word."""
+    hashed = mix(grams + np.uint64(0x9E3779B97F4A7C15))
+    mask = np.zeros(len(grams), np.uint64)
+    for probe in range(_PROBES):
+        mask |= np.uint64(1) << (hashed >> np.uint64(6 * probe) & np.uint64(63))
+    return hashed >> np.uint64(32), mask
+
+
+def _word(place: np.ndarray, level: int, size: np.ndarray) -> np.ndarray:
+    """The word of a segment that holds the entry of a level."""
+    moved = place + np.uint64(level * 0x9E3779B1 % (1 << 32)) & np.uint64(0xFFFFFFFF)
+    return (moved * size >> np.uint64(32)).astype(np.int64)
 
 
 def _segment(grams: np.ndarray, counts: np.ndarray, limit: int) -> tuple[bytes, int]:
@@ -92,13 +107,12 @@ def _segment(grams: np.ndarray, counts: np.ndarray, limit: int) -> tuple[bytes,
     fits = np.cumsum(entries[::-1])[::-1] * _BITS_PER_ENTRY <= limit * 8
     lowest = max(1, int(np.argmax(fits)))
     grams, level = grams[level >= lowest], level[level >= lowest]
-    size = max(1, -(-int(level.sum()) * _BITS_PER_ENTRY // 8))
-    bits = np.zeros(size * 8, bool)
+    words = np.zeros(max(1, int(level.sum()) * _BITS_PER_ENTRY // 64), np.uint64)
+    place, mask = _places(grams)
     for step in range(1, int(level.max(initial=0)) + 1):
-        grams, level = grams[level >= step], level[level >= step]
-        for probe in range(_PROBES):
-            bits[_places(grams, step, probe, np.uint64(size * 8))] = True
-    return np.packbits(bits, bitorder="little").tobytes(), lowest
+        place, mask, level = (x[level >= step] for x in (place, mask, level))
+        np.bitwise_or.at(words, _word(place, step, np.uint64(len(words))), mask)
+    return words.tobytes(), lowest
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,9 +124,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    grams, group = np.unique(grams, return_inverse=True)
-    out = np.empty(len(grams), _COUNT)
-    out["gram"], out["count"] = grams, np.bincount(group, counts, len(grams))
+    order = np.argsort(grams, kind="stable") if counts is not None else None
+    grams = np.sort(grams) if order is None else grams[order]
+    begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    out = np.empty(len(begins), _COUNT)
+    out["gram"] = grams[begins]
+    out["count"] = np.diff(np.append(begins, len(grams))) if order is None else np.add.reduceat(counts[order], begins) if len(begins) else 0
     return out
 
 
@@ -122,7 +139,7 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (np.stack(_tokens(block["text"])[:2], 1) for block in blocks(batches))
-        for found in chunks(pairs, 4 << 20):
+        for found in chunks(pairs, 2 << 20):
             yield deal(_summed(found[:, 0]), "gram", parts)
             yield deal(_summed(found[:, 1]), "gram", parts, kind=1)
 
@@ -138,11 +155,11 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
 
     counted = cut_lineage(exchange(docs.select("text"), send, receive, "part int, counts binary, bits binary, frequent binary, tokens long, words long, estimated double"))
     held = {r.part: r for r in counted.drop("counts").collect()}
-    segments = [bytes(held[p].bits) if p in held else b"\0" for p in range(parts)]
-    begins = np.cumsum([0, *(8 * len(s) for s in segments)])
+    segments = [bytes(held[p].bits) if p in held else bytes(8) for p in range(parts)]
+    begins = np.cumsum([0, *(len(s) // 8 for s in segments)])
     frequent = np.sort(np.frombuffer(b"".join(bytes(r.frequent) for r in held.values()), _COUNT), order="gram")
     totals = [sum(r[c] for r in held.values()) for c in ("tokens", "words", "estimated")]
-    model = Model(Filter(np.frombuffer(b"".join(segments), np.uint8), begins), frequent, *totals, np.zeros(len(LEVELS) + 1))
+    model = Model(Filter(np.frombuffer(b"".join(segments), np.uint64), begins), frequent, *totals, np.zeros(len(LEVELS) + 1))
     return model._replace(trust=_trust(docs, model)), counted.select("part", "counts")
 
 
@@ -165,7 +182,7 @@ def _trust(docs: DataFrame, model: Model) -> np.ndarray:
             tokens, pairs, _ = _tokens(block["text"])
             words, at = np.unique(tokens, return_inverse=True)
             context = np.append(shared.value.level(np.array([END]))[0], shared.value.level(words)[at][:-1])
-            known = shared.value.level(pairs) > 1
+            known = shared.value.holds(pairs, 2)
             seen += np.bincount(context, minlength=len(seen))
             again += np.bincount(context[known], minlength=len(seen))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen)), pa.int32()), pa.array(seen), pa.array(again)], ["level", "seen", "again"])
@@ -177,9 +194,8 @@ def _trust(docs: DataFrame, model: Model) -> np.ndarray:
     return np.minimum(share[1:], 0.99) * (np.arange(len(LEVELS) + 1) > 0)
 
 
-def _log_probability(model: Model, tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """log10 of each token's probability after the one before it."""
-    words, at = np.unique(tokens, return_inverse=True)
+def _log_probability(model: Model, words: np.ndarray, at: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each token words[at] after the one before it."""
     level = model.filter.level(words)
     alone = ((_middle(level) + 0.5) / (model.estimated + 0.5 * (model.words + 1)))[at]
     start = model.filter.level(np.array([END]))
@@ -208,17 +224,19 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = shared.value, TaskContext.get().partitionId() << 36
         frequent = model.frequent["gram"]
-        for block in blocks(batches, limit=8 << 20):
+        for block in blocks(batches, limit=4 << 20):
             tokens, pairs, bounds = _tokens(block["text"])
             doc = np.repeat(np.arange(block.num_rows), np.diff(bounds))
-            at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-            found = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
+            words, word = np.unique(tokens, return_inverse=True)
+            at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
+            found = (frequent[at] == words if len(frequent) else np.zeros(len(words), bool))[word]
+            at = at[word]
             out = np.zeros(block.num_rows, _PART)
             out["row"] = row + np.arange(block.num_rows)
             out["doc"], out["no_doc"] = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
             out["tokens"], out["known"] = np.diff(bounds), np.bincount(doc[found], minlength=len(out))
             out["base"] = np.bincount(doc[found], np.log10((model.frequent["count"][at[found]] + 0.5) / total), len(out))
-            out["score"] = np.bincount(doc, _log_probability(model, tokens, pairs), len(out))
+            out["score"] = np.bincount(doc, _log_probability(model, words, word, pairs), len(out))
             rare = np.empty((~found).sum(), _RARE)
             rare["gram"], rare["row"] = tokens[~found], out["row"][doc[~found]]
             yield deal(rare, "gram", parts)
