@@ -10,7 +10,7 @@ start earlier elsewhere add up to the maximal repeats.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +18,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.llm.exchange import chunks, deal, exchange, part_count, received
-from vidpulse.llm.words import blocks, hash_words, rolling, room, window_minima
+from vidpulse.llm.words import BLOCK_BYTES, Words, blocks, hash_words, rolling, room, window_minima
 
 ANCHOR = np.dtype([("seed", "u8"), ("row", "i8"), ("at", "i4")])
 WINDOW = np.dtype([("seed", "u8"), ("words", "u8"), ("doc", "i8"), ("row", "i8"), ("at", "i4")])
 _LAST = np.iinfo(np.int64).max
 
 
-def _windows(texts: pa.Array, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """For each window in a document: its start, its anchor's place and hash, its hash; and the bounds."""
-    hashes, bounds = hash_words(texts)
+def anchored_windows(units: Words, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window in a document: its start, and its anchor's place and hash."""
+    hashes, bounds = units
     if len(hashes) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (bounds,)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = rolling(hashes, anchor)
     start = np.flatnonzero(room(bounds)[: len(hashes) - length + 1] >= length)
     place = window_minima(grams, length - anchor + 1)[start]
-    return start, place, grams[place], rolling(hashes, length)[start], bounds
+    return start, place, grams[place]
 
 
-def shared_anchors(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(row, anchors): word positions of the anchors that occur more than once in the corpus."""
+def shared_anchors(docs: DataFrame, length: int, anchor: int, units: Callable[[pa.Array], Words] = hash_words, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(row, anchors): positions of the anchors that occur more than once in the corpus.
+
+    `units` splits texts into what lengths and positions count: words, or bytes.
+    """
     parts = part_count(docs)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in blocks(batches):
-            _, place, seed, _, bounds = _windows(block["text"], length, anchor)
+        for block in blocks(batches, limit=block_bytes):
+            split = units(block["text"])
+            bounds = split.bounds
+            _, place, seed = anchored_windows(split, length, anchor)
             place, first = np.unique(place, return_index=True)
             doc = np.searchsorted(bounds, place, "right") - 1
             out = np.empty(len(place), ANCHOR)
@@ -78,14 +83,13 @@ def earlier_windows(docs: DataFrame, length: int, anchor: int) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in blocks(batches):
-            start, place, seed, words, bounds = _windows(block["text"], length, anchor)
-            shared = np.zeros(bounds[-1] + 1, bool)
-            anchors = block["anchors"]
-            shared[anchors.flatten().to_numpy() + np.repeat(bounds[:-1], anchors.value_lengths().to_numpy())] = True
-            kept = shared[place]
+            split = hash_words(block["text"])
+            bounds, words = split.bounds, rolling(split.hashes, length)
+            start, place, seed = anchored_windows(split, length, anchor)
+            kept = marked(block["anchors"], bounds)[place]
             start, doc = start[kept], np.searchsorted(bounds, start[kept], "right") - 1
             out = np.empty(len(start), WINDOW)
-            out["seed"], out["words"], out["at"] = seed[kept], words[kept], start - bounds[doc]
+            out["seed"], out["words"], out["at"] = seed[kept], words[start], start - bounds[doc]
             out["row"], out["doc"] = block["row"].to_numpy()[doc], block["doc_id"].fill_null(_LAST).to_numpy()[doc]
             yield out
 
@@ -104,6 +108,13 @@ def earlier_windows(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return runs.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
+def marked(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Which positions of a block its documents' lists name."""
+    out = np.zeros(bounds[-1] + 1, bool)
+    out[lists.flatten().to_numpy() + np.repeat(bounds[:-1], lists.value_lengths().to_numpy())] = True
+    return out
+
+
 def _split_first(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest occurrence of each window, and all others; equal records count once."""
     records = records[np.lexsort([records[c] for c in ("at", "row", "doc", "words", "seed")])]
@@ -128,6 +139,23 @@ def _runs(windows: np.ndarray) -> np.ndarray:
     return out
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row): row is a hash that tells rows apart unless id and text are equal."""
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(doc_id.alias("doc_id"), "text", F.xxhash64(F.coalesce(doc_id, F.lit(_LAST)), "text").alias("row"))
+
+
+def merged(spans: list[dict] | None) -> list[list[int]]:
+    """The spans (begin, end) in order, joined where they touch."""
+    out: list[list[int]] = []
+    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+        if out and begin <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([begin, end])
+    return out
+
+
 def remove_repeats(docs: DataFrame, length: int = 20, anchor: int = 8) -> DataFrame:
     """(doc_id, text, n_words, n_removed, spans, kept_sha256) for every row of the documents.
 
@@ -141,7 +169,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, anchor: int = 8) -> DataFr
     """
     if not 0 < anchor <= length:
         raise ValueError("an anchor must have from 1 to `length` words")
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "text").alias("row"))
+    docs = with_row_key(docs)
     dealt = docs.repartition("row")
     spans = earlier_windows(dealt.join(shared_anchors(docs, length, anchor), "row"), length, anchor)
 
@@ -160,16 +188,11 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words",
 
 def _removed(text: str | None, found: list[dict] | None) -> tuple:
     words = (text or "").encode().split()
-    merged: list[list[int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in found or ()):
-        if merged and begin <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([begin, end])
+    gone = merged(found)
     kept, at = [], 0
-    for begin, end in merged:
+    for begin, end in gone:
         kept += words[at:begin]
         at = end
     left = b" ".join(kept + words[at:])
-    spans = [{"begin": b, "end": e} for b, e in merged]
-    return left.decode(), len(words), sum(e - b for b, e in merged), spans, hashlib.sha256(left).hexdigest()
+    spans = [{"begin": b, "end": e} for b, e in gone]
+    return left.decode(), len(words), sum(e - b for b, e in gone), spans, hashlib.sha256(left).hexdigest()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, token_files, top_k, toxicity, web_archive
+from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
 from vidpulse.llm.language_model import fold
 from vidpulse.llm.storage import new_folder
 
@@ -84,3 +84,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vector, components in 64ths."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return top_k.search(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that remain once strings of 400 bytes found twice are removed."""
+    found = substrings.remove_strings(_table(spark, data_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

@@ -90,6 +90,12 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(mix(hashes + lengths.astype(np.uint64)), bounds)
 
 
+def hash_bytes(texts: pa.Array) -> Words:
+    """The same for bytes in place of words."""
+    data, offsets = text_bytes(texts)
+    return Words(_BYTE_VALUES[data], offsets)
+
+
 def rolling(values: np.ndarray, width: int) -> np.ndarray:
     """Karp-Rabin hash of each run of `width` values, at the run's first position."""
     n = len(values) - width + 1
