@@ -36,9 +36,10 @@ from tokenizers import Tokenizer
 from vidpulse.llm import simple8b
 from vidpulse.llm.words import blocks
 
-FILE_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 _HEADER = "<4sIIQQQQ"
 _KNOWN_WORDS = 500_000
+_BATCH = 5_000
 _JOINED = re.compile(r"\s\s|<\|")
 """White space in a row, or what could begin a special token, which must be encoded in one piece."""
 
@@ -101,8 +102,10 @@ class ByteTokenizer:
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         new = list(words.difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        for start in range(0, len(new), _BATCH):
+            batch = new[start : start + _BATCH]
+            for word, found in zip(batch, self.tokenizer.encode_batch_fast([before + w for w in batch], add_special_tokens=False)):
+                known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
