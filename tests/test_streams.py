@@ -176,14 +176,16 @@ def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
 def test_approx_window_stream_within_bounds(spark, scratch):
     import math
     files = message_rows()
+    far = {"video_id": "VIDEO000001", "event_timestamp": 4_000_000_000, "event_type": "view", "user_id": "far"}
+    files[0].append((20_000, T0, bytearray(json.dumps(far).encode())))
+    files[2].append((20_001, T0, bytearray(json.dumps(far | {"event_timestamp": 86_400}).encode())))
     source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in paths:
         shutil.copy(path, source)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
-    sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact=False))
-    approx = spark.read.parquet(out)
-    approx = sinks.latest_rows(approx, ["window_start", "video_id"])
+        events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
+        sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact=False))
+    approx = jobs.read_approx_windows(spark, out)
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     exact = engagement.realtime_metrics_batch(ingest.typed_events(ingest.check_messages(messages)))
     rows = exact.join(approx.select("window_start", "video_id", *[F.col(c).alias(f"a_{c}") for c in
@@ -211,3 +213,34 @@ def test_hourly_stream_matches_batch_over_batches(spark, scratch):
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     want = engagement.hourly_metrics(ingest.typed_events(ingest.check_messages(messages)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_monitor_counts_late_requests_over_batches(spark, scratch):
+    from vidpulse.functions.schemas import API_REQUESTS_SCHEMA
+    from vidpulse.operators import monitoring
+    times = [datetime(2060, 1, 1), *[T0 + timedelta(seconds=40 * i) for i in range(20)], datetime(1970, 1, 2)]
+    rows = [(i, t, "health", None, None, None, 200, None if i % 5 == 0 else 100.0 * i, i % 4 == 0)
+            for i, t in enumerate(times)]
+    source, paths = feed(spark, scratch, [rows[:5], rows[5:14], rows[14:]], API_REQUESTS_SCHEMA, "r")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path in paths:
+        shutil.copy(path, source)
+        requests = spark.readStream.schema(API_REQUESTS_SCHEMA).parquet(source)
+        sinks.run_to_end(jobs.monitor_stream(requests, out, ck))
+    grouped = spark.createDataFrame(rows, API_REQUESTS_SCHEMA).groupBy(engagement.sliding_window(F.col("ts")).alias("w"))
+    measured = monitoring.window_measures(grouped).select("w.start", "w.end", "*").drop("w").withColumnsRenamed(
+        {"start": "window_start", "end": "window_end"})
+    def key(df):
+        return sorted((r.window_start, r.requests, r.errors, r.samples, round(r.mean_latency_ms or -1, 6),
+                       r.latency_alert, r.error_alert) for r in df.collect())
+    assert key(jobs.read_monitor(spark, out)) == key(monitoring.window_alerts(measured))
+
+
+def test_a_batch_that_empties_the_state_reads_back_empty(spark, scratch):
+    rows = [(1, "VIDEO000001", T0, "set", "views", 5.0, 60), (2, "VIDEO000002", T0 + timedelta(hours=2), "set", "views", 1.0, -5)]
+    source, paths = feed(spark, scratch, [rows[:1], rows[1:]], METRIC_UPDATES_SCHEMA, "u")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path, left in zip(paths, (1, 0)):
+        shutil.copy(path, source)
+        sinks.run_to_end(jobs.live_state_stream(spark.readStream.schema(METRIC_UPDATES_SCHEMA).parquet(source), out, ck))
+        assert jobs.read_live_state(spark, out).count() == left

@@ -59,6 +59,8 @@ def _window_records(spark: SparkSession, data_dir: str, exact: bool, label: str)
     out, ck = _workspace(spark, label)
     events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
     sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact))
+    if not exact:
+        return jobs.read_approx_windows(spark, out)
     schema = spark.createDataFrame([], WINDOW_SCHEMA).schema
     return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start", "video_id"])
 
@@ -99,10 +101,7 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of every sliding five-minute window of the request stream."""
     out, ck = _workspace(spark, "monitor-stream")
     sinks.run_to_end(jobs.monitor_stream(sources.request_stream(spark, data_dir), out, ck))
-    schema = spark.createDataFrame([], (
-        "window_start timestamp, window_end timestamp, requests bigint, errors bigint, error_rate_pct double, "
-        "samples bigint, mean_latency_ms double, latency_alert boolean, error_alert boolean")).schema
-    return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start"])
+    return jobs.read_monitor(spark, out)
 
 
 @report

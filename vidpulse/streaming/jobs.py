@@ -27,11 +27,9 @@ from vidpulse.functions.columns import guarded_ratio
 from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS, METRIC_UPDATES_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import ingest, live_state, monitoring
 from vidpulse.operators.ordered_scan import Running, prefix_scan
-from vidpulse.operators.engagement import approx_distinct, hourly_metrics, realtime_metrics_batch, sliding_window
+from vidpulse.operators.engagement import APPROX_LG_K, hourly_metrics, realtime_metrics_batch, sliding_window
 from vidpulse.streaming import sinks
 
-DEFAULT_WATERMARK = "1 day"
-
 
 def _start(df: DataFrame, checkpoint: str, handler, output_mode: str = "append", available_now: bool = True,
            name: str | None = None):
@@ -94,10 +92,9 @@ def read_dead_letters(spark, out: str) -> DataFrame:
     return sinks.read_table(spark, os.path.join(out, "dead_letters"), DEAD_SCHEMA, [("publish_date", "date")])
 
 
-def valid_event_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Typed valid events of a message stream with an event-time watermark."""
-    events = ingest.typed_events(ingest.check_messages(messages))
-    return events.withWatermark("event_timestamp", watermark)
+def valid_event_stream(messages: DataFrame) -> DataFrame:
+    """Typed valid events of a message stream; no event is too late."""
+    return ingest.typed_events(ingest.check_messages(messages))
 
 
 # ---------------------------------------------------------------- windowed metrics
@@ -147,28 +144,38 @@ def _recompute_hours(batch: DataFrame, batch_id: int, out: str) -> None:
     sinks.write_batch(rows, out, batch_id)
 
 
-def window_records(events: DataFrame, exact: bool = True, size_seconds: int = 300,
-                   slide_seconds: int = 60) -> DataFrame:
-    """Sliding-window live records of a stream; distinct counts are exact sets or,
-    with ``exact=False``, HyperLogLog sketches of bounded size."""
+def window_partials(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
+    """Counts, sums and HyperLogLog sketches of each sliding window and video, which add up over batches."""
     view = F.col("event_type") == "view"
-    if exact:
-        users = F.size(F.collect_set("user_id")).cast("long")
-        countries = F.size(F.collect_set("country_code")).cast("long")
-    else:
-        users = approx_distinct(F.col("user_id"))
-        countries = approx_distinct(F.col("country_code"))
-    agg = events.groupBy(sliding_window(F.col("event_timestamp"), size_seconds, slide_seconds).alias("w"),
-                         "video_id").agg(
+    return events.groupBy(sliding_window(F.col("event_timestamp"), size_seconds, slide_seconds).alias("w"),
+                          "video_id").agg(
         F.count_if(view).alias("views"),
         F.count_if(F.col("event_type") == "like").alias("likes"),
         F.coalesce(F.sum(F.when(view, F.col("watch_time"))), F.lit(0.0)).alias("watch_time"),
-        users.alias("unique_users"), countries.alias("countries_reached"))
-    return agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "video_id",
-        "views", "likes", "watch_time", "unique_users", "countries_reached",
-        guarded_ratio(F.col("likes"), F.col("views")).alias("engagement_rate"),
-        guarded_ratio(F.col("watch_time"), F.col("views")).alias("avg_watch_time"))
+        F.hll_sketch_agg("user_id", APPROX_LG_K).alias("users"),
+        F.hll_sketch_agg("country_code", APPROX_LG_K).alias("countries"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "video_id",
+             *[f.name for f in WINDOW_PARTIAL_FIELDS])
+
+
+WINDOW_PARTIAL_FIELDS = [
+    T.StructField("views", T.LongType()), T.StructField("likes", T.LongType()),
+    T.StructField("watch_time", T.DoubleType()), T.StructField("users", T.BinaryType()),
+    T.StructField("countries", T.BinaryType())]
+WINDOW_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("video_id", T.StringType()), *WINDOW_PARTIAL_FIELDS])
+
+
+def read_approx_windows(spark, out: str) -> DataFrame:
+    """The approximate live record of every window and video, over all batches."""
+    partials = sinks.read_table(spark, out, WINDOW_PARTIAL_SCHEMA)
+    estimate = lambda sketch: F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("long")
+    return partials.groupBy("window_start", "window_end", "video_id").agg(
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("watch_time").alias("watch_time"),
+        estimate("users").alias("unique_users"), estimate("countries").alias("countries_reached"),
+    ).select("*", guarded_ratio(F.col("likes"), F.col("views")).alias("engagement_rate"),
+             guarded_ratio(F.col("watch_time"), F.col("views")).alias("avg_watch_time"))
 
 
 def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact: bool = True,
@@ -177,11 +184,12 @@ def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact:
 
     Exact records keep no per-window sets in state: each micro-batch stores its
     events and recomputes only the windows it touched from the stored events
-    (see ``recompute_touched_windows``).  Approximate records keep one bounded
-    HyperLogLog sketch per window in streaming state.
+    (see ``recompute_touched_windows``).  Approximate records store each batch's
+    counts and sketches, which ``read_approx_windows`` adds up; nothing is late.
     """
     if not exact:
-        return _start(window_records(events, False), checkpoint, _upsert(out), "update", available_now)
+        return _start(events, checkpoint, lambda b, i: sinks.write_batch(window_partials(b), out, i),
+                      available_now=available_now)
     return _start(events, checkpoint, lambda b, i: recompute_touched_windows(b, i, out),
                   available_now=available_now)
 
@@ -270,14 +278,34 @@ def number_groups(memberships: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring
 
-def monitor_stream(requests: DataFrame, out: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK,
-                   available_now: bool = True):
-    """Latency and error-rate alerts for every sliding five-minute window."""
-    grouped = requests.withWatermark("ts", watermark).groupBy(sliding_window(F.col("ts")).alias("w"))
-    measured = monitoring.window_measures(grouped).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "requests", "errors", "samples", "mean_latency_ms")
-    return _start(monitoring.window_alerts(measured), checkpoint, _upsert(out), "update", available_now)
+MONITOR_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("requests", T.LongType()), T.StructField("errors", T.LongType()),
+    T.StructField("samples", T.LongType()), T.StructField("latency_ms", T.DoubleType())])
+
+
+def monitor_stream(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Store each batch's request counts and latency sums per sliding five-minute window.
+
+    They add up over batches, so a request counts however late it arrives;
+    ``read_monitor`` gives the alerts.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        measured = batch.groupBy(sliding_window(F.col("ts")).alias("w")).agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(F.col("is_error")).alias("errors"),
+            F.count("latency_ms").alias("samples"), F.sum("latency_ms").alias("latency_ms"))
+        sinks.write_batch(measured.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                          "requests", "errors", "samples", "latency_ms"), out, batch_id)
+
+    return _start(requests, checkpoint, handle, available_now=available_now)
+
+
+def read_monitor(spark, out: str) -> DataFrame:
+    """Latency and error-rate alerts of every window, over all batches."""
+    sums = sinks.read_table(spark, out, MONITOR_SCHEMA).groupBy("window_start", "window_end").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "errors", "samples", "latency_ms")])
+    mean = F.when(F.col("samples") > 0, F.col("latency_ms") / F.col("samples"))
+    return monitoring.window_alerts(sums.withColumn("mean_latency_ms", mean))
 
 
 # ---------------------------------------------------------------- user logic
@@ -309,13 +337,18 @@ BUFFER_SCHEMA = T.StructType([
 MARK_SCHEMA = T.StructType([T.StructField("latest_publish", T.TimestampType())])
 
 
-def _previous_batch(spark, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-    """Rows of the latest batch before ``batch_id`` in a snapshot table, or None."""
-    rows = sinks.read_table(spark, path, schema, keep_batch=True).where(F.col(sinks.BATCH_COLUMN) < batch_id)
-    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
-    if last is None:
-        return None
-    return rows.where(F.col(sinks.BATCH_COLUMN) == last).drop(sinks.BATCH_COLUMN)
+def _finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
+    """The latest batch in a marker table, which has a row for every snapshot, even an empty one."""
+    marks = sinks.read_table(spark, mark_path, schema, keep_batch=True)
+    if before is not None:
+        marks = marks.where(F.col(sinks.BATCH_COLUMN) < before)
+    return marks.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+
+
+def _snapshot(spark, path: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+    """Rows that exactly this batch wrote."""
+    rows = sinks.read_table(spark, path, schema, keep_batch=True)
+    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(batch_id)).drop(sinks.BATCH_COLUMN)
 
 
 def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int) -> None:
@@ -325,15 +358,14 @@ def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int)
     checked = ingest.check_messages(batch).where(F.col("valid")).persist()
     try:
         buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
-        prev_mark = _previous_batch(spark, mark_path, MARK_SCHEMA, batch_id)
+        before = _finished_batch(spark, mark_path, MARK_SCHEMA, batch_id)
         marks = checked.select(F.max("publish_time").alias("latest_publish"))
-        if prev_mark is not None:
-            marks = marks.unionByName(prev_mark)
+        if before is not None:
+            marks = marks.unionByName(_snapshot(spark, mark_path, MARK_SCHEMA, before))
         latest = marks.agg(F.max("latest_publish").alias("latest_publish"))
         latest_micros = latest.select(F.unix_micros("latest_publish")).first()[0]
         fresh = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
-        prev = _previous_batch(spark, buffer_path, BUFFER_SCHEMA, batch_id)
-        entries = fresh if prev is None else fresh.unionByName(prev)
+        entries = fresh.unionByName(_snapshot(spark, buffer_path, BUFFER_SCHEMA, before))
         if latest_micros is None:
             kept = entries.where(F.lit(False))
         else:
@@ -353,9 +385,8 @@ def stream_event_buffer(messages: DataFrame, out: str, checkpoint: str, window_s
 
 
 def read_buffer(spark, out: str) -> DataFrame:
-    rows = sinks.read_table(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA, keep_batch=True)
-    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
-    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(last)).drop(sinks.BATCH_COLUMN)
+    last = _finished_batch(spark, os.path.join(out, "marks"), MARK_SCHEMA)
+    return _snapshot(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA, last)
 
 
 # ---------------------------------------------------------------- live state
@@ -385,12 +416,13 @@ def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
         .where(F.col(sinks.BATCH_COLUMN) == batch_id).drop(sinks.BATCH_COLUMN)
     state_path, applied_path = os.path.join(out, "state"), os.path.join(out, "applied")
-    prev_applied = _previous_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
-    prev_state = _previous_batch(spark, state_path, STATE_SCHEMA, batch_id)
+    finished = _finished_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
+    prev_state = _snapshot(spark, state_path, STATE_SCHEMA, finished)
     newest = fresh.agg(F.unix_micros(F.max("op_time"))).first()[0]
     if newest is None:
         return
-    before = None if prev_applied is None else prev_applied.select(F.unix_micros("applied_through")).first()[0]
+    before = None if finished is None else _snapshot(spark, applied_path, APPLIED_SCHEMA, finished).select(
+        F.unix_micros("applied_through")).first()[0]
     upto = newest if before is None else max(newest, before)
     if before is None:
         state = live_state.Replay(rows).fields_at(upto)
@@ -411,9 +443,9 @@ def live_state_stream(updates: DataFrame, out: str, checkpoint: str, available_n
 
 
 def read_live_state(spark, out: str) -> DataFrame:
-    rows = sinks.read_table(spark, os.path.join(out, "state"), STATE_SCHEMA, keep_batch=True)
-    last = rows.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
-    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(last)).select("video_id", "metric", "value", "expires_at")
+    last = _finished_batch(spark, os.path.join(out, "applied"), APPLIED_SCHEMA)
+    return _snapshot(spark, os.path.join(out, "state"), STATE_SCHEMA, last).select(
+        "video_id", "metric", "value", "expires_at")
 
 
 # ---------------------------------------------------------------- live records from windows
