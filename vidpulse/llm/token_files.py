@@ -38,8 +38,10 @@ from vidpulse.llm.words import blocks
 
 FILE_BYTES = 8 << 20
 _HEADER = "<4sIIQQQQ"
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 400_000
 _BATCH = 5_000
+_TEXTS = 64
+"""Texts whose words are held at once."""
 _JOINED = re.compile(r"\s\s|<\|")
 """White space in a row, or what could begin a special token, which must be encoded in one piece."""
 
@@ -109,6 +111,9 @@ class ByteTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
+        return [ids for start in range(0, len(texts), _TEXTS) for ids in self._encode_some(texts[start : start + _TEXTS])]
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         if len(self.first) + len(self.later) > _KNOWN_WORDS:
             self.first, self.later = {}, {}
         split = [[line.split(" ") for line in text.split("\n")] if not _JOINED.search(text) else None for text in texts]
