@@ -167,9 +167,11 @@ def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
     got = sorted((r.video_id, r.event_timestamp, r.body) for r in jobs.read_buffer(spark, out).collect())
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     valid = ingest.check_messages(messages).where("valid").collect()
-    latest = max(r.publish_time for r in valid)
+    latest = {}
+    for r in valid:
+        latest[r.video_id] = max(r.publish_time, latest.get(r.video_id, r.publish_time))
     want = sorted({(r.video_id, r.event_timestamp, r.text) for r in valid
-                   if r.event_timestamp > latest - timedelta(seconds=window)})
+                   if r.event_timestamp > latest[r.video_id] - timedelta(seconds=window)})
     assert got == want and 0 < len(want) < len(valid)
 
 

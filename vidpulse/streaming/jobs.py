@@ -334,7 +334,8 @@ def for_each_batch(messages: DataFrame, logic: Callable[[DataFrame, int], None],
 BUFFER_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()), T.StructField("event_timestamp", T.TimestampType()),
     T.StructField("body", T.StringType())])
-MARK_SCHEMA = T.StructType([T.StructField("latest_publish", T.TimestampType())])
+MARK_SCHEMA = T.StructType([
+    T.StructField("video_id", T.StringType()), T.StructField("latest_publish", T.TimestampType())])
 
 
 def _finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
@@ -353,24 +354,21 @@ def _snapshot(spark, path: str, schema: T.StructType, batch_id: int | None) -> D
 
 def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int) -> None:
     """Fold one batch into the buffer snapshot: distinct (video, body) pairs whose
-    event time is newer than the latest publish time minus the window."""
+    event time is newer than that video's latest publish time minus the window."""
     spark = batch.sparkSession
     checked = ingest.check_messages(batch).where(F.col("valid")).persist()
     try:
         buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
         before = _finished_batch(spark, mark_path, MARK_SCHEMA, batch_id)
-        marks = checked.select(F.max("publish_time").alias("latest_publish"))
+        marks = checked.select("video_id", F.col("publish_time").alias("latest_publish"))
         if before is not None:
             marks = marks.unionByName(_snapshot(spark, mark_path, MARK_SCHEMA, before))
-        latest = marks.agg(F.max("latest_publish").alias("latest_publish"))
-        latest_micros = latest.select(F.unix_micros("latest_publish")).first()[0]
+        latest = marks.groupBy("video_id").agg(F.max("latest_publish").alias("latest_publish"))
         fresh = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
         entries = fresh.unionByName(_snapshot(spark, buffer_path, BUFFER_SCHEMA, before))
-        if latest_micros is None:
-            kept = entries.where(F.lit(False))
-        else:
-            cutoff = F.timestamp_micros(F.lit(latest_micros - int(window_seconds) * 1_000_000))
-            kept = entries.dropDuplicates(["video_id", "body"]).where(F.col("event_timestamp") > cutoff)
+        cutoff = F.col("latest_publish") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
+        kept = entries.dropDuplicates(["video_id", "body"]).join(latest, "video_id")
+        kept = kept.where(F.col("event_timestamp") > cutoff).drop("latest_publish")
         sinks.write_batch(kept, buffer_path, batch_id)
         sinks.write_batch(latest, mark_path, batch_id)
     finally:
