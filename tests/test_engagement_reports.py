@@ -1,6 +1,8 @@
+import math
+
 import pytest
 
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from vidpulse.plans import engagement_reports as reports
 
 ORACLES = [
@@ -33,3 +35,23 @@ def test_reports_pin_the_utc_clock(spark, small_dir):
         assert assert_same(df, duck(small_dir), reports.HOURLY_METRICS_SQL) > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_daily_viewers_are_close_to_exact(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r[:2]: r[2:] for r in rows_of_spark(reports.daily_video_summary(spark, data_dir))}
+    want = {r[:2]: r[2:] for r in rows_of_duck(duck(data_dir), reports.DAILY_VIDEO_SUMMARY_EXACT_SQL)}
+    assert got.keys() == want.keys() and got
+    for key, (views, likes, watch_time, viewers) in got.items():
+        exact = want[key]
+        assert (views, likes) == exact[:2] and math.isclose(watch_time, exact[2], abs_tol=1e-9)
+        assert abs(viewers - exact[3]) <= math.ceil(0.05 * exact[3]) + 1 and (viewers == 0) == (exact[3] == 0)
+
+
+def test_an_empty_user_id_is_a_viewer(spark):
+    from pyspark.sql import functions as F
+
+    from vidpulse.operators import engagement
+    rows = spark.createDataFrame([("",), (None,)], "user_id string")
+    assert rows.agg(engagement.approx_distinct(F.col("user_id"))).first()[0] == 1

@@ -9,6 +9,7 @@ ORACLES = [
     ("latency_series", reports.latency_series, reports.LATENCY_SERIES_SQL),
     ("latency_alert_windows", reports.latency_alert_windows, reports.LATENCY_ALERT_WINDOWS_SQL),
     ("error_rate_windows", reports.error_rate_windows, reports.ERROR_RATE_WINDOWS_SQL),
+    ("alert_incidents", reports.alert_incidents, reports.ALERT_INCIDENTS_SQL),
     ("monitor_job", reports.monitor_job, reports.MONITOR_JOB_SQL),
 ]
 

@@ -48,9 +48,17 @@ def is_like() -> Column:
 APPROX_LG_K = 14
 
 
+def sketch(value: Column, lg_k: int = APPROX_LG_K) -> Column:
+    """Mergeable sketch of the distinct non-NULL values (DataSketches HLL).
+
+    Sketches skip empty text, so every value gets a character in front.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), lg_k)
+
+
 def approx_distinct(value: Column, lg_k: int = APPROX_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values (DataSketches HLL)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string"), lg_k)).cast("long")
+    """Estimated number of distinct non-NULL values."""
+    return F.hll_sketch_estimate(sketch(value, lg_k)).cast("long")
 
 
 def for_videos(df: DataFrame, video_ids=None) -> DataFrame:
@@ -131,6 +139,22 @@ def approx_hourly_metrics(events: DataFrame, lg_k: int = APPROX_LG_K) -> DataFra
     return _with_hourly_ratios(grouped)
 
 
+def hourly_viewer_sketches(events: DataFrame) -> DataFrame:
+    """Per video and UTC hour: views, likes, watch time of views and a sketch of the viewers."""
+    return events.groupBy("video_id", hour_floor(F.col("event_timestamp")).alias("hour")).agg(
+        F.count_if(is_view()).alias("views"),
+        F.count_if(is_like()).alias("likes"),
+        F.coalesce(F.sum(F.when(is_view(), F.col("watch_time"))), F.lit(0.0)).alias("watch_time"),
+        sketch(F.when(is_view(), F.col("user_id"))).alias("viewers"))
+
+
+def daily_summary(hours: DataFrame) -> DataFrame:
+    """Days from hourly sketches: a viewer seen in several hours of a day counts once."""
+    return hours.groupBy("video_id", F.to_date("hour").alias("day")).agg(
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("watch_time").alias("watch_time"),
+        F.hll_sketch_estimate(F.hll_union_agg("viewers")).cast("long").alias("unique_viewers"))
+
+
 def hourly_metrics_for_hour(events: DataFrame, t) -> DataFrame:
     """Hourly metrics of the clock hour holding instant t only."""
     start = hour_floor(ts_lit(t))

@@ -96,6 +96,32 @@ def window_alerts(measured: DataFrame, latency_threshold: float = LATENCY_THRESH
     )
 
 
+def alert_incidents(requests: DataFrame) -> DataFrame:
+    """Unbroken runs of alerting five-minute windows, for latency and for errors.
+
+    One row per kind and run, with the highest mean latency or error rate of its
+    windows.  Requests are counted per minute first and each minute of a run once.
+    Only the alerting windows, at most one a minute, are put in order.
+    """
+    windows = window_alerts(window_measures(requests.groupBy(sliding_window(F.col("ts")).alias("w"))).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*"))
+    kinds = F.array(
+        F.struct(F.lit("latency").alias("kind"), F.col("latency_alert").alias("alert"), F.col("mean_latency_ms").alias("value")),
+        F.struct(F.lit("errors").alias("kind"), F.col("error_alert").alias("alert"), F.col("error_rate_pct").alias("value")))
+    alerts = windows.select("window_start", "window_end", F.inline(kinds)).where("alert")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("window_start"))
+    run = F.unix_seconds("window_start") - place * SLIDE_SECONDS
+    incidents = alerts.withColumn("run", run).groupBy("kind", "run").agg(
+        F.min("window_start").alias("started"), F.max("window_end").alias("ended"),
+        F.count(F.lit(1)).alias("windows"), F.max("value").alias("peak"))
+    per_minute = requests.groupBy(_minute_floor(F.col("ts")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_error")).alias("e"))
+    minute = F.expr("INTERVAL 1 MINUTE")
+    minutes = incidents.withColumn("minute", F.explode(F.sequence(F.col("started"), F.col("ended") - minute, minute)))
+    return minutes.join(per_minute, "minute").groupBy("kind", "started", "ended", "windows", "peak").agg(
+        F.sum("n").alias("requests"), F.sum("e").alias("errors"))
+
+
 def _minute_floor(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 

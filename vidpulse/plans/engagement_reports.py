@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import buffer, engagement, ranking
 from vidpulse.plans.defaults import DAY_MICROS, ceil_hour, earliest, floor_hour, latest
-from vidpulse.session import report
+from vidpulse.session import new_workspace, report
 from vidpulse.sources.tables import raw_events
 
 
@@ -78,6 +78,29 @@ def approx_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.approx_hourly_metrics(_events(spark, data_dir))
 
 
+@report
+def daily_video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video and UTC day: views, likes, watch time and estimated viewers.
+
+    The hourly sketches are stored first and the days built from them alone, so
+    a longer period needs no second look at the events.
+    """
+    hours = engagement.hourly_viewer_sketches(_events(spark, data_dir))
+    path = new_workspace(spark, "viewer-sketches")
+    hours.write.mode("overwrite").parquet(path)
+    return engagement.daily_summary(spark.read.schema(hours.schema).parquet(path))
+
+
+DAILY_VIDEO_SUMMARY_EXACT_SQL = """
+SELECT video_id, CAST(time_bucket(INTERVAL '1 day', event_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'like') AS likes,
+       coalesce(sum(watch_time) FILTER (WHERE event_type = 'view'), 0.0) AS watch_time,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS exact_viewers
+FROM raw_events GROUP BY 1, 2
+"""
+
+
 @report
 def trending_by_hour(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each clock hour, the n videos with the highest hourly engagement rate."""

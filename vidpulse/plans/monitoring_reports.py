@@ -70,6 +70,12 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+@report
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each latency or error incident began and ended, and how bad it got."""
+    return monitoring.alert_incidents(api_requests(spark, data_dir))
+
+
 LATENCY_ALERTS_SQL = """
 WITH bound AS (SELECT max(ts) AS hi FROM api_requests),
 s AS (SELECT count(*) AS samples, avg(latency_ms) AS mean_latency_ms, min(bound.hi) AS as_of
@@ -113,6 +119,20 @@ SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, count(*)
 FROM w GROUP BY window_start
 """
 
+ALERT_INCIDENTS_SQL = _WINDOWS_SQL + """,
+m AS (SELECT window_start, avg(latency_ms) AS latency, count(*) FILTER (WHERE is_error) * 100.0 / count(*) AS errors
+      FROM w GROUP BY window_start),
+a AS (SELECT 'latency' AS kind, window_start, latency AS value FROM m WHERE latency > 1000
+      UNION ALL SELECT 'errors', window_start, errors FROM m WHERE errors > 1.0),
+r AS (SELECT *, epoch(window_start) - 60 * row_number() OVER (PARTITION BY kind ORDER BY window_start) AS run FROM a),
+i AS (SELECT kind, min(window_start) AS started, max(window_start) + INTERVAL 300 SECOND AS ended,
+             count(*) AS windows, max(value) AS peak
+      FROM r GROUP BY kind, run)
+SELECT i.kind, i.started, i.ended, i.windows, i.peak, count(*) AS requests, count(*) FILTER (WHERE q.is_error) AS errors
+FROM i JOIN api_requests q ON epoch(q.ts) >= epoch(i.started) AND epoch(q.ts) < epoch(i.ended)
+GROUP BY ALL
+"""
+
 MONITOR_JOB_SQL = """
 WITH b AS (SELECT time_bucket(INTERVAL '1 minute', min(ts)) AS lo,
                   CASE WHEN time_bucket(INTERVAL '1 minute', max(ts)) = max(ts) THEN max(ts)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from vidpulse.functions.columns import guarded_ratio
 from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS, METRIC_UPDATES_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import ingest, live_state, monitoring
 from vidpulse.operators.ordered_scan import Running, prefix_scan
-from vidpulse.operators.engagement import APPROX_LG_K, hourly_metrics, realtime_metrics_batch, sliding_window
+from vidpulse.operators.engagement import hourly_metrics, realtime_metrics_batch, sketch, sliding_window
 from vidpulse.streaming import sinks
 
 
@@ -131,17 +131,21 @@ def _recompute_hours(batch: DataFrame, batch_id: int, out: str) -> None:
                       events_path, batch_id, ["event_date"])
     touched = batch.select("video_id", F.date_trunc("hour", "event_timestamp").alias("timestamp")).distinct()
     touched = touched.checkpoint(eager=True)
-    bounds = touched.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    stored = sinks.read_table(spark, events_path, WINDOW_EVENT_SCHEMA, [("event_date", "date")])
-    end = F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
-    relevant = stored.where((F.col("event_timestamp") >= F.lit(bounds["lo"])) & (F.col("event_timestamp") < end)
-                            & (F.col("event_date") >= F.to_date(F.lit(bounds["lo"])))
-                            & (F.col("event_date") <= F.to_date(end)))
-    relevant = relevant.join(touched.select("video_id").distinct(), "video_id", "left_semi")
-    rows = hourly_metrics(relevant).join(touched, ["video_id", "timestamp"], "left_semi")
-    sinks.write_batch(rows, out, batch_id)
+    stored = events_of_days(spark, events_path, touched.select("timestamp"))
+    relevant = stored.withColumn("timestamp", F.date_trunc("hour", "event_timestamp")).join(
+        touched, ["video_id", "timestamp"], "left_semi").drop("timestamp")
+    sinks.write_batch(hourly_metrics(relevant), out, batch_id)
+
+
+def events_of_days(spark, path: str, times: DataFrame) -> DataFrame:
+    """Stored events of the days that hold the given times, reading no other day's partition.
+
+    The days become a list in the partition filter, so one very old event in a
+    batch adds one day to it, not the history since.
+    """
+    days = times.select(F.unix_date(F.to_date(times.columns[0]))).distinct().collect()
+    stored = sinks.read_table(spark, path, WINDOW_EVENT_SCHEMA, [("event_date", "date")])
+    return stored.where(F.unix_date("event_date").isin([d[0] for d in days]))
 
 
 def window_partials(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
@@ -152,8 +156,8 @@ def window_partials(events: DataFrame, size_seconds: int = 300, slide_seconds: i
         F.count_if(view).alias("views"),
         F.count_if(F.col("event_type") == "like").alias("likes"),
         F.coalesce(F.sum(F.when(view, F.col("watch_time"))), F.lit(0.0)).alias("watch_time"),
-        F.hll_sketch_agg("user_id", APPROX_LG_K).alias("users"),
-        F.hll_sketch_agg("country_code", APPROX_LG_K).alias("countries"),
+        sketch(F.col("user_id")).alias("users"),
+        sketch(F.col("country_code")).alias("countries"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "video_id",
              *[f.name for f in WINDOW_PARTIAL_FIELDS])
 
@@ -170,7 +174,7 @@ WINDOW_PARTIAL_SCHEMA = T.StructType([
 def read_approx_windows(spark, out: str) -> DataFrame:
     """The approximate live record of every window and video, over all batches."""
     partials = sinks.read_table(spark, out, WINDOW_PARTIAL_SCHEMA)
-    estimate = lambda sketch: F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("long")
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_union_agg(column)).cast("long")
     return partials.groupBy("window_start", "window_end", "video_id").agg(
         F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("watch_time").alias("watch_time"),
         estimate("users").alias("unique_users"), estimate("countries").alias("countries_reached"),
@@ -198,7 +202,7 @@ WINDOW_EVENT_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *
 
 
 def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int = 300,
-                              slide_seconds: int = 60) -> DataFrame | None:
+                              slide_seconds: int = 60) -> DataFrame:
     """Store one batch of events, then rewrite the records of every (window, video)
     the batch touched, computed from all stored events of those windows.
 
@@ -215,35 +219,36 @@ def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_se
 
 
 def _recompute_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int,
-                       slide_seconds: int) -> DataFrame | None:
+                       slide_seconds: int) -> DataFrame:
     spark = batch.sparkSession
     events_path = os.path.join(out, "_events")
     sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
                       events_path, batch_id, ["event_date"])
     touched = window_memberships(batch, size_seconds, slide_seconds).select("window_start", "video_id").distinct()
     touched = touched.checkpoint(eager=True)
-    bounds = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if bounds["lo"] is None:
-        return None
-    stored = sinks.read_table(spark, events_path, WINDOW_EVENT_SCHEMA, [("event_date", "date")])
-    lo, hi = bounds["lo"], bounds["hi"]
-    span_end = F.lit(hi) + F.expr(f"INTERVAL {int(size_seconds)} SECONDS")
-    relevant = stored.where((F.col("event_timestamp") >= F.lit(lo)) & (F.col("event_timestamp") < span_end)
-                            & (F.col("event_date") >= F.to_date(F.lit(lo)))
-                            & (F.col("event_date") <= F.to_date(span_end)))
-    relevant = relevant.join(touched.select("video_id").distinct(), "video_id", "left_semi")
+    last_slide = F.col("window_start") + F.expr(f"INTERVAL {int(size_seconds - slide_seconds)} SECONDS")
+    slides = touched.select("video_id", F.explode(F.sequence(
+        "window_start", last_slide, F.expr(f"INTERVAL {int(slide_seconds)} SECONDS"))).alias("slide")).distinct()
+    stored = events_of_days(spark, events_path, slides.select("slide"))
+    relevant = stored.withColumn("slide", F.timestamp_micros(_slide_start(slide_seconds))).join(
+        slides, ["video_id", "slide"], "left_semi").drop("slide")
     records = realtime_metrics_batch(relevant, size_seconds, slide_seconds)
     records = records.join(touched, ["window_start", "video_id"], "left_semi")
     sinks.write_batch(records, out, batch_id)
     return records
 
 
+def _slide_start(slide_seconds: int) -> Column:
+    """Microseconds of the latest multiple of the slide up to the event's time."""
+    ts = F.unix_micros("event_timestamp")
+    return ts - F.pmod(ts, F.lit(slide_seconds * 1_000_000))
+
+
 def window_memberships(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
     """One row per (window, event): the size/slide windows [s, s + size) holding
     each event, s a multiple of the slide.  Stateless, so nothing is late."""
     step = slide_seconds * 1_000_000
-    ts = F.unix_micros("event_timestamp")
-    last_start = F.floor(ts / F.lit(step)) * F.lit(step)
+    last_start = _slide_start(slide_seconds)
     count = size_seconds // slide_seconds
     starts = F.sequence(last_start - F.lit((count - 1) * step), last_start, F.lit(step))
     fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"]]
