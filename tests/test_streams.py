@@ -202,16 +202,17 @@ def test_approx_window_stream_within_bounds(spark, scratch):
 
 
 def test_hourly_stream_matches_batch_over_batches(spark, scratch):
-    from vidpulse.functions.schemas import HOURLY_METRICS_SCHEMA
+    from vidpulse.sources import event_store
     files = message_rows()
+    old = {"video_id": "VIDEO000001", "event_timestamp": 86_400, "event_type": "view", "user_id": "old"}
+    files[1].append((20_001, T0, bytearray(json.dumps(old).encode())))
     source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in paths:
         shutil.copy(path, source)
         events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
         sinks.run_to_end(jobs.hourly_metrics_stream(events, out, ck))
-    got = sinks.latest_rows(sinks.read_table(spark, out, HOURLY_METRICS_SCHEMA, keep_batch=True),
-                            ["video_id", "timestamp"])
+    got = event_store.read_hourly_metrics(spark, out)
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     want = engagement.hourly_metrics(ingest.typed_events(ingest.check_messages(messages)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -246,3 +247,15 @@ def test_a_batch_that_empties_the_state_reads_back_empty(spark, scratch):
         shutil.copy(path, source)
         sinks.run_to_end(jobs.live_state_stream(spark.readStream.schema(METRIC_UPDATES_SCHEMA).parquet(source), out, ck))
         assert jobs.read_live_state(spark, out).count() == left
+
+
+def test_an_old_event_adds_one_day_to_what_a_batch_reads(spark, scratch):
+    days = [datetime(1970, 1, 2, 5), datetime(2000, 1, 1), datetime(2023, 12, 31, 23), T0]
+    rows = [(i, "VIDEO000001", day, "view", "u", 1.0, "US", "tv", "720p", None) for i, day in enumerate(days)]
+    events = spark.createDataFrame(rows, jobs.WINDOW_EVENT_SCHEMA).withColumn("event_date", F.to_date("event_timestamp"))
+    sinks.write_batch(events, scratch, 0, ["event_date"])
+    times = spark.createDataFrame([(days[0],), (T0,)], "t timestamp")
+    read = jobs.events_of_days(spark, scratch, times)
+    assert sorted(r.event_timestamp for r in read.collect()) == [days[0], T0]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [unix_date(event_date" in plan

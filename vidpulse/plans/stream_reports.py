@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions.schemas import EVENT_COLUMNS, HOURLY_METRICS_SCHEMA, MESSAGE_SCHEMA, RECORD_FIELDS
+from vidpulse.functions.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import ingest, lateness, ranking
 from vidpulse.plans.ingest_reports import checked_messages
 from vidpulse.session import new_workspace, report
+from vidpulse.sources import event_store
 from vidpulse.streaming import jobs, sinks, sources
 
 
@@ -46,8 +47,7 @@ def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _workspace(spark, "hourly-stream")
     events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
     sinks.run_to_end(jobs.hourly_metrics_stream(events, out, ck))
-    rows = sinks.read_table(spark, out, HOURLY_METRICS_SCHEMA, keep_batch=True)
-    return sinks.latest_rows(rows, ["video_id", "timestamp"])
+    return event_store.read_hourly_metrics(spark, out)
 
 
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, video_id string, views bigint, likes bigint, "

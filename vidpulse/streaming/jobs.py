@@ -28,6 +28,7 @@ from vidpulse.functions.schemas import EVENT_COLUMNS, EVENT_FIELDS, METRIC_UPDAT
 from vidpulse.operators import ingest, live_state, monitoring
 from vidpulse.operators.ordered_scan import Running, prefix_scan
 from vidpulse.operators.engagement import hourly_metrics, realtime_metrics_batch, sketch, sliding_window
+from vidpulse.sources import event_store
 from vidpulse.streaming import sinks
 
 
@@ -106,7 +107,7 @@ def _upsert(out: str, partition_cols: list[str] | None = None):
 
 
 def hourly_metrics_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Tumbling UTC hours per video, kept current in an upsert table.
+    """Tumbling UTC hours per video, kept current in the hourly metrics table of the warehouse `out`.
 
     Each micro-batch stores its events and rewrites the hours it touched,
     computed from all stored events of those hours for the touched videos:
@@ -134,7 +135,7 @@ def _recompute_hours(batch: DataFrame, batch_id: int, out: str) -> None:
     stored = events_of_days(spark, events_path, touched.select("timestamp"))
     relevant = stored.withColumn("timestamp", F.date_trunc("hour", "event_timestamp")).join(
         touched, ["video_id", "timestamp"], "left_semi").drop("timestamp")
-    sinks.write_batch(hourly_metrics(relevant), out, batch_id)
+    event_store.merge_hourly_metrics(spark, hourly_metrics(relevant), out)
 
 
 def events_of_days(spark, path: str, times: DataFrame) -> DataFrame:
@@ -457,8 +458,6 @@ def live_records_batch(batch: DataFrame, batch_id: int, out: str, ttl_seconds: i
     """Recompute the windows a batch touched and set each video's newest one as
     its live record with the default lifetime."""
     records = recompute_touched_windows(batch, batch_id, os.path.join(out, "windows"))
-    if records is None:
-        return
     written = sinks.read_table(batch.sparkSession, os.path.join(out, "windows"), records.schema,
                                keep_batch=True).where(F.col(sinks.BATCH_COLUMN) == batch_id)
     newest = written.groupBy("video_id").agg(
