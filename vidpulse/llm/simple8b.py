@@ -17,11 +17,19 @@ COUNTS = (1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 WIDTHS = (64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 """Bits of each of them."""
 
+_SLICE = 256 * BLOCK
+"""Numbers coded at once, which bounds the memory that takes."""
 _PAYLOAD = np.uint64((1 << 60) - 1)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words, and for each block the index of its first word."""
+    parts = [_encode_slice(values[start : start + _SLICE]) for start in range(0, max(len(values), 1), _SLICE)]
+    before = np.cumsum([0, *(len(words) for words, _ in parts)])
+    return np.concatenate([words for words, _ in parts]), np.concatenate([starts + n for (_, starts), n in zip(parts, before)])
+
+
+def _encode_slice(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = np.asarray(values, np.uint64)
     blocks = -(-len(values) // BLOCK)
     ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, len(values))

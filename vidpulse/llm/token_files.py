@@ -38,7 +38,7 @@ from vidpulse.llm.words import blocks
 
 FILE_BYTES = 8 << 20
 _HEADER = "<4sIIQQQQ"
-_KNOWN_WORDS = 900_000
+_KNOWN_WORDS = 600_000
 _BATCH = 5_000
 _TEXTS = 64
 """Texts whose words are held at once."""
