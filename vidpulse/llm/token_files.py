@@ -98,16 +98,23 @@ class ByteTokenizer:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
         self.line_feed = self.encode_plainly("\n")
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode_plainly(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = list(words.difference(known))
-        for start in range(0, len(new), _BATCH):
+        new = [word for word in words.difference(known) if word and not word[-1].isspace()] if before else []
+        for start in range(0, len(new), _BATCH):  # in one text, since only a word's first token begins with a space
             batch = new[start : start + _BATCH]
-            for word, found in zip(batch, self.tokenizer.encode_batch_fast([before + w for w in batch], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            ids = self.encode_plainly(before + before.join(batch))
+            begins = np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")]).tolist()
+            if len(begins) == len(batch):
+                known.update((word, ids[4 * i : 4 * j]) for word, i, j in zip(batch, begins, [*begins[1:], len(ids) // 4]))
+        for word in words.difference(known):
+            known[word] = self.encode_plainly(before + word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
