@@ -106,3 +106,17 @@ def map_of_counts(key: Column, count: Column) -> Column:
     """Aggregate: map from each non-NULL key to its count; empty map if none."""
     entries = F.collect_list(F.when(key.isNotNull(), F.struct(key.alias("key"), count.alias("value"))))
     return F.map_from_entries(entries)
+
+
+def covering_blocks(first: str, last: str, levels: int) -> Column:
+    """Aligned blocks (level k, index j) of steps that exactly tile the
+    steps [first, last]: per level, the outermost blocks inside the range
+    whose parent block is not inside it (at most two per level)."""
+    inside = ("(({j}) * shiftleft(1L, {k}) >= {a} AND (({j}) + 1) * shiftleft(1L, {k}) - 1 <= {b})")
+    lo = f"CAST(floor(({first} + shiftleft(1L, k) - 1) / shiftleft(1L, k)) AS BIGINT)"
+    hi = f"CAST(floor(({last} + 1) / shiftleft(1L, k)) AS BIGINT) - 1"
+    parent_inside = inside.format(j="div(j, 2)", k="k + 1", a=first, b=last)
+    blocks = (f"flatten(transform(sequence(0, {levels}), k -> "
+              f"transform(filter(array_distinct(array({lo}, {hi})), "
+              f"j -> j <= {hi} AND j >= {lo} AND NOT {parent_inside}), j -> named_struct('k', k, 'j', j))))")
+    return F.expr(f"CASE WHEN {first} <= {last} THEN {blocks} ELSE array() END")

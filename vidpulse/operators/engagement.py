@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions.columns import (
     count_distinct_nonnull,
     count_distinct_null_as_value,
+    covering_blocks,
     guarded_ratio,
     hour_ceil,
     hour_floor,
@@ -287,28 +288,41 @@ def historical_metrics(hourly: DataFrame, start, end, video_ids=None) -> DataFra
     )
 
 
+SUMMED_OVER_HOURS = {"views": "unique_views", "likes": "likes", "watch_time": "total_watch_time",
+                     "unique_users": "unique_users"}
+MEAN_OVER_HOURS = ["engagement_rate", "avg_watch_time"]
+HOUR_MICROS = 3_600_000_000
+
+
 def historical_for_ranges(hourly: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Historical metrics for many (key, video_id, range_start, range_end) requests.
+    """Historical metrics for many (request_id, video_id, range_start, range_end) requests.
 
-    Hourly rows are joined to the requests of their video and kept when their
-    hour lies in the request's closed range, then re-aggregated per request.
-    The join is keyed by video; the per-video hourly side is bounded by the
-    number of hours, and adaptive execution splits a skewed video.
+    Hourly rows are summed in aligned blocks of 1, 2, 4, ... hours.  A request
+    meets only the blocks that tile its closed range, at most two of each size,
+    so a long range costs little more than a short one and the hours of a popular
+    video are spread over many keys.
     """
-    hours = hourly.select("video_id", F.col("timestamp").alias("hour"), "unique_views", "likes",
-                          "total_watch_time", "unique_users", "countries_reached",
-                          "engagement_rate", "avg_watch_time")
-    matched = ranges.join(hours, "video_id").where(
-        (F.col("hour") >= F.col("range_start")) & (F.col("hour") <= F.col("range_end")))
-    return matched.groupBy("request_id").agg(
-        F.sum("unique_views").alias("views"),
-        F.sum("likes").alias("likes"),
-        F.sum("total_watch_time").alias("watch_time"),
-        F.sum("unique_users").alias("unique_users"),
+    start, end = F.unix_micros("range_start"), F.unix_micros("range_end")
+    hour = F.lit(HOUR_MICROS)
+    asks = ranges.select("request_id", "video_id",
+                         ((start + F.pmod(-start, hour)) / hour).cast("long").alias("first"),
+                         ((end - F.pmod(end, hour)) / hour).cast("long").alias("last")).where("first <= last")
+    lo, hi = asks.agg(F.min("first"), F.max("last")).first()
+    lo, hi = lo or 0, hi or 0
+    levels = (hi - lo + 1).bit_length() + 1
+    tiles = asks.withColumns({"first": F.col("first") - lo, "last": F.col("last") - lo}).select(
+        "request_id", "video_id", F.inline(covering_blocks("first", "last", levels)))
+
+    summed = [*SUMMED_OVER_HOURS.values(), *MEAN_OVER_HOURS]
+    hours = hourly.withColumn("h", (F.unix_micros("timestamp") / hour).cast("long")).where(F.col("h").between(lo, hi))
+    blocks = hours.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(levels)))) \
+        .groupBy("video_id", "k", F.expr(f"shiftright(h - {lo}, k)").alias("j")).agg(
+            F.count(F.lit(1)).alias("hours"), F.max("countries_reached").alias("countries_reached"),
+            *[F.sum(c).alias(c) for c in summed])
+    return tiles.join(blocks, ["video_id", "k", "j"]).groupBy("request_id").agg(
+        *[F.sum(c).alias(name) for name, c in SUMMED_OVER_HOURS.items()],
         F.max("countries_reached").alias("countries_reached"),
-        F.avg("engagement_rate").alias("engagement_rate"),
-        F.avg("avg_watch_time").alias("avg_watch_time"),
-    )
+        *[(F.sum(c) / F.sum("hours")).alias(c) for c in MEAN_OVER_HOURS])
 
 
 # ---------------------------------------------------------------- recent
