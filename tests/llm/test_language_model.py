@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
+from pytest import approx
 
 from vidpulse.llm import language_model as lm
 
@@ -59,3 +60,16 @@ def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b", 1), (2, "a b", 1)], "doc_id long, text string, score int")
     assert [r.n_tokens for r in _score(docs).collect()] == [3, 3]
     assert _score(docs.limit(0)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_filter_size(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(60))) for i in range(300)], "doc_id long, text string").cache()
+    whole = {r.doc_id: r for r in _score(docs).collect()}
+    monkeypatch.setattr(lm, "FILTER_BYTES", 16384)
+    model, _ = lm.fit(docs)
+    assert (model.filter.least > 1).any()
+    cut = _score(docs).collect()
+    assert len(cut) == 300
+    for r in cut:
+        assert r.base_score == approx(whole[r.doc_id].base_score) and r.score == approx(whole[r.doc_id].score, rel=0.03)

@@ -3,13 +3,17 @@
 Counts of words and word pairs are taken over the whole training text.  The
 filter holds each one's quantised count in unary: an n-gram of level q is
 entered with 1, 2, ..., q, and a reader probes these entries until one is
-missing.  The bits of an entry share one 64-bit word, so a probe reads memory once.  The filter grows with the corpus up to a fixed size, beyond which the
-rarest n-grams are left out, so it can be broadcast to every worker.
+missing.  The bits of an entry share one 64-bit word, so a probe reads memory once.
+
+The filter grows with the corpus up to a fixed size, so it can be broadcast to
+every worker.  Beyond that the rarest n-grams stay in parts: pairs in a filter per
+part, words in the parts' exact counts.  Tokens that need them are looked up by a
+shuffle, so the model holds every n-gram of a corpus of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +34,16 @@ FREQUENT_WORDS = 1 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 _BITS_PER_ENTRY, _PROBES = 16, 5
 _COUNT = np.dtype([("gram", "u8"), ("count", "i8")])
+_FOLLOWED = np.dtype([*_COUNT.descr, ("before", "u8")])
 _RARE = np.dtype([("gram", "u8"), ("row", "i8")])
-_COUNTED = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("bits", pa.binary()), ("frequent", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("estimated", pa.float64())])
+_PAIR = np.dtype([*_RARE.descr, ("before", "u1"), ("word", "u1")])
+"""A pair to be looked up, with the levels of its words."""
+_OPEN = np.dtype([*_RARE.descr, ("before_gram", "u8"), ("word_gram", "u8"), ("before", "u1"), ("word", "u1"), ("pair", "u1")])
+"""The same where a word's level is to be looked up too."""
+_SCORE = np.dtype([("row", "i8"), ("score", "f8")])
+_DOCS, _PAIRS, _OPENS, _SCORES = 1, 2, 3, 4
+"""Kinds of records that `score` sends besides rare words."""
+_COUNTED = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("bits", pa.binary()), ("least", pa.int32()), ("rest", pa.binary()), ("again", pa.binary()), ("frequent", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("estimated", pa.float64())])
 _PART = np.dtype([("row", "i8"), ("doc", "i8"), ("no_doc", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
 
 
@@ -50,6 +62,8 @@ class Filter(NamedTuple):
     words: np.ndarray
     begins: np.ndarray
     """First 64-bit word of each part's segment, and the number of words at the end."""
+    least: np.ndarray = np.ones(1, np.int64)
+    """Lowest level that each segment holds."""
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, 0 for one that is not held."""
@@ -61,12 +75,16 @@ class Filter(NamedTuple):
             if not len(left):
                 break
             found[left] = level
+        found[found < self.lowest(grams)] = 0
         return found
 
-    def holds(self, grams: np.ndarray, level: int) -> np.ndarray:
-        """Whether each n-gram was entered with this level."""
-        begin, size, place, mask = self._probes(grams)
-        return self.words[begin + _word(place, level, size)] & mask == mask
+    def lowest(self, grams: np.ndarray) -> np.ndarray:
+        """Lowest level that is held where each n-gram belongs."""
+        return self.least[(grams % np.uint64(len(self.begins) - 1)).astype(np.int64)]
+
+    def missing(self, grams: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Which n-grams, of the levels found here, may still be held by their part."""
+        return (level == 0) & (self.lowest(grams) > 1)
 
     def _probes(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
         segment = (grams % np.uint64(len(self.begins) - 1)).astype(np.int64)
@@ -133,34 +151,56 @@ def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     return out
 
 
+def _followed(pairs: np.ndarray, before: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """Counts of pairs, with the first word of each."""
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    out = np.empty(len(begins), _FOLLOWED)
+    out["gram"], out["before"] = pairs[begins], before[order[begins]]
+    out["count"] = np.diff(np.append(begins, len(pairs))) if counts is None else np.add.reduceat(counts[order], begins) if len(begins) else 0
+    return out
+
+
 def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the documents' texts, and the exact counts of all words (part, counts)."""
+    """The model of the documents' texts, and what stays in parts (part, counts, least, rest).
+
+    `counts` are the exact counts of all words, `rest` the filter of the pairs
+    below level `least`, too rare for the one that is broadcast.
+    """
     parts = part_count(docs)
 
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for block in blocks(batches):
+            tokens, pairs, _ = _tokens(block["text"])
+            yield np.stack([tokens, pairs, np.append(END, tokens[:-1])], 1)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (np.stack(_tokens(block["text"])[:2], 1) for block in blocks(batches))
-        for found in chunks(pairs, 2 << 20):
-            yield deal(_summed(found[:, 0]), "gram", parts)
-            yield deal(_summed(found[:, 1]), "gram", parts, kind=1)
+        for grams in chunks(found(batches), 2 << 20):
+            yield deal(_summed(grams[:, 0]), "gram", parts)
+            yield deal(_followed(grams[:, 1], grams[:, 2]), "gram", parts, kind=1)
 
     def receive(group: pa.Table) -> pa.Table:
-        words, pairs = (_summed(r["gram"], r["count"]) for r in (received(group, _COUNT, 0), received(group, _COUNT, 1)))
-        both = np.concatenate([words, pairs])
-        bits, lowest = _segment(both["gram"], both["count"], FILTER_BYTES // parts)
+        words, pairs = received(group, _COUNT), received(group, _FOLLOWED, 1)
+        words, pairs = _summed(words["gram"], words["count"]), _followed(pairs["gram"], pairs["before"], pairs["count"])
+        bits, lowest = _segment(*(np.concatenate([words[c], pairs[c]]) for c in ("gram", "count")), FILTER_BYTES // parts)
+        rare = pairs[np.searchsorted(LEVELS, pairs["count"], "right") < lowest]
+        rest = _segment(rare["gram"], rare["count"], 1 << 40)[0] if len(rare) else b""
+        again = pairs[pairs["count"] > 1]
+        again = _summed(again["before"], again["count"])
         frequent = words[np.argsort(-words["count"], kind="stable")[: FREQUENT_WORDS // parts]]
-        level = np.searchsorted(LEVELS, words["count"], "right")
-        estimated = _middle(np.where(level >= lowest, level, 0)).sum()
-        columns = [[group["part"][0].as_py()], [words.tobytes()], [bits], [frequent.tobytes()], [int(words["count"].sum())], [len(words)], [float(estimated)]]
-        return pa.table(columns, schema=_COUNTED)
+        estimated = _middle(np.searchsorted(LEVELS, words["count"], "right")).sum()
+        columns = [group["part"][0].as_py(), words.tobytes(), bits, lowest, rest, again.tobytes(), frequent.tobytes(), int(words["count"].sum()), len(words), float(estimated)]
+        return pa.table([[c] for c in columns], schema=_COUNTED)
 
-    counted = cut_lineage(exchange(docs.select("text"), send, receive, "part int, counts binary, bits binary, frequent binary, tokens long, words long, estimated double"))
-    held = {r.part: r for r in counted.drop("counts").collect()}
+    counted = cut_lineage(exchange(docs.select("text"), send, receive, "part int, counts binary, bits binary, least int, rest binary, again binary, frequent binary, tokens long, words long, estimated double"))
+    held = {r.part: r for r in counted.drop("counts", "rest", "again").collect()}
     segments = [bytes(held[p].bits) if p in held else bytes(8) for p in range(parts)]
     begins = np.cumsum([0, *(len(s) // 8 for s in segments)])
+    least = np.array([held[p].least if p in held else 1 for p in range(parts)])
     frequent = np.sort(np.frombuffer(b"".join(bytes(r.frequent) for r in held.values()), _COUNT), order="gram")
     totals = [sum(r[c] for r in held.values()) for c in ("tokens", "words", "estimated")]
-    model = Model(Filter(np.frombuffer(b"".join(segments), np.uint64), begins), frequent, *totals, np.zeros(len(LEVELS) + 1))
-    return model._replace(trust=_trust(docs, model)), counted.select("part", "counts")
+    return Model(Filter(np.frombuffer(b"".join(segments), np.uint64), begins, least), frequent, *totals, _trust(counted, parts)), counted.select("part", "counts", "least", "rest")
 
 
 def _middle(level: np.ndarray) -> np.ndarray:
@@ -168,45 +208,62 @@ def _middle(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, (LEVELS[level - 1] + LEVELS[np.minimum(level, len(LEVELS) - 1)] - 1) / 2, 0)
 
 
-def _trust(docs: DataFrame, model: Model) -> np.ndarray:
+def _word_levels(grams: np.ndarray, counted: pa.Table) -> np.ndarray:
+    """Level of each word by the exact counts of its part."""
+    return np.searchsorted(LEVELS, _word_counts(grams, counted), "right")
+
+
+def _word_counts(grams: np.ndarray, counted: pa.Table) -> np.ndarray:
+    words = np.frombuffer(b"".join(counted["counts"].to_pylist()), _COUNT)
+    if not len(words):
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(words["gram"], grams), len(words) - 1)
+    return np.where(words["gram"][at] == grams, words["count"][at], 0)
+
+
+def _trust(counted: DataFrame, parts: int) -> np.ndarray:
     """Share of a word's followers that would be known without the text at hand, by the word's level.
 
     Leaving a document's pair out lowers its first word's count by one, so the
     share found at one level holds for the level below.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.filter)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for again in batch["again"]:
+                yield deal(np.frombuffer(again.as_py(), _COUNT), "gram", parts)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, again = np.zeros(len(LEVELS) + 1, np.int64), np.zeros(len(LEVELS) + 1, np.int64)
-        for block in blocks(batches):
-            tokens, pairs, _ = _tokens(block["text"])
-            words, at = np.unique(tokens, return_inverse=True)
-            context = np.append(shared.value.level(np.array([END]))[0], shared.value.level(words)[at][:-1])
-            known = shared.value.holds(pairs, 2)
-            seen += np.bincount(context, minlength=len(seen))
-            again += np.bincount(context[known], minlength=len(seen))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen)), pa.int32()), pa.array(seen), pa.array(again)], ["level", "seen", "again"])
-
-    rows = docs.select("text").mapInArrow(tally, "level int, seen long, again long").groupBy("level").agg(F.sum("seen"), F.sum("again")).collect()
+    def tally(group: pa.Table, counted: pa.Table) -> pa.Table:
+        again, size = received(group, _COUNT), len(LEVELS) + 1
+        words = np.frombuffer(b"".join(counted["counts"].to_pylist()), _COUNT)
+        seen = np.bincount(np.searchsorted(LEVELS, words["count"], "right"), words["count"], size)
+        known = np.bincount(_word_levels(again["gram"], counted), again["count"], size)
+        return pa.table({"level": pa.array(np.arange(size), pa.int32()), "seen": seen.astype(float), "again": known.astype(float)})
+
+    sent = counted.select("again").mapInArrow(send, "part int, kind int, records binary")
+    tallied = sent.groupBy("part").cogroup(counted.select("part", "counts").groupBy("part")).applyInArrow(tally, "level int, seen double, again double")
     share = np.zeros(len(LEVELS) + 2)
-    for level, seen, again in rows:
+    for level, seen, again in tallied.groupBy("level").agg(F.sum("seen"), F.sum("again")).collect():
         share[level] = again / (seen + 1)
     return np.minimum(share[1:], 0.99) * (np.arange(len(LEVELS) + 1) > 0)
 
 
-def _log_probability(model: Model, words: np.ndarray, at: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each token words[at] after the one before it."""
-    level = model.filter.level(words)
-    alone = ((_middle(level) + 0.5) / (model.estimated + 0.5 * (model.words + 1)))[at]
-    start = model.filter.level(np.array([END]))
-    before = np.append(start, level[at][:-1])
-    pair = model.filter.level(pairs)
+def _log_probability(model: Model, before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """log10 of the probability of a token after the one before it, by their levels and their pair's."""
+    before, word, pair = (level.astype(np.int64) for level in (before, word, pair))
+    alone = ((_middle(np.arange(len(LEVELS) + 1)) + 0.5) / (model.estimated + 0.5 * (model.words + 1)))[word]
     least = np.where(pair > 0, LEVELS[pair - 1], 0)
     most = LEVELS[np.minimum(before, len(LEVELS) - 1)]
     trust = model.trust[before]
     return np.log10(trust * np.minimum(least / most, 1) + (1 - trust) * alone)
 
 
+def _by_row(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    rows, at = np.unique(rows, return_inverse=True)
+    out = np.empty(len(rows), _SCORE)
+    out["row"], out["score"] = rows, np.bincount(at, scores, len(rows))
+    return out
+
+
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every row of the documents.
 
@@ -219,6 +276,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """
     parts = part_count(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rates = model._replace(filter=None, frequent=None)
     total = model.tokens + 0.5 * (model.words + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,37 +289,76 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
             found = (frequent[at] == words if len(frequent) else np.zeros(len(words), bool))[word]
             at = at[word]
+            level, pair = model.filter.level(words), model.filter.level(pairs)
+            start = model.filter.level(np.array([END]))
+            before = np.append(start, level[word][:-1])
+            unknown = model.filter.missing(words, level)[word]
+            unknown |= np.append(model.filter.missing(np.array([END]), start), unknown[:-1])
+            later = unknown | model.filter.missing(pairs, pair)
+            now = ~later
             out = np.zeros(block.num_rows, _PART)
             out["row"] = row + np.arange(block.num_rows)
             out["doc"], out["no_doc"] = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
             out["tokens"], out["known"] = np.diff(bounds), np.bincount(doc[found], minlength=len(out))
             out["base"] = np.bincount(doc[found], np.log10((model.frequent["count"][at[found]] + 0.5) / total), len(out))
-            out["score"] = np.bincount(doc, _log_probability(model, words, word, pairs), len(out))
+            out["score"] = np.bincount(doc[now], _log_probability(model, before[now], level[word[now]], pair[now]), len(out))
             rare = np.empty((~found).sum(), _RARE)
             rare["gram"], rare["row"] = tokens[~found], out["row"][doc[~found]]
             yield deal(rare, "gram", parts)
-            yield deal(out, "row", parts, kind=1)
+            yield deal(out, "row", parts, _DOCS)
+            for kind, dtype, some in ((_PAIRS, _PAIR, later & ~unknown), (_OPENS, _OPEN, unknown)):
+                sought = np.empty(some.sum(), dtype)
+                sought["gram"], sought["row"] = pairs[some], out["row"][doc[some]]
+                sought["before"], sought["word"] = before[some], level[word[some]]
+                if kind == _OPENS:
+                    sought["before_gram"], sought["word_gram"], sought["pair"] = np.append(END, tokens[:-1])[some], tokens[some], pair[some]
+                yield deal(sought, "gram", parts, kind)
             row += block.num_rows
 
     def receive(group: pa.Table, counted: pa.Table) -> pa.Table:
-        rare, out = received(group, _RARE), received(group, _PART, kind=1)
-        words = np.frombuffer(b"".join(counted["counts"].to_pylist()), _COUNT)
-        count = np.zeros(len(rare))
-        if len(words):
-            at = np.minimum(np.searchsorted(words["gram"], rare["gram"]), len(words) - 1)
-            count = np.where(words["gram"][at] == rare["gram"], words["count"][at], 0)
+        """Looks up rare words' exact counts and rare pairs' levels."""
+        rare, pairs, opens = received(group, _RARE), received(group, _PAIR, _PAIRS), received(group, _OPEN, _OPENS).copy()
+        count = _word_counts(rare["gram"], counted)
         rows, at = np.unique(rare["row"], return_inverse=True)
         more = np.zeros(len(rows), _PART)
         more["row"], more["no_doc"] = rows, True
         more["known"], more["base"] = np.bincount(at, count > 0, len(rows)), np.bincount(at, np.log10((count + 0.5) / total), len(rows))
-        out = np.concatenate([out, more])
-        doc = pa.array(out["doc"], mask=out["no_doc"])
-        return pa.table([pa.array(out["row"]), doc, *(pa.array(out[c]) for c in _PART.names[3:])], names=["row", "doc_id", *_PART.names[3:]])
-
-    sent = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, "part int, kind int, records binary")
-    scored = sent.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(receive, "row long, doc_id long, tokens long, known long, base double, score double")
-    sums = [F.sum(a).alias(b) for a, b in (("tokens", "n_tokens"), ("known", "n_known"), ("base", "base_score"), ("score", "score"))]
-    return scored.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
+        rest = np.frombuffer(b"".join(counted["rest"].to_pylist()) or bytes(8), np.uint64)
+        rest, most = Filter(rest, np.array([0, len(rest)])), max(counted["least"].to_pylist(), default=1) - 1
+        scores = _by_row(pairs["row"], _log_probability(rates, pairs["before"], pairs["word"], np.minimum(rest.level(pairs["gram"]), most)))
+        opens["pair"] = np.where(opens["pair"] > 0, opens["pair"], np.minimum(rest.level(opens["gram"]), most))
+        docs = np.concatenate([received(group, _PART, _DOCS), more])
+        return pa.Table.from_batches([deal(docs, "row", parts, _DOCS), deal(scores, "row", parts, _SCORES), deal(opens, "before_gram", parts, _OPENS)])
+
+    def look_up(word: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """Looks up the levels of one of the words; scores on their way are added up by row."""
+        def receive(group: pa.Table, counted: pa.Table) -> pa.Table:
+            opens, scores = received(group, _OPEN, _OPENS).copy(), received(group, _SCORE, _SCORES)
+            opens[word] = np.where(opens[word] > 0, opens[word], _word_levels(opens[f"{word}_gram"], counted))
+            if word == "before":
+                sent = deal(opens, "word_gram", parts, _OPENS)
+            else:
+                sent = deal(_by_row(opens["row"], _log_probability(rates, opens["before"], opens["word"], opens["pair"])), "row", parts, _SCORES)
+            docs = received(group, _PART, _DOCS)
+            return pa.Table.from_batches([sent, deal(_by_row(scores["row"], scores["score"]), "row", parts, _SCORES), deal(docs, "row", parts, _DOCS)])
+        return receive
+
+    def add_up(group: pa.Table) -> pa.Table:
+        found, scores = received(group, _PART, _DOCS), received(group, _SCORE, _SCORES)
+        rows, at = np.unique(np.concatenate([found["row"], scores["row"]]), return_inverse=True)
+        first, more = at[: len(found)], at[len(found) :]
+        sums = {c: np.bincount(first, found[c], len(rows)) for c in ("tokens", "known", "base", "score")}
+        doc, no_doc, named = np.zeros(len(rows), np.int64), np.ones(len(rows), bool), ~found["no_doc"]
+        doc[first[named]], no_doc[first[named]] = found["doc"][named], False
+        score = sums["score"] + np.bincount(more, scores["score"], len(rows))
+        return pa.table({"doc_id": pa.array(doc, mask=no_doc), "n_tokens": sums["tokens"].astype(np.int64), "n_known": sums["known"].astype(np.int64), "base_score": sums["base"].astype(float), "score": score.astype(float)})
+
+    packed = "part int, kind int, records binary"
+    sent = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, packed)
+    cut = bool((model.filter.least > 1).any())
+    for step in (receive, look_up("before"), look_up("word")) if cut else (receive,):
+        sent = sent.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(step, packed)
+    return sent.groupBy("part").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
