@@ -1,8 +1,10 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of spelling.
+"""Toxicity scores from class-conditional Kneser-Ney models of words and their spelling.
 
 Two character models, of toxic and of ordinary documents' words, have counts of
 their own at the longest context and share all shorter ones, so an expression
-that neither has seen is explained alike by both and says nothing.  A document is
+that neither has seen is explained alike by both and says nothing.  The longest
+level is the whole word, which tells toxic words of common syllables; it backs off to
+the spelling, the more the more rarely the word was seen.  A document is
 judged by the words that the toxic model explains better, in proportion to its
 length.  Spelling lets related forms of a rare insult support each other.
 """
@@ -36,6 +38,8 @@ class Model(NamedTuple):
     """log(toxic / ordinary) of a character after its context."""
     contexts: dict[str, float]
     """The same for any character not seen after a context."""
+    words: dict[str, float]
+    """log(toxic / ordinary) of whole words seen in training."""
     weights: np.ndarray
     """Logistic weights of a document's features, the constant last."""
 
@@ -97,15 +101,36 @@ def log_ratios(counts: tuple[dict[str, int], dict[str, int]]) -> tuple[dict[str,
     return grams, contexts
 
 
+def spelling_ratio(word: str, grams: dict[str, float], contexts: dict[str, float]) -> float:
+    return sum(grams[g] if g in grams else contexts.get(g[:-1], 0.0) for g in _grams(word))
+
+
+def word_ratios(counts: tuple[dict[str, int], dict[str, int]], grams: dict[str, float], contexts: dict[str, float]) -> dict[str, float]:
+    """Log-likelihood ratios of whole words counted in ordinary and toxic text.
+
+    The discount taken from a word's counts is dealt to the classes as its spelling suggests.
+    """
+    totals = [sum(c.values()) for c in counts]
+    if not all(totals):
+        return {}
+    odds, ratios = totals[1] / totals[0], {}
+    for word in set(counts[0]) | set(counts[1]):
+        ordinary, toxic = (c.get(word, 0) for c in counts)
+        freed = _DISCOUNT * ((ordinary > 0) + (toxic > 0))
+        share = 1 / (1 + math.exp(-max(-30.0, min(30.0, spelling_ratio(word, grams, contexts) + math.log(odds)))))
+        ratios[word] = math.log((max(toxic - _DISCOUNT, 0) + freed * share) / (max(ordinary - _DISCOUNT, 0) + freed * (1 - share)) / odds)
+    return ratios
+
+
 class _Scorer:
     """Features of documents; remembers the words it has met, up to a bound."""
 
-    def __init__(self, grams: dict[str, float], contexts: dict[str, float]) -> None:
-        self.grams, self.contexts, self.known = grams, contexts, {}
+    def __init__(self, grams: dict[str, float], contexts: dict[str, float], words: dict[str, float]) -> None:
+        self.grams, self.contexts, self.words, self.known = grams, contexts, words, {}
 
     def ratio(self, word: str) -> float:
-        grams, contexts = self.grams, self.contexts
-        return sum(grams[g] if g in grams else contexts.get(g[:-1], 0.0) for g in _grams(word))
+        found = self.words.get(word)
+        return spelling_ratio(word, self.grams, self.contexts) if found is None else found
 
     def features(self, text: str | None) -> list[float]:
         words, known = _words(text), self.known
@@ -138,18 +163,18 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 found[toxic].update(_words(text))
         for toxic, words in enumerate(found):
-            grams: Counter = Counter()
-            for word, n in words.items():
-                for gram in _grams(word):
-                    grams[gram] += n
-            yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(grams), pa.int32()), pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["toxic", "gram", "n"])
-
-    counted = chosen.where("place < 0.5").mapInArrow(count, "toxic int, gram string, n long").groupBy("toxic", "gram").agg(F.sum("n"))
-    counts: tuple[dict, dict] = ({}, {})
-    for toxic, gram, n in counted.toLocalIterator():
-        counts[toxic][gram] = n
+            yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(words), pa.int32()), pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["toxic", "word", "n"])
+
+    counted = chosen.where("place < 0.5").mapInArrow(count, "toxic int, word string, n long").groupBy("toxic", "word").agg(F.sum("n"))
+    words: tuple[dict, dict] = ({}, {})
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    for toxic, word, n in counted.toLocalIterator():
+        words[toxic][word] = n
+        for gram in _grams(word):
+            counts[toxic][gram] += n
     grams, contexts = log_ratios(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((grams, contexts))
+    whole = word_ratios(words, grams, contexts)
+    shared = docs.sparkSession.sparkContext.broadcast((grams, contexts, whole))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(*shared.value)
@@ -158,7 +183,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
             yield pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), pa.array(features, pa.list_(pa.float64()))], ["toxic", "features"])
 
     seen = chosen.where("place >= 0.5").select("text", "toxic").mapInArrow(describe, "toxic int, features array<double>").collect()
-    return Model(grams, contexts, _logistic(np.array([r.features for r in seen]), np.array([r.toxic for r in seen], float)))
+    return Model(grams, contexts, whole, _logistic(np.array([r.features for r in seen]), np.array([r.toxic for r in seen], float)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
@@ -183,8 +208,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     docs = docs.drop("score")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, contexts, weights = shared.value
-        scorer = _Scorer(grams, contexts)
+        *ratios, weights = shared.value
+        scorer = _Scorer(*ratios)
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXT_BLOCK):
                 part = batch.slice(start, _TEXT_BLOCK)
