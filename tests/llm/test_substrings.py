@@ -2,9 +2,10 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from vidpulse.llm.substrings import remove_strings
+from vidpulse.llm.substrings import _pieces, remove_strings
 
 
 def _brute(docs, length):
@@ -45,3 +46,14 @@ def test_odd_rows(spark):
     both = docs.union(spark.createDataFrame([(None, text, 7)], docs.schema))
     assert sorted((r.n_removed for r in remove_strings(both).collect())) == [0, len(text), len(text), len(text)]
     assert remove_strings(docs.limit(0)).count() == 0
+
+
+def test_a_common_phrase_in_different_texts_is_spread():
+    rng = random.Random(2)
+    phrase = "".join(rng.choices("abcdefgh ", k=150))
+    texts = ["".join(rng.choices("abcdefgh ", k=500)) + phrase + "".join(rng.choices("abcdefgh ", k=500)) for _ in range(60)]
+    anchors = [list(range(len(t) - 15)) for t in texts]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60), pa.int64()), pa.array(texts), pa.array(anchors, pa.list_(pa.int32()))], ["row", "text", "anchors"])
+    found = list(_pieces(iter([batch]), 400))
+    assert sum(p[3] for p in found) == sum(len(t) - 399 for t in texts)
+    assert max(Counter(p[0] for p in found).values()) == 1

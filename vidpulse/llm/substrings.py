@@ -2,7 +2,9 @@
 
 A suffix array of a whole corpus would have to be built in one place.  Instead,
 winnowing gives every string of the least length an anchor that it has wherever it
-occurs, and the surroundings of anchors found twice meet in one task.  There a
+occurs.  Strings whose anchors are found twice meet by the anchor and the half of
+their other bytes that lies before or behind it, so that a common phrase in different
+surroundings is spread over tasks.  There a
 suffix array over symbols of SYMBOL bytes, aligned to the anchors, brings together
 what has a long prefix in common, and the strings found are compared byte by byte.
 """
@@ -33,17 +35,22 @@ _SPANS = pa.schema([("row", pa.int64()), ("begin", pa.int32()), ("end", pa.int32
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
-    """(seed, row, at, starts, lead, piece) of each shared anchor.
+    """(seed, row, at, starts, lead, piece) of the strings around each shared anchor.
 
-    The anchor stands for `starts` strings that begin at `at` and after; `piece`
-    holds them all, and `lead` is the anchor's place in it.
+    `starts` strings begin at `at` and after; `piece` holds them all, and `lead` is
+    the anchor's place in it.  `seed` is the hash of the anchor and `side` bytes that
+    all of them have before it, or behind it; equal strings have equal seeds.
     """
+    anchor = min(ANCHOR, length)
+    side = (length - anchor) // 2
     for block in blocks(batches, limit=_BLOCK):
         units = hash_bytes(block["text"])
-        start, place, seed = anchored_windows(units, length, min(ANCHOR, length))
+        start, place, _ = anchored_windows(units, length, anchor)
         kept = marked(block["anchors"], units.bounds)[place]
-        start, place, seed = start[kept], place[kept], seed[kept]
-        cut = np.flatnonzero(np.diff(place)) + 1
+        start, place = start[kept], place[kept]
+        before = place - start >= side
+        seed = rolling(units.hashes, anchor + side)[place - side * before] if len(start) else np.zeros(0, np.uint64)
+        cut = np.flatnonzero((np.diff(place) != 0) | (before[1:] != before[:-1])) + 1
         begins, ends = np.append(0, cut)[: len(start)], np.append(cut, len(start))
         data, rows = text_bytes(block["text"])[0].tobytes(), block["row"].to_numpy()
         docs = np.searchsorted(units.bounds, start[begins], "right") - 1
