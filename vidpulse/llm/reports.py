@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontamination, language_model, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
+from vidpulse.llm import decontamination, language_model, merkle, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
 from vidpulse.llm.language_model import fold
 from vidpulse.llm.storage import new_folder
 
@@ -90,3 +90,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that remain once strings of 400 bytes found twice are removed."""
     found = substrings.remove_strings(_table(spark, data_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds when one row in seven is altered."""
+    docs = _table(spark, data_dir, "documents")
+    altered = F.when(fold(F.col("doc_id"), 7) == 0, F.expr("try_add(n_chars, 1)")).otherwise(F.col("n_chars"))
+    digests = [merkle.row_digest(["doc_id", "source", "lang", n_chars, "text"]) for n_chars in ("n_chars", altered)]
+    leaves = docs.select("doc_id", F.col("lang").alias("tree"), digests[0].alias("digest"), digests[1].alias("claimed"))
+    proven = merkle.with_proofs(leaves, ["doc_id"]).withColumn("folded_root", merkle.folded("claimed", "path"))
+    return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle.proof_digest("path").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
