@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontamination, language_model, merkle, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
+from vidpulse.llm import chunk_bpe, decontamination, language_model, merkle, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
 from vidpulse.llm.language_model import fold
 from vidpulse.llm.storage import new_folder
 
@@ -100,3 +100,11 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = docs.select("doc_id", F.col("lang").alias("tree"), digests[0].alias("digest"), digests[1].alias("claimed"))
     proven = merkle.with_proofs(leaves, ["doc_id"]).withColumn("folded_root", merkle.folded("claimed", "path"))
     return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle.proof_digest("path").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    tokenizer = token_files.default_tokenizer()
+    found = chunk_bpe.decode(chunk_bpe.encode(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
