@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import chunk_bpe, decontamination, language_model, merkle, mixing, repeats, simhash, substrings, token_files, top_k, toxicity, web_archive
+from vidpulse.llm import chunk_bpe, decontamination, language_model, merkle, mixing, repeats, simhash, sketch_search, substrings, token_files, top_k, toxicity, web_archive
 from vidpulse.llm.language_model import fold
 from vidpulse.llm.storage import new_folder
 
@@ -108,3 +108,8 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = chunk_bpe.decode(chunk_bpe.encode(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return sketch_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
