@@ -6,6 +6,7 @@ import pytest
 
 from vidpulse.operators import live_state
 from vidpulse.plans import live_state_reports as reports
+from vidpulse.sources import live_table, snapshots
 from vidpulse.sources.tables import metric_updates
 
 T0 = datetime(2024, 1, 1, 0, 0, 0)
@@ -96,9 +97,9 @@ def test_hand_cases(spark):
     assert s150[("A", "views")] == (15.0, at(160)) and s150[("A", "likes")] == (4.0, at(160))
     s180 = spark_state(replay, at(180))
     assert ("A", "views") not in s180 and ("B", "views") in s180
-    assert replay.expired_at(at(180)).count() == 1
-    assert replay.expired_at(at(400)).count() == 0
-    assert [r.video_id for r in replay.expired_at(at(4000)).collect()] == ["B"]
+    for s, videos in ((180, {"A"}), (400, set()), (4000, {"B"})):
+        kept = {r.video_id for r in replay.fields_at(at(s)).collect()}
+        assert {r.video_id for r in replay.fields_at(at(s), with_expired=True).collect()} - kept == videos
     s4000 = spark_state(replay, at(4000))
     assert s4000 == {("A", "views"): (2.0, None)}
     records = {r.video_id: r for r in live_state.metrics_records(replay.fields_at(at(55))).collect()}
@@ -129,8 +130,34 @@ def test_merge_equals_full_replay(spark, request, folder):
 def test_merge_twice_changes_nothing(spark, small_dir, scratch):
     updates = metric_updates(spark, small_dir)
     times = sorted(r.op_time for r in updates.select("op_time").collect())
-    after, upto = times[len(times) // 2], times[-1]
-    reports.save_state(live_state.Replay(updates).fields_at(after), scratch, after)
-    once = reports.merge_live_state_job(spark, updates, scratch, after, upto).collect()
-    twice = reports.merge_live_state_job(spark, updates, scratch, after, upto).collect()
-    assert sorted(once) == sorted(twice) and once
+    live_table.merge(spark, updates, scratch, times[len(times) // 2])
+    live_table.merge(spark, updates, scratch, times[-1])
+    once = live_table.load(spark, scratch).collect()
+    for upto in (times[-1], times[0]):
+        live_table.merge(spark, updates, scratch, upto)
+        assert sorted(live_table.load(spark, scratch).collect()) == sorted(once) != []
+
+
+def test_a_merge_stopped_halfway_changes_nothing(spark, scratch, monkeypatch):
+    live_table.merge(spark, hand_log(spark), scratch, T0 + timedelta(seconds=55))
+    before = sorted(live_table.load(spark, scratch).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshots, "_point", stop)
+        with pytest.raises(KeyboardInterrupt):
+            live_table.merge(spark, hand_log(spark), scratch, T0 + timedelta(seconds=4000))
+    assert sorted(live_table.load(spark, scratch).collect()) == before
+    live_table.merge(spark, hand_log(spark), scratch, T0 + timedelta(seconds=4000))
+    assert [(r.video_id, r.metric, r.value) for r in live_table.load(spark, scratch).collect()] == [("A", "views", 2.0)]
+
+
+def test_purge_removes_expired_records_from_the_stored_table(spark, scratch):
+    at = T0 + timedelta(seconds=3700)
+    live_table.save(live_state.Replay(hand_log(spark)).fields_at(at, with_expired=True), scratch, at)
+    assert {r.video_id for r in live_table.load(spark, scratch).collect()} == {"A", "B"}
+    assert live_table.purge(spark, scratch, at) == 1
+    assert {r.video_id for r in live_table.load(spark, scratch).collect()} == {"A"}
+    assert live_table.purge(spark, scratch, at) == 0

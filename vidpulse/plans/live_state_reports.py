@@ -1,17 +1,17 @@
 """Live-state reports over the update log of a data folder (``metric_updates``).
 
-Instants default to the latest operation time in the log.
+The jobs that change the state keep it in the stored live-state table
+(``sources.live_table``) of a warehouse folder.  Instants default to the latest operation time in the log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidpulse.operators import live_state, ranking
 from vidpulse.plans.defaults import earliest, latest
 from vidpulse.session import new_workspace, report
-from vidpulse.sources import event_store
+from vidpulse.sources import live_table
 from vidpulse.sources.tables import metric_updates
 
 
@@ -25,7 +25,9 @@ def upsert_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every surviving field of every live record at as_of, with its expiry."""
     updates, last = _log(spark, data_dir)
     as_of = last if as_of is None else as_of
-    return live_state.state_table(live_state.Replay(updates).fields_at(as_of))
+    warehouse = new_workspace(spark, "live-state")
+    live_table.save(live_state.Replay(updates).fields_at(as_of), warehouse, as_of)
+    return live_state.state_table(live_table.load(spark, warehouse))
 
 
 @report
@@ -57,36 +59,12 @@ def trending_videos(spark: SparkSession, data_dir: str, as_of=None, n: int = 10)
 
 @report
 def purge_expired(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """How many records have expired by as_of; the live state table is rewritten
-    without them."""
+    """How many records were removed from the stored live state because they had expired by as_of."""
     updates, last = _log(spark, data_dir)
     as_of = last if as_of is None else as_of
-    return purge_expired_job(spark, updates, new_workspace(spark, "purge"), as_of)
-
-
-def _partition(instant) -> F.Column:
-    return F.date_format(live_state.ts_lit(instant), "yyyyMMddHHmmss.SSSSSS")
-
-
-def save_state(fields_at: DataFrame, warehouse: str, as_of) -> None:
-    """Store the live state at as_of as the table's partition for that instant."""
-    path = event_store.ensure_table(fields_at.sparkSession, warehouse, "live_state")
-    (fields_at.withColumn("applied_through", _partition(as_of))
-     .write.mode("overwrite").partitionBy("applied_through").parquet(path))
-
-
-def load_state(spark: SparkSession, warehouse: str, as_of) -> DataFrame:
-    stored = event_store.read_stored(spark, warehouse, "live_state")
-    return stored.where(F.col("applied_through") == _partition(as_of)).drop("applied_through")
-
-
-def merge_live_state_job(spark: SparkSession, updates: DataFrame, warehouse: str, after, upto) -> DataFrame:
-    """Fold the log rows of (after, upto] into the stored state at ``after`` and
-    store the result as the state at ``upto``.  Rerunning for the same bounds
-    rewrites the same partition with the same rows."""
-    merged = live_state.merge_state(load_state(spark, warehouse, after), updates, after, upto)
-    save_state(merged, warehouse, upto)
-    return live_state.state_table(load_state(spark, warehouse, upto))
+    warehouse = new_workspace(spark, "purge")
+    live_table.save(live_state.Replay(updates).fields_at(as_of, with_expired=True), warehouse, as_of)
+    return spark.createDataFrame([(live_table.purge(spark, warehouse, as_of),)], "purged bigint")
 
 
 @report
@@ -99,15 +77,9 @@ def merge_live_state(spark: SparkSession, data_dir: str, after=None, upto=None)
         first = earliest(updates, "op_time")
         after = first + (upto - first) // 2
     warehouse = new_workspace(spark, "merge-state")
-    save_state(live_state.Replay(updates).fields_at(after), warehouse, after)
-    return merge_live_state_job(spark, updates, warehouse, after, upto)
-
-
-def purge_expired_job(spark: SparkSession, updates: DataFrame, warehouse: str, as_of) -> DataFrame:
-    """Rewrite the live state at as_of without expired records; report how many went."""
-    replay = live_state.Replay(updates)
-    save_state(replay.fields_at(as_of), warehouse, as_of)
-    return replay.expired_at(as_of).agg(F.count(F.lit(1)).alias("purged"))
+    live_table.merge(spark, updates, warehouse, after)
+    live_table.merge(spark, updates, warehouse, upto)
+    return live_state.state_table(live_table.load(spark, warehouse))
 
 
 INCREMENT_METRICS_SQL = """

@@ -50,31 +50,27 @@ def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_store.read_hourly_metrics(spark, out)
 
 
-WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, video_id string, views bigint, likes bigint, "
-                 "watch_time double, unique_users bigint, countries_reached bigint, engagement_rate double, "
-                 "avg_watch_time double")
-
-
-def _window_records(spark: SparkSession, data_dir: str, exact: bool, label: str) -> DataFrame:
-    out, ck = _workspace(spark, label)
+def window_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Live records of all sliding windows of the message stream, and the valid events behind them."""
+    out, ck = _workspace(spark, "windows")
     events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
-    sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact))
-    if not exact:
-        return jobs.read_approx_windows(spark, out)
-    schema = spark.createDataFrame([], WINDOW_SCHEMA).schema
-    return sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start", "video_id"])
+    sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck))
+    return jobs.read_windows(spark, out), jobs.read_window_events(spark, out)
 
 
 @report
 def realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding five-minute live records of the message stream."""
-    return _window_records(spark, data_dir, True, "realtime")
+    return window_stream(spark, data_dir)[0]
 
 
 @report
 def approx_realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window live records with sketch-estimated users and countries."""
-    return _window_records(spark, data_dir, False, "approx-realtime")
+    out, ck = _workspace(spark, "approx-realtime")
+    events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
+    sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck, exact=False))
+    return jobs.read_approx_windows(spark, out)
 
 
 @report

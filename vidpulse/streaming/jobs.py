@@ -200,6 +200,22 @@ def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact:
 
 
 WINDOW_EVENT_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *EVENT_FIELDS])
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("video_id", T.StringType()), T.StructField("views", T.LongType()),
+    T.StructField("likes", T.LongType()), T.StructField("watch_time", T.DoubleType()),
+    T.StructField("unique_users", T.LongType()), T.StructField("countries_reached", T.LongType()),
+    T.StructField("engagement_rate", T.DoubleType()), T.StructField("avg_watch_time", T.DoubleType())])
+
+
+def read_windows(spark, out: str) -> DataFrame:
+    """The live record of every window and video, as the latest batch that touched it left it."""
+    return sinks.latest_rows(sinks.read_table(spark, out, WINDOW_SCHEMA, keep_batch=True), ["window_start", "video_id"])
+
+
+def read_window_events(spark, out: str) -> DataFrame:
+    """The valid events that the windows were computed from."""
+    return sinks.read_table(spark, os.path.join(out, "_events"), WINDOW_EVENT_SCHEMA, [("event_date", "date")])
 
 
 def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int = 300,
