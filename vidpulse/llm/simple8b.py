@@ -19,6 +19,8 @@ WIDTHS = (64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 
 _SLICE = 256 * BLOCK
 """Numbers coded at once, which bounds the memory that takes."""
+_LIMITS = np.array([1 << width for width in WIDTHS[1:]], np.uint64)
+"""The least number too wide for each selector from 1 on."""
 _PAYLOAD = np.uint64((1 << 60) - 1)
 
 
@@ -29,17 +31,27 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words for words, _ in parts]), np.concatenate([starts + n for (_, starts), n in zip(parts, before)])
 
 
+def _selectors(values: np.ndarray, blocks: int) -> np.ndarray:
+    """For each place the selector of the fullest word that can begin there, 0 for an escape."""
+    least = np.full(blocks * BLOCK, 255, np.uint8)
+    least[: len(values)] = np.searchsorted(_LIMITS, values, "right") + 1
+    widest = np.full((blocks, BLOCK + max(COUNTS)), 255, np.uint8)  # nothing fits beyond a block's end
+    widest[:, :BLOCK] = least.reshape(blocks, BLOCK)
+    choice, covered = np.zeros((blocks, BLOCK), np.uint8), 1
+    for selector in range(len(COUNTS) - 1, 0, -1):
+        step = COUNTS[selector] - covered
+        if step:  # the greatest of `covered` numbers becomes that of `step` more
+            widest = np.maximum(widest[:, :-step], widest[:, step:])
+            covered += step
+        choice[widest[:, :BLOCK] <= selector] = selector
+    return choice.reshape(-1)
+
+
 def _encode_slice(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = np.asarray(values, np.uint64)
     blocks = -(-len(values) // BLOCK)
     ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, len(values))
-    choice = np.zeros(len(values), np.int64)
-    for selector in range(len(COUNTS) - 1, 0, -1):  # the fullest word that fits wins
-        fits = (values >> np.uint64(WIDTHS[selector])) == 0
-        run = np.append(0, np.cumsum(~fits))
-        start = np.arange(max(len(values) - COUNTS[selector] + 1, 0))
-        whole = (run[start + COUNTS[selector]] == run[start]) & (start % BLOCK + COUNTS[selector] <= BLOCK)
-        choice[start[whole]] = selector
+    choice = _selectors(values, blocks)
     at, order, found = np.arange(blocks) * BLOCK, np.arange(blocks), []
     while len(order):  # one word of every unfinished block
         found.append((order, at, choice[at]))

@@ -21,8 +21,9 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,7 @@ from vidpulse.llm.words import blocks
 FILE_BYTES = 8 << 20
 _HEADER = "<4sIIQQQQ"
 _KNOWN_WORDS = 600_000
-_BATCH = 5_000
+_BATCH = 500
 _TEXTS = 64
 """Texts whose words are held at once."""
 _JOINED = re.compile(r"\s\s|<\|")
@@ -95,26 +96,33 @@ class ByteTokenizer:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.first: dict[str, bytes | None] = {}
+        self.later: dict[str, bytes | None] = {}
+        """Ids by word; null for one that touches more white space, whose text is encoded whole."""
         self.line_feed = self.encode_plainly("\n")
+        self.line_feed_id = int(np.frombuffer(self.line_feed, "<u4")[0])
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode_plainly(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = [word for word in words.difference(known) if word and not word[-1].isspace()] if before else []
-        for start in range(0, len(new), _BATCH):  # in one text, since only a word's first token begins with a space
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, known: dict[str, bytes | None], words: Iterable[str], before: str) -> None:
+        """Many words are encoded as one text: the tokens behind `before` tell where each begins."""
+        words = {word for word in words if word not in known}
+        known.update((word, None) for word in words if _JOINED.search(f" {word} "))
+        new = [word for word in words if word not in known]
+        for start in range(0, len(new), _BATCH):
             batch = new[start : start + _BATCH]
-            ids = self.encode_plainly(before + before.join(batch))
-            begins = np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")]).tolist()
+            ids = np.frombuffer(self.encode_plainly(before + before.join(batch)), "<u4")
+            begins = np.flatnonzero(self.after_space[ids] if before == " " else ids == self.line_feed_id)
+            ends, packed = 4 * np.append(begins[1:], len(ids)), ids.tobytes()
+            begins = 4 * begins if before == " " else 4 * begins + 4  # a line feed is a token of its own
             if len(begins) == len(batch):
-                known.update((word, ids[4 * i : 4 * j]) for word, i, j in zip(batch, begins, [*begins[1:], len(ids) // 4]))
-        for word in words.difference(known):
-            known[word] = self.encode_plainly(before + word)
+                known.update((word, packed[i:j]) for word, i, j in zip(batch, begins.tolist(), ends.tolist()))
+            else:
+                known.update((word, self.encode_plainly((before + word).lstrip("\n"))) for word in batch)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -123,14 +131,18 @@ class ByteTokenizer:
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         if len(self.first) + len(self.later) > _KNOWN_WORDS:
             self.first, self.later = {}, {}
-        split = [[line.split(" ") for line in text.split("\n")] if not _JOINED.search(text) else None for text in texts]
-        self._learn(self.first, {line[0] for lines in split if lines for line in lines}, "")
-        self._learn(self.later, {word for lines in split if lines for line in lines for word in line[1:]}, " ")
-        first, later = self.first, self.later
-        return [
-            self.encode_plainly(text) if lines is None else self.line_feed.join([first[line[0]] + b"".join([later[w] for w in line[1:]]) for line in lines])
-            for text, lines in zip(texts, split)
-        ]
+        split = [[line.split(" ") for line in text.split("\n")] for text in texts]
+        lines = [line for lines in split for line in lines]
+        self._learn(self.first, [line[0] for line in lines], "\n")
+        self._learn(self.later, chain.from_iterable([line[1:] for line in lines]), " ")
+        return [self._put_together(text, lines) for text, lines in zip(texts, split)]
+
+    def _put_together(self, text: str, lines: list[list[str]]) -> bytes:
+        first, later = self.first, self.later.__getitem__
+        try:
+            return self.line_feed.join([first[line[0]] + b"".join(map(later, line[1:])) for line in lines])
+        except TypeError:  # a word without ids of its own
+            return self.encode_plainly(text)
 
 
 @cache
