@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import EVENT_COLUMNS
-from vidpulse.functions.validation import decode_and_check, metadata_struct
+from vidpulse.functions.validation import decode_and_check, decode_leniently, metadata_struct
 
 RANGE_ERROR = "event_timestamp:range"
 DECODE_ERRORS = ["$:utf8", "$:json"]
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Every delivery with its decoded text, first error and typed event fields.
 
+    ``lenient`` takes optional fields that break their rules as absent.
     Columns: message_id, publish_time, data, text, decode_error, schema_error,
     error (the dead-letter code), valid, the nine event fields and event_date.
     """
     checked = messages.select("message_id", "publish_time", "data",
-                              decode_and_check(F.col("data")).alias("c"))
+                              (decode_leniently if lenient else decode_and_check)(F.col("data")).alias("c"))
     c = F.col("c")
     error = c["error"]
     event_ts = F.timestamp_seconds(c["epoch_seconds"])

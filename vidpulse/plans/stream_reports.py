@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS
-from vidpulse.operators import ingest, lateness, ranking
+from vidpulse.operators import engagement, ingest, lateness, ranking
 from vidpulse.plans.ingest_reports import checked_messages
 from vidpulse.session import new_workspace, report
 from vidpulse.sources import event_store
@@ -41,6 +41,19 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_ingested(spark, out).select("message_id", *EVENT_COLUMNS, "event_date")
 
 
+@report
+def hourly_backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose metrics were rebuilt with events recovered from stored dead letters.
+
+    The message stream is ingested and its hourly metrics are stored first.  Then
+    optional fields that break their rules count as absent.
+    """
+    out, ck = _workspace(spark, "backfill")
+    sinks.run_to_end(jobs.ingest_event_stream(sources.message_stream(spark, data_dir), out, ck))
+    event_store.save_hourly_metrics(spark, engagement.hourly_metrics(jobs.read_ingested(spark, out)), out)
+    return jobs.recover_dead_letters(spark, out)
+
+
 @report
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly metrics table kept by the stream, after the whole log."""

@@ -93,6 +93,32 @@ def read_dead_letters(spark, out: str) -> DataFrame:
     return sinks.read_table(spark, os.path.join(out, "dead_letters"), DEAD_SCHEMA, [("publish_date", "date")])
 
 
+RECOVERED_BATCH = -1
+"""Events recovered from dead letters; no micro-batch has this number."""
+
+
+def recover_dead_letters(spark, out: str) -> DataFrame:
+    """Store the events that dead letters hold once broken optional fields count as absent.
+
+    They take a place of their own in the ingested events table, so a rerun replaces
+    them.  Dead letters stay.  Returns, per video and hour with recovered events,
+    their number and the hourly metrics over all its stored events, which are put in
+    place of those in the hourly metrics table of the folder.
+    """
+    dead = read_dead_letters(spark, out).withColumnRenamed("payload", "data")
+    recovered = ingest.check_messages(dead, lenient=True).where(F.col("valid")).select(
+        "message_id", *EVENT_COLUMNS, F.col("data").alias("payload"), "event_date")
+    sinks.write_batch(recovered, os.path.join(out, "raw_events"), RECOVERED_BATCH, ["event_date"])
+    events = sinks.read_table(spark, os.path.join(out, "raw_events"), INGESTED_SCHEMA, [("event_date", "date")], keep_batch=True)
+    events = events.withColumn("timestamp", F.date_trunc("hour", "event_timestamp"))
+    keys = ["video_id", "timestamp"]
+    found = events.where(F.col(sinks.BATCH_COLUMN) == RECOVERED_BATCH).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("recovered_events")).checkpoint(eager=True)
+    restated = hourly_metrics(events.join(found, keys, "left_semi").drop("timestamp")).checkpoint(eager=True)
+    event_store.merge_hourly_metrics(spark, restated, out)
+    return found.join(restated, keys)
+
+
 def valid_event_stream(messages: DataFrame) -> DataFrame:
     """Typed valid events of a message stream; no event is too late."""
     return ingest.typed_events(ingest.check_messages(messages))
