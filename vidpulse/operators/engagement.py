@@ -17,7 +17,7 @@ distinct counts are exact unless the name says approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.columns import (
@@ -384,9 +384,55 @@ def sliding_window(ts: Column, size_seconds: int = 300, slide_seconds: int = 60)
 
 def realtime_metrics_batch(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60,
                            exact: bool = True) -> DataFrame:
-    """Sliding-window live records over stored events (each row in size/slide windows)."""
+    """Sliding-window live records over stored events (each row in size/slide windows).
+
+    Exact records are counted by intervals: no event is copied for each of its windows.
+    """
+    if exact and size_seconds % slide_seconds == 0:
+        return _interval_records(events, size_seconds * 1_000_000, slide_seconds * 1_000_000)
     grouped = events.groupBy(sliding_window(F.col("event_timestamp"), size_seconds, slide_seconds).alias("w"),
                              "video_id")
     return window_record_measures(grouped, exact).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "video_id", *RECORD_COLUMNS)
+
+
+def _interval_records(events: DataFrame, size: int, slide: int) -> DataFrame:
+    """Exact live records of windows of `size` microseconds, one every `slide`.
+
+    Counts and sums are taken per slide first, and only those few rows are added up
+    by window.  A user who is seen in slide m counts in the windows that begin from
+    m - size + slide to m; where these runs of one user touch, they become one.  A
+    run adds 1 where it begins and takes it away behind its end, so a running sum
+    along time gives each window's distinct users, and countries likewise.
+    """
+    times = F.unix_micros("event_timestamp")
+    rows = events.withColumn("slide", times - F.pmod(times, F.lit(slide)))
+    sums = rows.groupBy("video_id", "slide").agg(
+        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
+        F.coalesce(F.sum(F.when(is_view(), F.col("watch_time"))), F.lit(0.0)).alias("watch_time"))
+    sums = sums.select("video_id", F.explode(F.sequence(F.col("slide") - (size - slide), F.col("slide"), F.lit(slide))).alias("start"),
+                       "views", "likes", "watch_time", F.lit(True).alias("held"))
+
+    seen = F.explode(F.array(F.struct(F.lit("users").alias("kind"), F.col("user_id").alias("value")),
+                             F.struct(F.lit("countries").alias("kind"), F.col("country_code").alias("value")))).alias("seen")
+    seen = rows.select("video_id", "slide", seen).select("video_id", "slide", "seen.*").where("value IS NOT NULL").distinct()
+    along = Window.partitionBy("video_id", "kind", "value").orderBy("slide")
+    apart = lambda other: other.isNull() | (F.abs(other - F.col("slide")) > size)
+    runs = seen.select(
+        "video_id", "kind", F.when(apart(F.lag("slide").over(along)), F.col("slide") - (size - slide)).alias("begin"),
+        F.when(apart(F.lead("slide").over(along)), F.col("slide") + slide).alias("behind"))
+    turns = F.explode(F.array(F.struct(F.col("begin").alias("start"), F.lit(1).alias("change")), F.struct(F.col("behind").alias("start"), F.lit(-1).alias("change")))).alias("turn")
+    turns = runs.select("video_id", "kind", turns).select("video_id", "kind", "turn.*").where("start IS NOT NULL")
+    turns = turns.select("video_id", "start", *[F.when(F.col("kind") == kind, F.col("change")).alias(kind) for kind in ("users", "countries")])
+
+    starts = sums.unionByName(turns, allowMissingColumns=True).groupBy("video_id", "start").agg(
+        F.max("held").alias("held"), *[F.sum(c).alias(c) for c in ("views", "likes", "watch_time", "users", "countries")])
+    so_far = Window.partitionBy("video_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    running = lambda kind: F.coalesce(F.sum(kind).over(so_far), F.lit(0))
+    windows = starts.select("*", running("users").alias("unique_users"), running("countries").alias("countries_reached"))
+    return windows.where("held").select(
+        F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + size).alias("window_end"),
+        "video_id", "views", "likes", "watch_time", "unique_users", "countries_reached",
+        guarded_ratio(F.col("likes"), F.col("views")).alias("engagement_rate"),
+        guarded_ratio(F.col("watch_time"), F.col("views")).alias("avg_watch_time"))
