@@ -17,7 +17,8 @@ from vidpulse.operators import engagement, ingest, lateness, ranking
 from vidpulse.plans.ingest_reports import checked_messages
 from vidpulse.session import new_workspace, report
 from vidpulse.sources import event_store
-from vidpulse.streaming import jobs, sinks, sources
+from vidpulse.sources.tables import event_messages
+from vidpulse.streaming import compaction, jobs, sinks, sources
 
 
 def _workspace(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -158,6 +159,30 @@ def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_live_state(spark, out)
 
 
+def start_table_streams(spark: SparkSession, messages: str, root: str) -> list:
+    """The streams that keep the live, hourly and buffer tables below a folder, one file of messages a batch."""
+    log = sources.message_stream(spark, messages, "*.parquet", max_files_per_trigger=1)
+    out, ck = (lambda name: os.path.join(root, name)), (lambda name: os.path.join(root, "checkpoints", name))
+    return [*jobs.live_metrics_stream(log, out("live"), ck("live")),
+            jobs.hourly_metrics_stream(jobs.valid_event_stream(log), out("hourly"), ck("hourly")),
+            jobs.stream_event_buffer(log, out("buffer"), ck("buffer"))]
+
+
+@report
+def compact_stream_tables(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Rows and files of the tables that the streams keep, once compacted.
+
+    The message log is streamed in several batches first, in order of publishing.
+    """
+    root = new_workspace(spark, "compaction")
+    log = os.path.join(root, "messages")
+    event_messages(spark, data_dir).repartitionByRange(batches, "publish_time", "message_id").write.parquet(log)
+    for query in start_table_streams(spark, log, root):
+        sinks.run_to_end(query)
+    tables = compaction.stream_tables(spark, *(os.path.join(root, name) for name in ("live", "hourly", "buffer")))
+    return spark.createDataFrame(compaction.compact_all(tables), "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+
 @report
 def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
                      trigger_seconds: int = 60) -> DataFrame:

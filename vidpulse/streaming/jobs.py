@@ -386,7 +386,7 @@ MARK_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()), T.StructField("latest_publish", T.TimestampType())])
 
 
-def _finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
+def finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
     """The latest batch in a marker table, which has a row for every snapshot, even an empty one."""
     marks = sinks.read_table(spark, mark_path, schema, keep_batch=True)
     if before is not None:
@@ -407,7 +407,7 @@ def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int)
     checked = ingest.check_messages(batch).where(F.col("valid")).persist()
     try:
         buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
-        before = _finished_batch(spark, mark_path, MARK_SCHEMA, batch_id)
+        before = finished_batch(spark, mark_path, MARK_SCHEMA, batch_id)
         marks = checked.select("video_id", F.col("publish_time").alias("latest_publish"))
         if before is not None:
             marks = marks.unionByName(_snapshot(spark, mark_path, MARK_SCHEMA, before))
@@ -431,7 +431,7 @@ def stream_event_buffer(messages: DataFrame, out: str, checkpoint: str, window_s
 
 
 def read_buffer(spark, out: str) -> DataFrame:
-    last = _finished_batch(spark, os.path.join(out, "marks"), MARK_SCHEMA)
+    last = finished_batch(spark, os.path.join(out, "marks"), MARK_SCHEMA)
     return _snapshot(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA, last)
 
 
@@ -462,7 +462,7 @@ def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
         .where(F.col(sinks.BATCH_COLUMN) == batch_id).drop(sinks.BATCH_COLUMN)
     state_path, applied_path = os.path.join(out, "state"), os.path.join(out, "applied")
-    finished = _finished_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
+    finished = finished_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
     prev_state = _snapshot(spark, state_path, STATE_SCHEMA, finished)
     newest = fresh.agg(F.unix_micros(F.max("op_time"))).first()[0]
     if newest is None:
@@ -489,7 +489,7 @@ def live_state_stream(updates: DataFrame, out: str, checkpoint: str, available_n
 
 
 def read_live_state(spark, out: str) -> DataFrame:
-    last = _finished_batch(spark, os.path.join(out, "applied"), APPLIED_SCHEMA)
+    last = finished_batch(spark, os.path.join(out, "applied"), APPLIED_SCHEMA)
     return _snapshot(spark, os.path.join(out, "state"), STATE_SCHEMA, last).select(
         "video_id", "metric", "value", "expires_at")
 
