@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from vidpulse.llm import decontamination as d
 
@@ -32,6 +34,23 @@ def test_tiles_cover_as_much_as_brute_force():
         found = d.tiles(*np.array(at).T, 3) if at else []
         assert all(item[a : a + n] == doc[b : b + n] for a, b, n in found)
         assert sum(t[2] for t in found) == _brute_tiles(item, doc, 3)
+        grams = [np.array([hash(tuple(text[i : i + 3])) & 0xFFFFFFFFFFFF for i in range(len(text) - 2)], np.uint64) for text in (item, doc)]
+        assert d.tiles_by_hash(*grams, 3) == found
+
+
+def test_a_million_equal_words_take_little_memory(spark):
+    rows = [(1, "zero " * 1_000_000), (2, "zero " * 150), (3, "zero one " * 100_000), (4, "zero " * 250), (5, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "zero " * 200), (8, "zero one two " * 60)], "item_id long, text string")
+    found = {r.doc_id: [(x.item_id, x.matched_words) for x in r.leaks] for r in d.with_leaks(docs, benchmark).collect()}
+    assert found == {1: [(7, 200)], 2: [], 3: [], 4: [(7, 200)], 5: []}
+
+    seeds = d._seeds(pa.table({"item_id": [7], "text": ["zero " * 200]}), 5)
+    grams = np.full(999_996, seeds.grams[0])
+    tracemalloc.start()
+    assert d._repetitive_leaks(seeds, grams, 5, 0.8)[0]["matched_words"] == 200
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
 
 
 def test_finds_whole_and_reordered_passages_only(spark, monkeypatch):
@@ -44,8 +63,9 @@ def test_finds_whole_and_reordered_passages_only(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = [(1, [3]), (2, []), (3, [5]), (4, []), (5, [7, 8]), (6, []), (6, []), (None, [9])]
-    for limit in (1 << 20, 200):
+    for limit, pairs in ((1 << 20, 1 << 20), (200, 30), (1 << 20, 10)):
         monkeypatch.setattr(d, "BROADCAST_WORDS", limit)
+        monkeypatch.setattr(d, "PAIRS", pairs)
         found = [(r.doc_id, sorted(x.item_id for x in r.leaks)) for r in d.with_leaks(docs, benchmark).collect()]
         assert sorted(found, key=str) == expected
     assert d.with_leaks(docs.limit(0), benchmark).count() == 0

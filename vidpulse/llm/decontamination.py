@@ -22,6 +22,9 @@ from vidpulse.llm.words import blocks, hash_words, rolling, room
 BROADCAST_WORDS = 1 << 20
 """Benchmark words broadcast at once, 20 bytes each; a larger benchmark is compared in turns."""
 
+PAIRS = 1 << 20
+"""Equal places of texts and benchmark listed at once; a text with more of its own is tiled without listing them."""
+
 _MATCHES = "array<struct<item_id:long,item_words:int,matched_words:int,tiles:int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("item_words", pa.int32()), ("matched_words", pa.int32()), ("tiles", pa.int32())]))
 _FILTER_BITS = 22
@@ -75,6 +78,48 @@ def tiles(item_at: np.ndarray, doc_at: np.ndarray, min_match: int) -> list[tuple
     return found
 
 
+def tiles_by_hash(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+    """The same tiling from the hashes of all runs of `min_match` words, for repetitive texts.
+
+    The longest free run that both share is searched by halving, so memory grows with
+    the texts' lengths and not with their product.
+    """
+    words = len(item) + min_match - 1
+    in_item, in_doc, found = np.zeros(words, bool), np.zeros(len(doc) + min_match - 1, bool), []
+    while True:
+        shortest, place = min_match, None
+        while shortest <= words:
+            length = (shortest + words + 1) // 2
+            common = _common_run(item, doc, in_item, in_doc, length, min_match)
+            if common:
+                place, shortest = (*common, length), length + 1
+            else:
+                words = length - 1
+        if not place:
+            return found
+        a, b, words = place
+        in_item[a : a + words] = in_doc[b : b + words] = True
+        found.append(place)
+
+
+def _common_run(item: np.ndarray, doc: np.ndarray, in_item: np.ndarray, in_doc: np.ndarray, length: int, min_match: int) -> tuple[int, int] | None:
+    """First places of a run of `length` words that both texts hold outside their tiles."""
+    runs, places = [], []
+    for grams, used in ((item, in_item), (doc, in_doc)):
+        before = np.append(0, np.cumsum(used))
+        places.append(np.flatnonzero(before[length:] == before[:-length]))
+        runs.append(rolling(grams, length - min_match + 1)[places[-1]])
+    if not len(runs[0]) or not len(runs[1]):
+        return None
+    known = np.unique(runs[0])
+    at = np.minimum(np.searchsorted(known, runs[1]), len(known) - 1)
+    shared = known[at[known[at] == runs[1]]]
+    if not len(shared):
+        return None
+    first = np.flatnonzero(np.isin(runs[0], shared))[0]
+    return int(places[0][first]), int(places[1][np.flatnonzero(runs[1] == runs[0][first])[0]])
+
+
 def with_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, coverage: float = 0.8) -> DataFrame:
     """Adds `leaks`, the benchmark items (item_id, text) found in each document, with their figures.
 
@@ -110,9 +155,16 @@ def _add_leaks(docs: DataFrame, seeds: Seeds, min_match: int, coverage: float) -
             at = np.flatnonzero(maybe[grams & low])
             at = at[room(bounds)[at] >= min_match]
             first, last = (np.searchsorted(seeds.grams, grams[at], side) for side in ("left", "right"))
-            n = last - first
-            seed = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            leaks = _leaks(seeds, seed, np.repeat(at, n), bounds, min_match, coverage)
+            n, doc = last - first, np.searchsorted(bounds, at, "right") - 1
+            pairs = np.bincount(doc, n, len(bounds) - 1)
+            many = pairs > PAIRS
+            turn = np.cumsum(np.where(many, 0, pairs)) // PAIRS
+            leaks = {d: _repetitive_leaks(seeds, grams[bounds[d] : bounds[d + 1] - min_match + 1], min_match, coverage) for d in np.flatnonzero(many)}
+            for some in np.unique(turn[~many]):
+                chosen = (turn[doc] == some) & ~many[doc]
+                begin, count = first[chosen], n[chosen]
+                seed = np.repeat(begin, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                leaks |= _leaks(seeds, seed, np.repeat(at[chosen], count), bounds, min_match, coverage)
             old = block["leaks"].to_pylist()
             column = pa.array([o + leaks.get(doc, []) for doc, o in enumerate(old)], _ARROW_MATCHES)
             yield block.set_column(block.schema.get_field_index("leaks"), "leaks", column)
@@ -120,6 +172,31 @@ def _add_leaks(docs: DataFrame, seeds: Seeds, min_match: int, coverage: float) -
     return docs.mapInArrow(match, docs.schema)
 
 
+def _coverable(places: np.ndarray, words: int, min_match: int) -> int:
+    """Words of an item in shared runs, given where these begin; tiles cannot cover more."""
+    touched = np.zeros(words + 1, np.int64)
+    np.add.at(touched, places, 1)
+    np.add.at(touched, places + min_match, -1)
+    return int((np.cumsum(touched) > 0).sum())
+
+
+def _leak(seeds: Seeds, item: int, tiled: list[tuple[int, int, int]], coverage: float) -> list[dict]:
+    words, matched = int(seeds.words[item]), sum(t[2] for t in tiled)
+    return [{"item_id": seeds.ids[item], "item_words": words, "matched_words": matched, "tiles": len(tiled)}] if matched >= coverage * words else []
+
+
+def _repetitive_leaks(seeds: Seeds, grams: np.ndarray, min_match: int, coverage: float) -> list[dict]:
+    """Leaked items of one document that meets the benchmark at too many places to list."""
+    known = np.unique(grams)
+    held = known[np.minimum(np.searchsorted(known, seeds.grams), len(known) - 1)] == seeds.grams
+    found = []
+    for item in np.unique(seeds.item[held]):
+        if _coverable(seeds.at[held & (seeds.item == item)], seeds.words[item], min_match) >= coverage * seeds.words[item]:
+            own = np.flatnonzero(seeds.item == item)
+            found += _leak(seeds, item, tiles_by_hash(seeds.grams[own[np.argsort(seeds.at[own])]], grams, min_match), coverage)
+    return found
+
+
 def _leaks(seeds: Seeds, seed: np.ndarray, at: np.ndarray, bounds: np.ndarray, min_match: int, coverage: float) -> dict[int, list[dict]]:
     """Leaked items of each document of a block, from the seeds found and their places."""
     doc, item = np.searchsorted(bounds, at, "right") - 1, seeds.item[seed]
@@ -128,15 +205,7 @@ def _leaks(seeds: Seeds, seed: np.ndarray, at: np.ndarray, bounds: np.ndarray, m
     cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(item) != 0)) + 1
     found: dict[int, list[dict]] = {}
     for i, j in zip(np.append(0, cuts)[: len(doc)], np.append(cuts, len(doc))):
-        words = int(seeds.words[item[i]])
-        touched = np.zeros(words + 1, np.int64)
-        places = np.unique(item_at[i:j])
-        np.add.at(touched, places, 1)
-        np.add.at(touched, places + min_match, -1)
-        if (np.cumsum(touched) > 0).sum() < coverage * words:
-            continue  # tiles lie within shared runs, so they cannot cover more
-        tiled = tiles(item_at[i:j], at[i:j], min_match)
-        matched = sum(t[2] for t in tiled)
-        if matched >= coverage * words:
-            found.setdefault(int(doc[i]), []).append({"item_id": seeds.ids[item[i]], "item_words": words, "matched_words": matched, "tiles": len(tiled)})
+        if _coverable(np.unique(item_at[i:j]), seeds.words[item[i]], min_match) >= coverage * seeds.words[item[i]]:
+            leak = _leak(seeds, item[i], tiles(item_at[i:j], at[i:j], min_match), coverage)
+            found.setdefault(int(doc[i]), []).extend(leak)
     return found
