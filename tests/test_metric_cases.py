@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import RAW_EVENTS_SCHEMA
-from vidpulse.operators import buffer, engagement, lateness, live_state, ranking, serving
+from vidpulse.operators import buffer, engagement, live_state, ranking, serving
 from vidpulse.sources import event_store
 
 A, B, C, D = "AAAAAAAAAAA", "BBBBBBBBBBB", "CCCCCCCCCCC", "DDDDDDDDDDD"
@@ -114,15 +114,3 @@ def test_retention_keeps_the_cutoff_row(spark, events, scratch):
     kept = event_store.read_stored(spark, scratch, "raw_events").collect()
     assert len(kept) == 7
     assert min(r.event_timestamp for r in kept) == t(10, 30)
-
-
-def test_late_event_misses_only_closed_windows(spark):
-    """Three deliveries, then a late one, then a much later one (delay 0)."""
-    rows = [(1, t(10, 0, 5), "u1", t(10, 0)), (2, t(10, 0, 6), "u1", t(10, 1)), (3, t(10, 0, 7), "u2", t(10, 3)),
-            (4, t(10, 5, 0), "u3", t(10, 0, 30)), (5, t(11, 0, 5), "u9", t(11, 0))]
-    checked = spark.createDataFrame(
-        [(m, p, True, A, e) for m, p, _, e in rows],
-        "message_id bigint, publish_time timestamp, valid boolean, video_id string, event_timestamp timestamp")
-    drops = lateness.late_window_drops(checked).collect()
-    assert sorted((r.message_id, r.window_start.strftime("%H:%M")) for r in drops) == \
-        [(4, "09:56"), (4, "09:57"), (4, "09:58")]

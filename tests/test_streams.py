@@ -7,8 +7,11 @@ so that the stream sees them as separate micro-batches.
 import json
 import os
 import shutil
-from datetime import datetime, timedelta
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import MESSAGE_SCHEMA, METRIC_UPDATES_SCHEMA
@@ -93,16 +96,59 @@ def test_window_streams_match_batch(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     events = jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1))
     sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck))
-    schema = spark.createDataFrame([], (
-        "window_start timestamp, window_end timestamp, video_id string, views bigint, likes bigint, "
-        "watch_time double, unique_users bigint, countries_reached bigint, engagement_rate double, "
-        "avg_watch_time double")).schema
-    got = sinks.latest_rows(sinks.read_table(spark, out, schema, keep_batch=True), ["window_start", "video_id"])
+    got = jobs.read_all_windows(spark, out)
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     want = engagement.realtime_metrics_batch(ingest.typed_events(ingest.check_messages(messages)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_failed_batch_is_given_to_the_logic_again(spark, scratch):
+    source, paths = feed(spark, scratch, message_rows(), MESSAGE_SCHEMA, "m")
+    for path in paths:
+        shutil.copy(path, source)
+    out, ck, calls = os.path.join(scratch, "out"), os.path.join(scratch, "ck"), []
+
+    def logic(events, batch_id):
+        sinks.write_batch(events.select("message_id"), out, batch_id)
+        calls.append((batch_id, events.count()))
+        if len(calls) == 2:
+            raise RuntimeError("made up for the test")
+
+    run = lambda: sinks.run_to_end(jobs.for_each_batch(sources.message_stream(spark, source, "m*.parquet", 1), logic, ck))
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert [batch for batch, _ in calls] == [0, 1, 1, 2] and calls[1] == calls[2]
+    stored = [r.message_id for r in spark.read.parquet(out).collect()]
+    messages = spark.createDataFrame([r for rows in message_rows() for r in rows], MESSAGE_SCHEMA)
+    assert sorted(stored) == sorted(r.message_id for r in ingest.typed_events(ingest.check_messages(messages)).collect())
+
+
+def test_windows_are_written_once_when_they_close(spark, scratch):
+    """Made up for the test: an event on time, then a late one, a much later one and one ahead of its time."""
+    A = "VIDEO000001"
+
+    def rows(*deliveries):
+        return [(i, T0 + timedelta(seconds=published), json.dumps({"video_id": A, "event_type": "view", "user_id": user,
+                 "event_timestamp": int((T0 + timedelta(seconds=at)).replace(tzinfo=timezone.utc).timestamp())}).encode())
+                for i, user, published, at in deliveries]
+
+    files = [rows((1, "a", 5, 0), (2, "b", 185, 180)), rows((3, "c", 300, 30), (4, "a", 400, 400)), rows((5, "a", 4000, 3990), (6, "b", 4001, 9000))]
+    source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path in paths:
+        shutil.copy(path, source)
+        sinks.run_to_end(jobs.realtime_metrics_stream(jobs.valid_event_stream(sources.message_stream(spark, source, "m*.parquet", 1)), out, ck))
+    minute = lambda time: round((time - T0).total_seconds() / 60)
+    late = {(r.message_id, minute(r.window_end)) for r in jobs.read_late_events(spark, out).collect()}
+    assert late == {(3, end) for end in (1, 2, 3)}
+    written = Counter(minute(r.window_end) for r in sinks.read_table(spark, out, jobs.WINDOW_SCHEMA).collect())
+    assert written == {end: 2 if end <= 3 else 1 for end in range(1, 12)}
+    messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
+    want = engagement.realtime_metrics_batch(ingest.typed_events(ingest.check_messages(messages)))
+    assert sorted(jobs.read_all_windows(spark, out).collect()) == sorted(want.collect())
+
+
 def update_files():
     """An update log in three out-of-order files, with a replayed copy (made up)."""
     def row(op_id, video, secs, op, metric, value, ttl=None):

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS
-from vidpulse.operators import engagement, ingest, lateness, ranking
-from vidpulse.plans.ingest_reports import checked_messages
+from vidpulse.operators import engagement, ingest, ranking
 from vidpulse.session import new_workspace, report
 from vidpulse.sources import event_store
 from vidpulse.sources.tables import event_messages
@@ -69,7 +68,7 @@ def window_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     out, ck = _workspace(spark, "windows")
     events = jobs.valid_event_stream(sources.message_stream(spark, data_dir))
     sinks.run_to_end(jobs.realtime_metrics_stream(events, out, ck))
-    return jobs.read_windows(spark, out), jobs.read_window_events(spark, out)
+    return jobs.read_all_windows(spark, out), jobs.read_window_events(spark, out)
 
 
 @report
@@ -184,7 +183,15 @@ def compact_stream_tables(spark: SparkSession, data_dir: str, batches: int = 3)
 
 
 @report
-def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
-                     trigger_seconds: int = 60) -> DataFrame:
-    """Events a sliding-window stream would leave out of closed windows."""
-    return lateness.late_window_drops(checked_messages(spark, data_dir), delay_seconds, trigger_seconds)
+def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0, batches: int = 6) -> DataFrame:
+    """Events that reached the window stream after one of their windows had closed.
+
+    The message log is streamed in several batches, in order of publishing.
+    """
+    out, ck = _workspace(spark, "late-events")
+    log = os.path.join(out, "messages")
+    event_messages(spark, data_dir).repartitionByRange(batches, "publish_time", "message_id").write.parquet(log)
+    events = jobs.valid_event_stream(sources.message_stream(spark, log, "*.parquet", max_files_per_trigger=1))
+    windows = os.path.join(out, "windows")
+    sinks.run_to_end(jobs.realtime_metrics_stream(events, windows, ck, delay_seconds=delay_seconds))
+    return jobs.read_late_events(spark, windows)

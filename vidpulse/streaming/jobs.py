@@ -6,12 +6,10 @@ that are idempotent per batch id (see ``sinks``), so a restart from the
 checkpoint neither loses nor doubles a batch.
 
 Exact windowed metrics keep no per-window state: each micro-batch stores its
-events and recomputes only the windows (or hours) it touched from the stored
-events, writing them to upsert tables whose readers keep each key's latest
-version.  Nothing is ever late and no state row grows with a video's
-audience.  The approximate window records and the request monitor are
-stateful streaming aggregations with an event-time watermark, written in
-update mode to the same kind of upsert table.
+events, and the windows (or hours) that it closes or corrects are computed from
+the stored events.  No event is lost for being late and no state row grows with a
+video's audience.  The approximate window records and the request monitor store
+each batch's counts, sums and sketches, which add up when the table is read.
 """
 
 from __future__ import annotations
@@ -120,8 +118,9 @@ def recover_dead_letters(spark, out: str) -> DataFrame:
 
 
 def valid_event_stream(messages: DataFrame) -> DataFrame:
-    """Typed valid events of a message stream; no event is too late."""
-    return ingest.typed_events(ingest.check_messages(messages))
+    """Typed valid events of a message stream with their publish time; no event is too late."""
+    return ingest.check_messages(messages).where(F.col("valid")).select(
+        "message_id", "publish_time", *EVENT_COLUMNS, "event_date")
 
 
 # ---------------------------------------------------------------- windowed metrics
@@ -210,18 +209,17 @@ def read_approx_windows(spark, out: str) -> DataFrame:
 
 
 def realtime_metrics_stream(events: DataFrame, out: str, checkpoint: str, exact: bool = True,
-                            available_now: bool = True):
-    """Sliding-window live records of a stream of typed events.
+                            available_now: bool = True, delay_seconds: int = 0):
+    """Sliding-window live records of a stream of typed events with their publish time.
 
-    Exact records keep no per-window sets in state: each micro-batch stores its
-    events and recomputes only the windows it touched from the stored events
-    (see ``recompute_touched_windows``).  Approximate records store each batch's
+    Exact records are written once, when their window closes, and again only if an
+    event comes later still (see ``close_windows``).  Approximate records store each batch's
     counts and sketches, which ``read_approx_windows`` adds up; nothing is late.
     """
     if not exact:
         return _start(events, checkpoint, lambda b, i: sinks.write_batch(window_partials(b), out, i),
                       available_now=available_now)
-    return _start(events, checkpoint, lambda b, i: recompute_touched_windows(b, i, out),
+    return _start(events, checkpoint, lambda b, i: close_windows(b, i, out, delay_seconds),
                   available_now=available_now)
 
 
@@ -235,15 +233,87 @@ WINDOW_SCHEMA = T.StructType([
 
 
 def read_windows(spark, out: str) -> DataFrame:
-    """The live record of every window and video, as the latest batch that touched it left it."""
+    """The live record of every window and video that was written, as the latest batch left it."""
     return sinks.latest_rows(sinks.read_table(spark, out, WINDOW_SCHEMA, keep_batch=True), ["window_start", "video_id"])
 
 
 def read_window_events(spark, out: str) -> DataFrame:
-    """The valid events that the windows were computed from."""
+    """The valid events that the windows are computed from."""
     return sinks.read_table(spark, os.path.join(out, "_events"), WINDOW_EVENT_SCHEMA, [("event_date", "date")])
 
 
+CLOSED_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampType())])
+LATE_SCHEMA = T.StructType([
+    T.StructField("message_id", T.LongType()), T.StructField("publish_time", T.TimestampType()),
+    T.StructField("video_id", T.StringType()), T.StructField("event_timestamp", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType())])
+
+
+def _watermark(spark, out: str, before: int | None = None) -> int | None:
+    """Up to when windows have closed, in epoch microseconds, or None before the first batch."""
+    marks = sinks.read_table(spark, os.path.join(out, "_closed"), CLOSED_SCHEMA, keep_batch=True)
+    marks = marks if before is None else marks.where(F.col(sinks.BATCH_COLUMN) < before)
+    return marks.agg(F.unix_micros(F.max("watermark"))).first()[0]
+
+
+def _windows_ending(events: DataFrame, after: int | None, upto: int | None, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """Records of the windows that end in (after, upto], from the events since the first of them began."""
+    if after is not None:
+        first = F.timestamp_micros(F.lit(after - size_seconds * 1_000_000))
+        events = events.where((F.col("event_timestamp") >= first) & (F.col("event_date") >= F.to_date(first)))
+    end = F.unix_micros("window_end")
+    records = realtime_metrics_batch(events, size_seconds, slide_seconds)
+    records = records if after is None else records.where(end > after)
+    return records if upto is None else records.where(end <= upto)
+
+
+def close_windows(batch: DataFrame, batch_id: int, out: str, delay_seconds: int = 0, size_seconds: int = 300,
+                  slide_seconds: int = 60) -> None:
+    """Store one batch of events and write the records of the windows that it closes.
+
+    A window closes when the watermark passes its end: the latest event time seen,
+    or the latest publish time if that is earlier, less the delay.  An event that
+    comes later is listed in the table of late events, and its windows are written
+    again from all their events, so none is lost.
+    """
+    batch = batch.persist()
+    try:
+        spark = batch.sparkSession
+        latest = batch.agg(F.unix_micros(F.least(F.max("event_timestamp"), F.max("publish_time")))).first()[0]
+        if latest is None:
+            return
+        sinks.write_batch(batch.select(*WINDOW_EVENT_SCHEMA.fieldNames(), "event_date"),
+                          os.path.join(out, "_events"), batch_id, ["event_date"])
+        before = _watermark(spark, out, batch_id)
+        watermark = max(latest - delay_seconds * 1_000_000, before if before is not None else latest - delay_seconds * 1_000_000)
+        records = _windows_ending(read_window_events(spark, out), before, watermark, size_seconds, slide_seconds)
+        if before is not None:
+            late = window_memberships(batch, size_seconds, slide_seconds, ["publish_time"]).where(
+                F.unix_micros("window_end") <= before).withColumn("watermark", F.timestamp_micros(F.lit(before)))
+            late = late.select(*LATE_SCHEMA.fieldNames()).checkpoint(eager=True)
+            sinks.write_batch(late, os.path.join(out, "_late"), batch_id)
+            touched = late.select("window_start", "video_id").distinct()
+            records = records.unionByName(_records_of(spark, out, touched, size_seconds, slide_seconds))
+        sinks.write_batch(records, out, batch_id)
+        sinks.write_batch(spark.range(1).select(F.timestamp_micros(F.lit(watermark)).alias("watermark")),
+                          os.path.join(out, "_closed"), batch_id)
+    finally:
+        batch.unpersist()
+
+
+def read_all_windows(spark, out: str, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
+    """Closed windows as written, and those still open as their events stand now."""
+    watermark = _watermark(spark, out)
+    opened = _windows_ending(read_window_events(spark, out), watermark, None, size_seconds, slide_seconds)
+    return read_windows(spark, out).unionByName(opened)
+
+
+def read_late_events(spark, out: str) -> DataFrame:
+    """Each event that came after one of its windows had closed, with that window and the watermark then."""
+    return sinks.read_table(spark, os.path.join(out, "_late"), LATE_SCHEMA)
+
+
 def recompute_touched_windows(batch: DataFrame, batch_id: int, out: str, size_seconds: int = 300,
                               slide_seconds: int = 60) -> DataFrame:
     """Store one batch of events, then rewrite the records of every (window, video)
@@ -268,17 +338,21 @@ def _recompute_windows(batch: DataFrame, batch_id: int, out: str, size_seconds:
     sinks.write_batch(batch.select(*[f.name for f in WINDOW_EVENT_SCHEMA.fields], "event_date"),
                       events_path, batch_id, ["event_date"])
     touched = window_memberships(batch, size_seconds, slide_seconds).select("window_start", "video_id").distinct()
-    touched = touched.checkpoint(eager=True)
+    records = _records_of(spark, out, touched.checkpoint(eager=True), size_seconds, slide_seconds)
+    sinks.write_batch(records, out, batch_id)
+    return records
+
+
+def _records_of(spark, out: str, touched: DataFrame, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """Records of these windows and videos, from all their stored events."""
     last_slide = F.col("window_start") + F.expr(f"INTERVAL {int(size_seconds - slide_seconds)} SECONDS")
     slides = touched.select("video_id", F.explode(F.sequence(
         "window_start", last_slide, F.expr(f"INTERVAL {int(slide_seconds)} SECONDS"))).alias("slide")).distinct()
-    stored = events_of_days(spark, events_path, slides.select("slide"))
+    stored = events_of_days(spark, os.path.join(out, "_events"), slides.select("slide"))
     relevant = stored.withColumn("slide", F.timestamp_micros(_slide_start(slide_seconds))).join(
         slides, ["video_id", "slide"], "left_semi").drop("slide")
     records = realtime_metrics_batch(relevant, size_seconds, slide_seconds)
-    records = records.join(touched, ["window_start", "video_id"], "left_semi")
-    sinks.write_batch(records, out, batch_id)
-    return records
+    return records.join(touched, ["window_start", "video_id"], "left_semi")
 
 
 def _slide_start(slide_seconds: int) -> Column:
@@ -287,14 +361,15 @@ def _slide_start(slide_seconds: int) -> Column:
     return ts - F.pmod(ts, F.lit(slide_seconds * 1_000_000))
 
 
-def window_memberships(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
+def window_memberships(events: DataFrame, size_seconds: int = 300, slide_seconds: int = 60,
+                       also: list[str] | None = None) -> DataFrame:
     """One row per (window, event): the size/slide windows [s, s + size) holding
     each event, s a multiple of the slide.  Stateless, so nothing is late."""
     step = slide_seconds * 1_000_000
     last_start = _slide_start(slide_seconds)
     count = size_seconds // slide_seconds
     starts = F.sequence(last_start - F.lit((count - 1) * step), last_start, F.lit(step))
-    fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"]]
+    fields = ["message_id", *[c for c in EVENT_COLUMNS if c != "video_id"], *(also or [])]
     exploded = events.select(F.explode(starts).alias("s"), "video_id", *fields)
     return exploded.select(F.timestamp_micros("s").alias("window_start"),
                            F.timestamp_micros(F.col("s") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
