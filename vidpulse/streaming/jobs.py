@@ -407,28 +407,40 @@ MONITOR_SCHEMA = T.StructType([
     T.StructField("samples", T.LongType()), T.StructField("latency_ms", T.DoubleType())])
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("requests", T.LongType()), T.StructField("errors", T.LongType()),
+    T.StructField("error_rate_pct", T.DoubleType()), T.StructField("samples", T.LongType()),
+    T.StructField("mean_latency_ms", T.DoubleType()), T.StructField("latency_alert", T.BooleanType()),
+    T.StructField("error_alert", T.BooleanType())])
+
+
 def monitor_stream(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Store each batch's request counts and latency sums per sliding five-minute window.
+    """Write the latency and error-rate alerts of every sliding five-minute window that a batch touches.
 
-    They add up over batches, so a request counts however late it arrives;
-    ``read_monitor`` gives the alerts.
+    Each batch stores its request counts and latency sums, which add up over
+    batches, so a request counts however late it arrives.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = os.path.join(out, "_sums")
         measured = batch.groupBy(sliding_window(F.col("ts")).alias("w")).agg(
             F.count(F.lit(1)).alias("requests"), F.count_if(F.col("is_error")).alias("errors"),
             F.count("latency_ms").alias("samples"), F.sum("latency_ms").alias("latency_ms"))
         sinks.write_batch(measured.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                          "requests", "errors", "samples", "latency_ms"), out, batch_id)
+                                          "requests", "errors", "samples", "latency_ms"), sums, batch_id)
+        stored = sinks.read_table(batch.sparkSession, sums, MONITOR_SCHEMA, keep_batch=True)
+        touched = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id).select("window_start")
+        totals = stored.join(touched, "window_start", "left_semi").groupBy("window_start", "window_end").agg(
+            *[F.sum(c).alias(c) for c in ("requests", "errors", "samples", "latency_ms")])
+        mean = F.when(F.col("samples") > 0, F.col("latency_ms") / F.col("samples"))
+        sinks.write_batch(monitoring.window_alerts(totals.withColumn("mean_latency_ms", mean)), out, batch_id)
 
     return _start(requests, checkpoint, handle, available_now=available_now)
 
 
 def read_monitor(spark, out: str) -> DataFrame:
-    """Latency and error-rate alerts of every window, over all batches."""
-    sums = sinks.read_table(spark, out, MONITOR_SCHEMA).groupBy("window_start", "window_end").agg(
-        *[F.sum(c).alias(c) for c in ("requests", "errors", "samples", "latency_ms")])
-    mean = F.when(F.col("samples") > 0, F.col("latency_ms") / F.col("samples"))
-    return monitoring.window_alerts(sums.withColumn("mean_latency_ms", mean))
+    """The alerts of every window, as the latest batch that touched it left them."""
+    return sinks.latest_rows(sinks.read_table(spark, out, ALERT_SCHEMA, keep_batch=True), ["window_start"])
 
 
 # ---------------------------------------------------------------- user logic
