@@ -201,7 +201,9 @@ def test_sliding_groups_number_every_membership(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
+@pytest.mark.parametrize("merge_every", [1, 16])
+def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", merge_every)
     files = message_rows()
     source, paths = feed(spark, scratch, files, MESSAGE_SCHEMA, "m")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
@@ -210,7 +212,7 @@ def test_event_buffer_keeps_recent_distinct_bodies(spark, scratch):
         shutil.copy(path, source)
         sinks.run_to_end(jobs.stream_event_buffer(sources.message_stream(spark, source, "m*.parquet", 1),
                                                   out, ck, window))
-    got = sorted((r.video_id, r.event_timestamp, r.body) for r in jobs.read_buffer(spark, out).collect())
+    got = sorted((r.video_id, r.event_timestamp, r.body) for r in jobs.read_buffer(spark, out, window).collect())
     messages = spark.createDataFrame([r for rows in files for r in rows], MESSAGE_SCHEMA)
     valid = ingest.check_messages(messages).where("valid").collect()
     latest = {}

@@ -147,7 +147,7 @@ def stream_event_buffer(spark: SparkSession, data_dir: str, window_seconds: int
     """The recent-event buffer the stream leaves behind after the whole log."""
     out, ck = _workspace(spark, "buffer")
     sinks.run_to_end(jobs.stream_event_buffer(sources.message_stream(spark, data_dir), out, ck, window_seconds))
-    return jobs.read_buffer(spark, out)
+    return jobs.read_buffer(spark, out, window_seconds)
 
 
 @report

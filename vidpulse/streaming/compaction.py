@@ -36,17 +36,12 @@ def stream_tables(spark: SparkSession, live: str, hourly: str, buffer: str) -> d
     """The tables in the folders of the live-metrics, hourly-metrics and event-buffer streams."""
     day, published = [("event_date", "date")], [("publish_date", "date")]
     events, dead = (os.path.join(live, "ingest", name) for name in ("raw_events", "dead_letters"))
-    windows, state, bodies, marks = os.path.join(live, "windows"), os.path.join(live, "live_state"), os.path.join(buffer, "buffer"), os.path.join(buffer, "marks")
+    windows, state, bodies = os.path.join(live, "windows"), os.path.join(live, "live_state"), os.path.join(buffer, "buffer")
 
     def table(path: str, schema, read: Callable[[], DataFrame], days=None, keep=None) -> StreamTable:
         return StreamTable(read, lambda: sinks.read_table(spark, path, schema, days, keep_batch=True),
                            lambda: sinks.compact(spark, path, schema, days, keep))
 
-    def compact_buffer() -> None:
-        last = jobs.finished_batch(spark, marks, jobs.MARK_SCHEMA)
-        for path, schema in ((bodies, jobs.BUFFER_SCHEMA), (marks, jobs.MARK_SCHEMA)):
-            sinks.compact(spark, path, schema, keep=lambda rows: rows.where(F.col(sinks.BATCH_COLUMN) == last), through=last)
-
     return {
         "events": table(events, jobs.INGESTED_SCHEMA, lambda: jobs.read_ingested(spark, os.path.join(live, "ingest")), day),
         "dead_letters": table(dead, jobs.DEAD_SCHEMA, lambda: jobs.read_dead_letters(spark, os.path.join(live, "ingest")), published),
@@ -57,7 +52,8 @@ def stream_tables(spark: SparkSession, live: str, hourly: str, buffer: str) -> d
                                 keep=lambda rows: sinks.latest_rows(rows, ["window_start", "video_id"], keep_batch=True)),
         "live_state": table(state, jobs.LIVE_RECORD_SCHEMA, lambda: jobs.read_live_records(spark, live), keep=_newest_window),
         "event_buffer": StreamTable(lambda: jobs.read_buffer(spark, buffer),
-                                    lambda: sinks.read_table(spark, bodies, jobs.BUFFER_SCHEMA, keep_batch=True), compact_buffer),
+                                    lambda: sinks.read_table(spark, bodies, jobs.BUFFER_SCHEMA, keep_batch=True),
+                                    lambda: jobs.compact_buffer(spark, buffer)),
     }
 
 

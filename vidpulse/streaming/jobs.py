@@ -473,41 +473,43 @@ MARK_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()), T.StructField("latest_publish", T.TimestampType())])
 
 
-def finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
-    """The latest batch in a marker table, which has a row for every snapshot, even an empty one."""
-    marks = sinks.read_table(spark, mark_path, schema, keep_batch=True)
-    if before is not None:
-        marks = marks.where(F.col(sinks.BATCH_COLUMN) < before)
-    return marks.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+MERGE_EVERY = 16
+"""Batches after which the buffer's files are merged and its old entries dropped."""
 
 
-def _snapshot(spark, path: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
-    """Rows that exactly this batch wrote."""
-    rows = sinks.read_table(spark, path, schema, keep_batch=True)
-    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(batch_id)).drop(sinks.BATCH_COLUMN)
+def current_entries(entries: DataFrame, marks: DataFrame, window_seconds: int) -> DataFrame:
+    """Distinct (video, body) entries newer than their video's latest publish time minus the window."""
+    latest = marks.groupBy("video_id").agg(F.max("latest_publish").alias("latest_publish"))
+    cutoff = F.col("latest_publish") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
+    return entries.dropDuplicates(["video_id", "body"]).join(latest, "video_id").where(
+        F.col("event_timestamp") > cutoff).drop("latest_publish")
+
+
+def compact_buffer(spark, out: str, window_seconds: int = 300, through: int | None = None) -> None:
+    """Merge the buffer's finished batches and drop the entries that have grown too old."""
+    buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
+    marks = sinks.read_table(spark, mark_path, MARK_SCHEMA, keep_batch=True)
+    marks = marks if through is None else marks.where(F.col(sinks.BATCH_COLUMN) <= through)
+    sinks.compact(spark, buffer_path, BUFFER_SCHEMA, keep=lambda rows: current_entries(rows, marks, window_seconds), through=through)
+    newest = F.max_by(F.struct("latest_publish", sinks.BATCH_COLUMN), "latest_publish").alias("m")
+    sinks.compact(spark, mark_path, MARK_SCHEMA, keep=lambda rows: rows.groupBy("video_id").agg(newest).select("video_id", "m.*"), through=through)
 
 
 def buffer_batch(batch: DataFrame, batch_id: int, out: str, window_seconds: int) -> None:
-    """Fold one batch into the buffer snapshot: distinct (video, body) pairs whose
-    event time is newer than that video's latest publish time minus the window."""
-    spark = batch.sparkSession
+    """Add one batch's entries and its videos' latest publish times; nothing stored before is written again.
+
+    Every MERGE_EVERY batches the finished ones are merged without their old entries.
+    """
     checked = ingest.check_messages(batch).where(F.col("valid")).persist()
     try:
-        buffer_path, mark_path = os.path.join(out, "buffer"), os.path.join(out, "marks")
-        before = finished_batch(spark, mark_path, MARK_SCHEMA, batch_id)
-        marks = checked.select("video_id", F.col("publish_time").alias("latest_publish"))
-        if before is not None:
-            marks = marks.unionByName(_snapshot(spark, mark_path, MARK_SCHEMA, before))
-        latest = marks.groupBy("video_id").agg(F.max("latest_publish").alias("latest_publish"))
-        fresh = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
-        entries = fresh.unionByName(_snapshot(spark, buffer_path, BUFFER_SCHEMA, before))
-        cutoff = F.col("latest_publish") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-        kept = entries.dropDuplicates(["video_id", "body"]).join(latest, "video_id")
-        kept = kept.where(F.col("event_timestamp") > cutoff).drop("latest_publish")
-        sinks.write_batch(kept, buffer_path, batch_id)
-        sinks.write_batch(latest, mark_path, batch_id)
+        marks = checked.groupBy("video_id").agg(F.max("publish_time").alias("latest_publish"))
+        entries = checked.select("video_id", "event_timestamp", F.col("text").alias("body"))
+        sinks.write_batch(current_entries(entries, marks, window_seconds), os.path.join(out, "buffer"), batch_id)
+        sinks.write_batch(marks, os.path.join(out, "marks"), batch_id)
     finally:
         checked.unpersist()
+    if batch_id and batch_id % MERGE_EVERY == 0:
+        compact_buffer(batch.sparkSession, out, window_seconds, through=batch_id - 1)
 
 
 def stream_event_buffer(messages: DataFrame, out: str, checkpoint: str, window_seconds: int = 300,
@@ -517,9 +519,9 @@ def stream_event_buffer(messages: DataFrame, out: str, checkpoint: str, window_s
                   available_now=available_now)
 
 
-def read_buffer(spark, out: str) -> DataFrame:
-    last = finished_batch(spark, os.path.join(out, "marks"), MARK_SCHEMA)
-    return _snapshot(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA, last)
+def read_buffer(spark, out: str, window_seconds: int = 300) -> DataFrame:
+    return current_entries(sinks.read_table(spark, os.path.join(out, "buffer"), BUFFER_SCHEMA),
+                           sinks.read_table(spark, os.path.join(out, "marks"), MARK_SCHEMA), window_seconds)
 
 
 # ---------------------------------------------------------------- live state
@@ -531,6 +533,20 @@ STATE_SCHEMA = T.StructType([
 APPLIED_SCHEMA = T.StructType([T.StructField("applied_through", T.TimestampType())])
 
 
+def _finished_batch(spark, mark_path: str, schema: T.StructType, before: int | None = None) -> int | None:
+    """The latest batch in a marker table, which has a row for every snapshot, even an empty one."""
+    marks = sinks.read_table(spark, mark_path, schema, keep_batch=True)
+    if before is not None:
+        marks = marks.where(F.col(sinks.BATCH_COLUMN) < before)
+    return marks.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+
+
+def _snapshot(spark, path: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+    """Rows that exactly this batch wrote."""
+    rows = sinks.read_table(spark, path, schema, keep_batch=True)
+    return rows.where(F.col(sinks.BATCH_COLUMN) == F.lit(batch_id)).drop(sinks.BATCH_COLUMN)
+
+
 def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Fold one batch of the update log into the live state snapshot.
 
@@ -549,7 +565,7 @@ def live_state_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = sinks.read_table(spark, log_path, METRIC_UPDATES_SCHEMA, keep_batch=True) \
         .where(F.col(sinks.BATCH_COLUMN) == batch_id).drop(sinks.BATCH_COLUMN)
     state_path, applied_path = os.path.join(out, "state"), os.path.join(out, "applied")
-    finished = finished_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
+    finished = _finished_batch(spark, applied_path, APPLIED_SCHEMA, batch_id)
     prev_state = _snapshot(spark, state_path, STATE_SCHEMA, finished)
     newest = fresh.agg(F.unix_micros(F.max("op_time"))).first()[0]
     if newest is None:
@@ -576,7 +592,7 @@ def live_state_stream(updates: DataFrame, out: str, checkpoint: str, available_n
 
 
 def read_live_state(spark, out: str) -> DataFrame:
-    last = finished_batch(spark, os.path.join(out, "applied"), APPLIED_SCHEMA)
+    last = _finished_batch(spark, os.path.join(out, "applied"), APPLIED_SCHEMA)
     return _snapshot(spark, os.path.join(out, "state"), STATE_SCHEMA, last).select(
         "video_id", "metric", "value", "expires_at")
 
