@@ -31,11 +31,3 @@ def top_videos(records: DataFrame, n: int = 10, columns=("views", "likes", "enga
     top = records.orderBy(*rate_order()).limit(n)
     w = Window.orderBy(*rate_order())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "video_id", *columns)
-
-
-def top_per_key(records: DataFrame, key: str, n: int = 10,
-                columns=("views", "likes", "engagement_rate")) -> DataFrame:
-    """Per value of ``key``, the n records with the highest engagement rate."""
-    w = Window.partitionBy(key).orderBy(*rate_order())
-    ranked = records.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= n).select(key, "rank", "video_id", *columns)

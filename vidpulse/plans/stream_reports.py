@@ -158,6 +158,15 @@ def live_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_live_state(spark, out)
 
 
+def _write_in_order(messages: DataFrame, path: str, parts: int) -> None:
+    """Write the log as files that a stream reads in order of publishing: one share of it after another."""
+    timed = messages.withColumn("_published", F.unix_micros("publish_time").cast("double"))
+    bounds = timed.approxQuantile("_published", [i / parts for i in range(1, parts)], 0.001)
+    for low, high in zip([float("-inf"), *bounds], [*bounds, float("inf")]):
+        share = timed.where((F.col("_published") > low) & (F.col("_published") <= high))
+        share.drop("_published").write.mode("append").parquet(path)
+
+
 def start_table_streams(spark: SparkSession, messages: str, root: str) -> list:
     """The streams that keep the live, hourly and buffer tables below a folder, one file of messages a batch."""
     log = sources.message_stream(spark, messages, "*.parquet", max_files_per_trigger=1)
@@ -175,7 +184,7 @@ def compact_stream_tables(spark: SparkSession, data_dir: str, batches: int = 3)
     """
     root = new_workspace(spark, "compaction")
     log = os.path.join(root, "messages")
-    event_messages(spark, data_dir).repartitionByRange(batches, "publish_time", "message_id").write.parquet(log)
+    _write_in_order(event_messages(spark, data_dir), log, batches)
     for query in start_table_streams(spark, log, root):
         sinks.run_to_end(query)
     tables = compaction.stream_tables(spark, *(os.path.join(root, name) for name in ("live", "hourly", "buffer")))
@@ -190,7 +199,7 @@ def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: int = 0,
     """
     out, ck = _workspace(spark, "late-events")
     log = os.path.join(out, "messages")
-    event_messages(spark, data_dir).repartitionByRange(batches, "publish_time", "message_id").write.parquet(log)
+    _write_in_order(event_messages(spark, data_dir), log, batches)
     events = jobs.valid_event_stream(sources.message_stream(spark, log, "*.parquet", max_files_per_trigger=1))
     windows = os.path.join(out, "windows")
     sinks.run_to_end(jobs.realtime_metrics_stream(events, windows, ck, delay_seconds=delay_seconds))
