@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import MESSAGE_SCHEMA, METRIC_UPDATES_SCHEMA
 from vidpulse.operators import engagement, ingest, live_state
+from vidpulse.plans import ingest_reports, stream_reports
 from vidpulse.streaming import jobs, sinks, sources
 
 T0 = datetime(2024, 1, 1, 10, 0, 0)
@@ -307,3 +308,12 @@ def test_an_old_event_adds_one_day_to_what_a_batch_reads(spark, scratch):
     assert sorted(r.event_timestamp for r in read.collect()) == [days[0], T0]
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [unix_date(event_date" in plan
+
+
+def test_a_log_kept_as_a_folder_is_streamed_whole(spark, scratch):
+    folder = os.path.join(scratch, "data")
+    messages = [row for rows in message_rows() for row in rows]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).repartition(3).write.parquet(os.path.join(folder, "event_messages.parquet"))
+    kept = {(r.video_id, r.timestamp): r for r in stream_reports.hourly_metrics_stream(spark, folder).collect()}
+    expected = ingest_reports.hourly_from_messages(spark, folder).collect()
+    assert expected and kept == {(r.video_id, r.timestamp): r for r in expected}
