@@ -317,3 +317,13 @@ def test_a_log_kept_as_a_folder_is_streamed_whole(spark, scratch):
     kept = {(r.video_id, r.timestamp): r for r in stream_reports.hourly_metrics_stream(spark, folder).collect()}
     expected = ingest_reports.hourly_from_messages(spark, folder).collect()
     assert expected and kept == {(r.video_id, r.timestamp): r for r in expected}
+
+
+def test_late_events_do_not_depend_on_the_files_of_the_log(spark, scratch):
+    messages = spark.createDataFrame([row for rows in message_rows() for row in rows], MESSAGE_SCHEMA)
+    found = []
+    for files in (1, 4):
+        folder = os.path.join(scratch, f"in-{files}")
+        messages.repartition(files).write.parquet(os.path.join(folder, "event_messages.parquet"))
+        found.append(Counter(stream_reports.late_event_drops(spark, folder, batches=3).collect()))
+    assert found[0] and found[0] == found[1]
