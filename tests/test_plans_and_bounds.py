@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions.schemas import RECORD_FIELDS
@@ -50,6 +51,13 @@ def test_bodies_are_parsed_once_per_plan(spark, small_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_split_keeps_only_what_its_sinks_need(spark, small_dir, monkeypatch):
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    ingest_reports.split_events(spark, small_dir)
+    assert kept == [["message_id", "publish_time", "data", "valid", "error"]]
+
+
 def within(estimate, exact):
     return abs(estimate - exact) <= math.ceil(0.05 * exact) + 1 and ((estimate == 0) == (exact == 0))
 
