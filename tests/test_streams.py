@@ -327,3 +327,12 @@ def test_late_events_do_not_depend_on_the_files_of_the_log(spark, scratch):
         messages.repartition(files).write.parquet(os.path.join(folder, "event_messages.parquet"))
         found.append(Counter(stream_reports.late_event_drops(spark, folder, batches=3).collect()))
     assert found[0] and found[0] == found[1]
+
+
+def test_a_log_is_streamed_in_as_many_batches_as_asked(spark, scratch):
+    messages = spark.createDataFrame([row for rows in message_rows() for row in rows], MESSAGE_SCHEMA).repartition(4)
+    log, out, ck = (os.path.join(scratch, name) for name in ("log", "out", "ck"))
+    stream_reports.stream_in_order(messages, log, 3, lambda: [
+        jobs.read_event_stream(sources.message_stream(spark, log, "*.parquet"), out, ck)])
+    read = sinks.read_table(spark, out, MESSAGE_SCHEMA, keep_batch=True)
+    assert read.count() == messages.count() and read.select("batch_id").distinct().count() == 3
