@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.functions.schemas import RECORD_FIELDS
+from vidpulse.functions.columns import covering_blocks
+from vidpulse.functions.schemas import RAW_EVENTS_SCHEMA, RECORD_FIELDS
 from vidpulse.operators import engagement
 from vidpulse.plans import engagement_reports, ingest_reports, stream_reports
 from vidpulse.plans.storage_jobs import stored_events
@@ -51,6 +52,27 @@ def test_bodies_are_parsed_once_per_plan(spark, small_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_history_copies_events_and_hours_few_times(spark, monkeypatch):
+    events = spark.createDataFrame([], RAW_EVENTS_SCHEMA)
+    assert "Expand" not in plan_text(engagement.hourly_metrics(events))  # one row for the user, one for the country
+    levels = []
+    monkeypatch.setattr(engagement, "covering_blocks", lambda first, last, top, *bits: levels.append(top) or covering_blocks(first, last, top, *bits))
+    asks = spark.sql("""SELECT 1L AS request_id, 'v' AS video_id, TIMESTAMP '2026-02-01' + make_interval(0, 0, 0, id * 100) AS range_start,
+                        TIMESTAMP '2026-02-08' + make_interval(0, 0, 0, id * 100) AS range_end FROM range(2)""")
+    assert engagement.historical_for_ranges(engagement.hourly_metrics(events), asks).count() == 0
+    assert levels == [2]  # blocks of 1, 8 and 64 hours, however far the ranges lie apart
+
+
+@pytest.mark.parametrize("bits", [1, 2, 3])
+def test_blocks_tile_every_range(spark, bits):
+    ranges = [(a, a + n) for a in (0, 1, 7, 8, 63, 100) for n in (0, 1, 6, 7, 8, 55, 64, 130, 511)]
+    rows = spark.createDataFrame(ranges, "a long, b long").select("a", "b", covering_blocks("a", "b", 9 // bits, bits).alias("blocks")).collect()
+    for a, b, blocks in rows:
+        steps = [i for k, j in blocks for i in range(j << bits * k, j + 1 << bits * k)]
+        assert sorted(steps) == list(range(a, b + 1))
+        assert len(blocks) <= 2 * ((1 << bits) - 1) * (9 // bits + 1)
+
+
 def test_split_keeps_only_what_its_sinks_need(spark, small_dir, monkeypatch):
     kept, persist = [], DataFrame.persist
     monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
