@@ -36,6 +36,18 @@ def test_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_few_words_are_remembered_and_ids_stay_the_same(monkeypatch):
+    monkeypatch.setattr(token_files, "_RECENT_WORDS", 400)
+    path = token_files.default_tokenizer()
+    plain, encoder, rng = Tokenizer.from_file(path), token_files.ByteTokenizer(path), random.Random(2)
+    letters = "aeinrstLMéßøÿĀʯЯжҁ"
+    for _ in range(40):
+        words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ",", ".", "!?", "###", "'s", "_1", "²", "<|"]) for _ in range(200)]
+        text = "".join(word + rng.choice("    \n") for word in words) + "end"
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, (encoder.first, encoder.later, *encoder.older))) <= 2 * (400 + 201)
+
+
 @pytest.mark.parametrize("size", [16 << 20, 300])
 def test_files_round_trip_in_order(spark, monkeypatch, size):
     monkeypatch.setattr(token_files, "FILE_BYTES", size)

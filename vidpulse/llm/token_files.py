@@ -22,7 +22,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -33,18 +33,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vidpulse.llm import simple8b
 from vidpulse.llm.words import blocks
 
 FILE_BYTES = 8 << 20
 _HEADER = "<4sIIQQQQ"
-_KNOWN_WORDS = 600_000
+_RECENT_WORDS = 150_000
+"""Words remembered before older ones are dropped; as many older ones are kept."""
 _BATCH = 500
 _TEXTS = 64
 """Texts whose words are held at once."""
 _JOINED = re.compile(r"\s\s|<\|")
 """White space in a row, or what could begin a special token, which must be encoded in one piece."""
+_MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
+"""What byte-level tokenizers split from the letters before it, and from nothing else."""
+_UNPRINTED = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173)]
+_BYTES = {b: 256 + n for n, b in enumerate(_UNPRINTED)}
+_LETTERS = {c: c.encode().decode("latin-1").translate(_BYTES) for c in map(chr, range(0x482)) if c.isalpha()}
+"""Latin, Greek and Cyrillic letters as byte-level vocabularies write them."""
 
 
 class TokenFile(NamedTuple):
@@ -99,6 +107,11 @@ class ByteTokenizer:
         self.first: dict[str, bytes | None] = {}
         self.later: dict[str, bytes | None] = {}
         """Ids by word; null for one that touches more white space, whose text is encoded whole."""
+        self.older: tuple[dict[str, bytes | None], dict[str, bytes | None]] = {}, {}
+        """The words remembered before those, at a line's begin and later."""
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self.splits_plainly = self.tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        self.marks = lru_cache(4096)(self._piece)
         self.line_feed = self.encode_plainly("\n")
         self.line_feed_id = int(np.frombuffer(self.line_feed, "<u4")[0])
         vocabulary = self.tokenizer.get_vocab()
@@ -108,10 +121,39 @@ class ByteTokenizer:
     def encode_plainly(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, known: dict[str, bytes | None], words: Iterable[str], before: str) -> None:
-        """Many words are encoded as one text: the tokens behind `before` tell where each begins."""
+    def _piece(self, piece: str) -> list[int]:
+        """Ids of a piece that the tokenizer does not split, written as in its vocabulary."""
+        return [token.id for token in self.model.tokenize(piece)]
+
+    def _plain_word(self, word: str, space: str) -> bytes | None:
+        """Ids of letters and the marks behind them; null for any other word."""
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return None
+        if not letters.isascii():
+            if not _LETTERS.keys() >= set(letters):
+                return None
+            ids = self._piece(space + "".join([_LETTERS[c] for c in letters]))
+        else:
+            ids = self._piece(space + letters)
+        if len(letters) < len(word):
+            ids += self.marks(word[len(letters) :])
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, known: dict[str, bytes | None], older: dict[str, bytes | None], words: Iterable[str], before: str) -> None:
+        """Plain words are encoded by the tokenizer's model alone, which takes half the time.
+
+        Many of the others are encoded as one text: the tokens behind `before` tell where each begins.
+        """
         words = {word for word in words if word not in known}
-        known.update((word, None) for word in words if _JOINED.search(f" {word} "))
+        space = "\u0120" if before == " " else ""
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+            elif self.splits_plainly and (ids := self._plain_word(word, space)):
+                known[word] = ids
+            elif _JOINED.search(f" {word} "):
+                known[word] = None
         new = [word for word in words if word not in known]
         for start in range(0, len(new), _BATCH):
             batch = new[start : start + _BATCH]
@@ -129,12 +171,13 @@ class ByteTokenizer:
         return [ids for start in range(0, len(texts), _TEXTS) for ids in self._encode_some(texts[start : start + _TEXTS])]
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > _KNOWN_WORDS:
+        if len(self.first) + len(self.later) > _RECENT_WORDS:
+            self.older = self.first, self.later
             self.first, self.later = {}, {}
         split = [[line.split(" ") for line in text.split("\n")] for text in texts]
         lines = [line for lines in split for line in lines]
-        self._learn(self.first, [line[0] for line in lines], "\n")
-        self._learn(self.later, chain.from_iterable([line[1:] for line in lines]), " ")
+        self._learn(self.first, self.older[0], [line[0] for line in lines], "\n")
+        self._learn(self.later, self.older[1], chain.from_iterable([line[1:] for line in lines]), " ")
         return [self._put_together(text, lines) for text, lines in zip(texts, split)]
 
     def _put_together(self, text: str, lines: list[list[str]]) -> bytes:
