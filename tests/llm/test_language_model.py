@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -73,3 +74,24 @@ def test_scores_do_not_depend_on_the_filter_size(spark, monkeypatch):
     assert len(cut) == 300
     for r in cut:
         assert r.base_score == approx(whole[r.doc_id].base_score) and r.score == approx(whole[r.doc_id].score, rel=0.03)
+
+
+def _disk_bytes(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return sum(os.path.getsize(os.path.join(at, name)) for folder in folders for at, _, names in os.walk(folder) for name in names if name.startswith("shuffle_"))
+
+
+def test_rare_words_and_pairs_are_looked_up_with_little_disk(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(400))) for i in range(1500)], "doc_id long, text string").cache()
+    whole = {r.doc_id: r for r in _score(docs).collect()}
+    monkeypatch.setattr(lm, "FILTER_BYTES", 32768)
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 640)
+    before = _disk_bytes(spark)
+    cut = _score(docs).collect()
+    written = _disk_bytes(spark) - before
+    assert len(cut) == 1500
+    for r in cut:
+        assert r.n_known == whole[r.doc_id].n_known and r.base_score == approx(whole[r.doc_id].base_score)
+        assert r.score == approx(whole[r.doc_id].score, rel=0.03)
+    assert 0 < written < 6 * 401 * len(cut)

@@ -1,28 +1,31 @@
 """Bigram language model in a log-frequency Bloom filter.
 
 Counts of words and word pairs are taken over the whole training text.  The
-filter holds each one's quantised count in unary: an n-gram of level q is
-entered with 1, 2, ..., q, and a reader probes these entries until one is
-missing.  The bits of an entry share one 64-bit word, so a probe reads memory once.
+filter holds each pair's quantised count in unary: a pair of level q is entered
+with 1, 2, ..., q, and a reader probes these entries until one is missing.  The
+bits of an entry share one 64-bit word, so a probe reads memory once.
 
 The filter grows with the corpus up to a fixed size, so it can be broadcast to
-every worker.  Beyond that the rarest n-grams stay in parts: pairs in a filter per
-part, words in the parts' exact counts.  Tokens that need them are looked up by a
-shuffle, so the model holds every n-gram of a corpus of any size.
+every worker, as are the exact counts of the most frequent words.  Beyond that the
+rarest pairs stay in a filter per part, and the other words in the parts' exact
+counts.  A block of documents asks the parts for what it lacks and adds up its
+scores when the answers are back, so the model holds every n-gram of a corpus of
+any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.exchange import chunks, deal, exchange, part_count, received
+from vidpulse.llm.exchange import chunks, part_count
 from vidpulse.llm.storage import cut_lineage
 from vidpulse.llm.words import blocks, hash_words, mix
 
@@ -31,20 +34,24 @@ FILTER_BYTES = 32 << 20
 FREQUENT_WORDS = 1 << 20
 """Words whose exact counts are broadcast; the other words' counts are looked up by a shuffle."""
 
+BLOCK_BYTES = 4 << 20
+"""Text whose questions to the parts are asked together."""
+
 END = np.uint64(0x5851F42D4C957F2D)
 _BITS_PER_ENTRY, _PROBES = 16, 5
+_PAIR_BITS = ~np.uint64(0xFFFFFF)
+"""Bits that tell a pair from the others of its part; the rest of its hash only chooses the part."""
 _COUNT = np.dtype([("gram", "u8"), ("count", "i8")])
-_FOLLOWED = np.dtype([*_COUNT.descr, ("before", "u8")])
-_RARE = np.dtype([("gram", "u8"), ("row", "i8")])
-_PAIR = np.dtype([*_RARE.descr, ("before", "u1"), ("word", "u1")])
-"""A pair to be looked up, with the levels of its words."""
-_OPEN = np.dtype([*_RARE.descr, ("before_gram", "u8"), ("word_gram", "u8"), ("before", "u1"), ("word", "u1"), ("pair", "u1")])
-"""The same where a word's level is to be looked up too."""
-_SCORE = np.dtype([("row", "i8"), ("score", "f8")])
-_DOCS, _PAIRS, _OPENS, _SCORES = 1, 2, 3, 4
-"""Kinds of records that `score` sends besides rare words."""
-_COUNTED = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("bits", pa.binary()), ("least", pa.int32()), ("rest", pa.binary()), ("again", pa.binary()), ("frequent", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("estimated", pa.float64())])
-_PART = np.dtype([("row", "i8"), ("doc", "i8"), ("no_doc", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+_PAIR = np.dtype([*_COUNT.descr, ("level", "u1"), ("before", "u8")])
+"""A pair's count and the level of its first word, or that word where its level is not known yet."""
+_DOC = np.dtype([("doc", "i8"), ("no_doc", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+_OPEN = np.dtype([("doc", "u4"), ("before", "u4"), ("word", "u4"), ("pair", "u1")])
+"""A token to be scored later: its document's place in the block, and levels; words from _ASKED on are questions."""
+_ASKED = 1 << 10
+_WORDS, _PAIRS, _DOCS, _OPENS, _COUNTS, _REST = range(6)
+"""Kinds of rows: questions about words and pairs or their answers, a block's documents and open tokens, what parts hold."""
+_ROW = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("kind", pa.int32()), ("records", pa.binary())])
+_ROWS = "part int, block long, kind int, records binary"
 
 
 def _levels() -> np.ndarray:
@@ -93,19 +100,20 @@ class Filter(NamedTuple):
 
 class Model(NamedTuple):
     filter: Filter
+    """Pairs; it has a segment for each part."""
     frequent: np.ndarray
     """Exact counts of the most frequent words, sorted by hash."""
     tokens: int
     words: int
     estimated: float
-    """Sum of the words' counts as the filter gives them."""
+    """Sum of the words' counts as their levels give them."""
     trust: np.ndarray
     """For each level of the first word, the weight of its pairs against single words."""
 
 
 def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where an n-gram's entries begin, as 32 bits, and the bits each of them sets in its word."""
-    hashed = mix(grams + np.uint64(0x9E3779B97F4A7C15))
+    hashed = mix((grams & _PAIR_BITS) + np.uint64(0x9E3779B97F4A7C15))
     mask = np.zeros(len(grams), np.uint64)
     for probe in range(_PROBES):
         mask |= np.uint64(1) << (hashed >> np.uint64(6 * probe) & np.uint64(63))
@@ -120,7 +128,7 @@ def _word(place: np.ndarray, level: int, size: np.ndarray) -> np.ndarray:
 
 def _segment(grams: np.ndarray, counts: np.ndarray, limit: int) -> tuple[bytes, int]:
     """Filter bits for n-grams of one part, and the least count held, the lowest that fits `limit` bytes."""
-    level = np.searchsorted(LEVELS, counts, "right")
+    level = _level(counts)
     entries = np.bincount(level, minlength=len(LEVELS) + 1) * np.arange(len(LEVELS) + 1)
     fits = np.cumsum(entries[::-1])[::-1] * _BITS_PER_ENTRY <= limit * 8
     lowest = max(1, int(np.argmax(fits)))
@@ -151,100 +159,173 @@ def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     return out
 
 
-def _followed(pairs: np.ndarray, before: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    """Counts of pairs, with the first word of each."""
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
-    out = np.empty(len(begins), _FOLLOWED)
-    out["gram"], out["before"] = pairs[begins], before[order[begins]]
-    out["count"] = np.diff(np.append(begins, len(pairs))) if counts is None else np.add.reduceat(counts[order], begins) if len(begins) else 0
-    return out
+def _pack(records: np.ndarray) -> bytes:
+    """Records with the first bytes of all before the second ones, which compresses well if they are sorted."""
+    lanes = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), records.itemsize).T)
+    return len(records).to_bytes(4, "little") + pa.compress(lanes, "zstd", asbytes=True)
 
 
-def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the documents' texts, and what stays in parts (part, counts, least, rest).
+def _unpack(packed: list[bytes], dtype: np.dtype | str) -> list[np.ndarray]:
+    dtype, found = np.dtype(dtype), []
+    for data in packed:
+        size = int.from_bytes(data[:4], "little")
+        lanes = np.frombuffer(pa.decompress(data[4:], size * dtype.itemsize, "zstd"), np.uint8)
+        found.append(np.ascontiguousarray(lanes.reshape(dtype.itemsize, size).T).reshape(-1).view(dtype))
+    return found
 
-    `counts` are the exact counts of all words, `rest` the filter of the pairs
-    below level `least`, too rare for the one that is broadcast.
-    """
-    parts = part_count(docs)
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in blocks(batches):
-            tokens, pairs, _ = _tokens(block["text"])
-            yield np.stack([tokens, pairs, np.append(END, tokens[:-1])], 1)
+def _joined(packed: list[bytes], dtype: np.dtype | str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype), *_unpack(packed, dtype)])
+
+
+def _rows(part: np.ndarray | list[int], block: np.ndarray | list[int], kind: int, records: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(part, pa.int32()), pa.array(block, pa.int64()), pa.array([kind] * len(records), pa.int32()), pa.array(records, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, schema=_ROW)
+
+
+def _deal(records: np.ndarray, part: np.ndarray, block: int = 0, kind: int = 0) -> pa.RecordBatch:
+    """One row for each part that gets any of the records, which come in order of their parts."""
+    begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    packed = [_pack(records[i:j]) for i, j in zip(begins, np.append(begins[1:], len(part)))]
+    return _rows(part[begins], [block] * len(begins), kind, packed)
 
+
+def _part_order(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of n-grams by part, then hash, and their parts in that order."""
+    order = np.argsort(grams)
+    part = (grams[order] % np.uint64(parts)).astype(np.int32)
+    again = np.argsort(part, kind="stable")
+    return order[again], part[again]
+
+
+def _of_kind(group: pa.Table, kind: int) -> pa.Table:
+    return group.filter(pc.equal(group["kind"], kind))
+
+
+def _look_up(counts: np.ndarray, words: np.ndarray, missing: int = 0) -> np.ndarray:
+    """Counts of words from a table sorted by hash."""
+    if not len(counts):
+        return np.full(len(words), missing, np.int64)
+    at = np.minimum(np.searchsorted(counts["gram"], words), len(counts) - 1)
+    return np.where(counts["gram"][at] == words, counts["count"][at], missing)
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Level of each count, 0 for none."""
+    return np.searchsorted(LEVELS, counts, "right")
+
+
+def _by_level(levels: np.ndarray, counts: np.ndarray) -> bytes:
+    return _pack(np.bincount(levels, counts, len(LEVELS) + 1).astype(np.float64))
+
+
+def _count_words(docs: DataFrame, parts: int) -> DataFrame:
+    """Exact counts of each part's words, its most frequent ones, and totals."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in chunks(found(batches), 2 << 20):
-            yield deal(_summed(grams[:, 0]), "gram", parts)
-            yield deal(_followed(grams[:, 1], grams[:, 2]), "gram", parts, kind=1)
+        for tokens in chunks((_tokens(block["text"])[0] for block in blocks(batches)), 2 << 20):
+            words = _summed(tokens)
+            order, part = _part_order(words["gram"], parts)
+            yield _deal(words[order], part)
 
     def receive(group: pa.Table) -> pa.Table:
-        words, pairs = received(group, _COUNT), received(group, _FOLLOWED, 1)
-        words, pairs = _summed(words["gram"], words["count"]), _followed(pairs["gram"], pairs["before"], pairs["count"])
-        bits, lowest = _segment(*(np.concatenate([words[c], pairs[c]]) for c in ("gram", "count")), FILTER_BYTES // parts)
-        rare = pairs[np.searchsorted(LEVELS, pairs["count"], "right") < lowest]
-        rest = _segment(rare["gram"], rare["count"], 1 << 40)[0] if len(rare) else b""
-        again = pairs[pairs["count"] > 1]
-        again = _summed(again["before"], again["count"])
-        frequent = words[np.argsort(-words["count"], kind="stable")[: FREQUENT_WORDS // parts]]
-        estimated = _middle(np.searchsorted(LEVELS, words["count"], "right")).sum()
-        columns = [group["part"][0].as_py(), words.tobytes(), bits, lowest, rest, again.tobytes(), frequent.tobytes(), int(words["count"].sum()), len(words), float(estimated)]
-        return pa.table([[c] for c in columns], schema=_COUNTED)
-
-    counted = cut_lineage(exchange(docs.select("text"), send, receive, "part int, counts binary, bits binary, least int, rest binary, again binary, frequent binary, tokens long, words long, estimated double"))
-    held = {r.part: r for r in counted.drop("counts", "rest", "again").collect()}
-    segments = [bytes(held[p].bits) if p in held else bytes(8) for p in range(parts)]
-    begins = np.cumsum([0, *(len(s) // 8 for s in segments)])
-    least = np.array([held[p].least if p in held else 1 for p in range(parts)])
-    frequent = np.sort(np.frombuffer(b"".join(bytes(r.frequent) for r in held.values()), _COUNT), order="gram")
-    totals = [sum(r[c] for r in held.values()) for c in ("tokens", "words", "estimated")]
-    return Model(Filter(np.frombuffer(b"".join(segments), np.uint64), begins, least), frequent, *totals, _trust(counted, parts)), counted.select("part", "counts", "least", "rest")
+        words = _joined(group["records"].to_pylist(), _COUNT)
+        words = _summed(words["gram"], words["count"])
+        level, frequent = _level(words["count"]), np.argsort(-words["count"], kind="stable")[: FREQUENT_WORDS // parts]
+        columns = {"part": group["part"][:1], "counts": [_pack(words)], "frequent": [_pack(words[np.sort(frequent)])], "seen": [_by_level(level, words["count"])]}
+        return pa.table(columns | {"tokens": [int(words["count"].sum())], "words": [len(words)], "estimated": [float(_middle(level).sum())]})
 
+    sent = docs.select("text").mapInArrow(send, _ROWS)
+    return cut_lineage(sent.groupBy("part").applyInArrow(receive, "part int, counts binary, frequent binary, seen binary, tokens long, words long, estimated double"))
 
-def _middle(level: np.ndarray) -> np.ndarray:
-    """Count expected of a level."""
-    return np.where(level > 0, (LEVELS[level - 1] + LEVELS[np.minimum(level, len(LEVELS) - 1)] - 1) / 2, 0)
 
+def _count_pairs(docs: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
+    """Each part's filters of frequent and rare pairs, and the counts of repeated pairs by their first word."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for block in blocks(batches):
+            tokens, pairs, _ = _tokens(block["text"])
+            yield np.stack([pairs, np.append(END, tokens[:-1])], 1)
 
-def _word_levels(grams: np.ndarray, counted: pa.Table) -> np.ndarray:
-    """Level of each word by the exact counts of its part."""
-    return np.searchsorted(LEVELS, _word_counts(grams, counted), "right")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams in chunks(found(batches), 2 << 20):
+            order, part = _part_order(grams[:, 0], parts)
+            pairs = grams[order, 0]
+            begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            words, word = np.unique(grams[order[begins], 1], return_inverse=True)
+            level = _level(_look_up(shared.value, words))
+            out = np.empty(len(begins), _PAIR)
+            out["gram"], out["count"] = pairs[begins] & _PAIR_BITS, np.diff(np.append(begins, len(pairs)))
+            out["level"], out["before"] = level[word], np.where(level > 0, np.uint64(0), words)[word]
+            yield _deal(out, part[begins])
 
+    def receive(group: pa.Table) -> pa.Table:
+        pairs = _joined(group["records"].to_pylist(), _PAIR)
+        pairs = pairs[np.argsort(pairs["gram"])]
+        begins = np.flatnonzero(np.append(True, pairs["gram"][1:] != pairs["gram"][:-1]))
+        count, pairs = np.add.reduceat(pairs["count"], begins), pairs[begins]
+        bits, least = _segment(pairs["gram"], count, FILTER_BYTES // parts)
+        rare, again = _level(count) < least, count > 1
+        rest = _segment(pairs["gram"][rare], count[rare], 1 << 40)[0] if rare.any() else b""
+        late = again & (pairs["level"] == 0)
+        columns = {"part": group["part"][:1], "bits": [bits], "least": pa.array([least], pa.int32()), "rest": [rest]}
+        return pa.table(columns | {"again": [_by_level(pairs["level"][again], count[again])], "late": [_pack(_summed(pairs["before"][late], count[late]))]})
 
-def _word_counts(grams: np.ndarray, counted: pa.Table) -> np.ndarray:
-    words = np.frombuffer(b"".join(counted["counts"].to_pylist()), _COUNT)
-    if not len(words):
-        return np.zeros(len(grams), np.int64)
-    at = np.minimum(np.searchsorted(words["gram"], grams), len(words) - 1)
-    return np.where(words["gram"][at] == grams, words["count"][at], 0)
+    sent = docs.select("text").mapInArrow(send, _ROWS)
+    return cut_lineage(sent.groupBy("part").applyInArrow(receive, "part int, bits binary, least int, rest binary, again binary, late binary"))
 
 
-def _trust(counted: DataFrame, parts: int) -> np.ndarray:
-    """Share of a word's followers that would be known without the text at hand, by the word's level.
+def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of the documents' texts, and what stays in parts (part, block, kind, records).
 
-    Leaving a document's pair out lowers its first word's count by one, so the
-    share found at one level holds for the level below.
+    These are the exact counts of all words, and the filters of the pairs too
+    rare for the one that is broadcast.
     """
+    parts = part_count(docs)
+    words = _count_words(docs, parts)
+    held = words.drop("counts").collect()
+    frequent = np.sort(_joined([r.frequent for r in held], _COUNT), order="gram")
+    tokens, distinct, estimated = (sum(r[c] for r in held) for c in ("tokens", "words", "estimated"))
+    pairs = _count_pairs(docs, parts, frequent)
+    filters = {r.part: r for r in pairs.drop("rest", "late").collect()}
+    segments = [bytes(filters[p].bits) if p in filters else bytes(8) for p in range(parts)]
+    begins = np.cumsum([0, *(len(s) // 8 for s in segments)])
+    least = np.array([filters[p].least if p in filters else 1 for p in range(parts)])
+    seen, again = (sum(_unpack([r[c] for r in rows], "f8"), np.zeros(len(LEVELS) + 1)) for rows, c in ((held, "seen"), (filters.values(), "again")))
+    if len(frequent) < distinct:
+        again = again + _again_by_rare_words(words, pairs, parts)
+    # Leaving a document's pair out lowers its first word's count by one, so the share found at one level holds for the level below.
+    trust = np.minimum(np.append(again / (seen + 1), 0)[1:], 0.99) * (np.arange(len(LEVELS) + 1) > 0)
+    kept = words.select("part", F.lit(0).cast("long").alias("block"), F.lit(_COUNTS).alias("kind"), F.col("counts").alias("records"))
+    kept = kept.union(pairs.select("part", F.lit(0).cast("long"), F.lit(_REST), "rest"))
+    return Model(Filter(np.frombuffer(b"".join(segments), np.uint64), begins, least), frequent, tokens, distinct, estimated, trust), kept
+
+
+def _again_by_rare_words(words: DataFrame, pairs: DataFrame, parts: int) -> np.ndarray:
+    """Counts of repeated pairs by the level of their first word, for words that are not broadcast."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for again in batch["again"]:
-                yield deal(np.frombuffer(again.as_py(), _COUNT), "gram", parts)
+            late = _joined(batch["late"].to_pylist(), _COUNT)
+            order, part = _part_order(late["gram"], parts)
+            yield _deal(late[order], part)
 
     def tally(group: pa.Table, counted: pa.Table) -> pa.Table:
-        again, size = received(group, _COUNT), len(LEVELS) + 1
-        words = np.frombuffer(b"".join(counted["counts"].to_pylist()), _COUNT)
-        seen = np.bincount(np.searchsorted(LEVELS, words["count"], "right"), words["count"], size)
-        known = np.bincount(_word_levels(again["gram"], counted), again["count"], size)
-        return pa.table({"level": pa.array(np.arange(size), pa.int32()), "seen": seen.astype(float), "again": known.astype(float)})
+        late = _joined(group["records"].to_pylist(), _COUNT)
+        level = _level(_look_up(_joined(counted["counts"].to_pylist(), _COUNT), late["gram"]))
+        again = np.bincount(level, late["count"], len(LEVELS) + 1)
+        return pa.table({"level": pa.array(np.arange(len(again)), pa.int32()), "again": again.astype(float)})
+
+    sent = pairs.select("late").mapInArrow(send, _ROWS).groupBy("part")
+    tallied = sent.cogroup(words.select("part", "counts").groupBy("part")).applyInArrow(tally, "level int, again double")
+    out = np.zeros(len(LEVELS) + 1)
+    for level, again in tallied.groupBy("level").sum("again").collect():
+        out[level] = again
+    return out
 
-    sent = counted.select("again").mapInArrow(send, "part int, kind int, records binary")
-    tallied = sent.groupBy("part").cogroup(counted.select("part", "counts").groupBy("part")).applyInArrow(tally, "level int, seen double, again double")
-    share = np.zeros(len(LEVELS) + 2)
-    for level, seen, again in tallied.groupBy("level").agg(F.sum("seen"), F.sum("again")).collect():
-        share[level] = again / (seen + 1)
-    return np.minimum(share[1:], 0.99) * (np.arange(len(LEVELS) + 1) > 0)
+
+def _middle(level: np.ndarray) -> np.ndarray:
+    """Count expected of a level."""
+    return np.where(level > 0, (LEVELS[level - 1] + LEVELS[np.minimum(level, len(LEVELS) - 1)] - 1) / 2, 0)
 
 
 def _log_probability(model: Model, before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
@@ -257,13 +338,6 @@ def _log_probability(model: Model, before: np.ndarray, word: np.ndarray, pair: n
     return np.log10(trust * np.minimum(least / most, 1) + (1 - trust) * alone)
 
 
-def _by_row(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    rows, at = np.unique(rows, return_inverse=True)
-    out = np.empty(len(rows), _SCORE)
-    out["row"], out["score"] = rows, np.bincount(at, scores, len(rows))
-    return out
-
-
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every row of the documents.
 
@@ -274,91 +348,77 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     only.  Repeated rows are scored each, null ids stay, and other columns are
     ignored.
     """
-    parts = part_count(docs)
+    parts = len(model.filter.least)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rates = model._replace(filter=None, frequent=None)
+    rates, least = model._replace(filter=None, frequent=None), model.filter.least
     total = model.tokens + 0.5 * (model.words + 1)
+    unheard = -1 if len(model.frequent) < model.words else 0
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 36
-        frequent = model.frequent["gram"]
-        for block in blocks(batches, limit=4 << 20):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores the tokens that the broadcast model knows, and sends questions about the others to the parts."""
+        model, task = shared.value, TaskContext.get().partitionId()
+        for number, block in enumerate(blocks(batches, limit=BLOCK_BYTES)):
+            name, home = (task << 32) + number, (task + number) % parts
             tokens, pairs, bounds = _tokens(block["text"])
             doc = np.repeat(np.arange(block.num_rows), np.diff(bounds))
-            words, word = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-            found = (frequent[at] == words if len(frequent) else np.zeros(len(words), bool))[word]
-            at = at[word]
-            level, pair = model.filter.level(words), model.filter.level(pairs)
-            start = model.filter.level(np.array([END]))
-            before = np.append(start, level[word][:-1])
-            unknown = model.filter.missing(words, level)[word]
-            unknown |= np.append(model.filter.missing(np.array([END]), start), unknown[:-1])
-            later = unknown | model.filter.missing(pairs, pair)
-            now = ~later
-            out = np.zeros(block.num_rows, _PART)
-            out["row"] = row + np.arange(block.num_rows)
+            words, word = np.unique(np.append(tokens, END), return_inverse=True)
+            count = _look_up(model.frequent, words, unheard)
+            level, asked = _level(count), np.flatnonzero(count < 0)
+            order, part = _part_order(words[asked], parts)
+            level[asked[order]] = _ASKED + np.arange(len(asked))
+            yield _deal(words[asked[order]], part, name, _WORDS)
+            before, word = np.append(word[-1], word[:-2]), word[:-1]
+            pair = model.filter.level(pairs)
+            sought = model.filter.missing(pairs, pair)
+            later = sought | (count[word] < 0) | (count[before] < 0)
+            now, known = ~later, count[word] >= 0
+            out = np.zeros(block.num_rows, _DOC)
             out["doc"], out["no_doc"] = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-            out["tokens"], out["known"] = np.diff(bounds), np.bincount(doc[found], minlength=len(out))
-            out["base"] = np.bincount(doc[found], np.log10((model.frequent["count"][at[found]] + 0.5) / total), len(out))
-            out["score"] = np.bincount(doc[now], _log_probability(model, before[now], level[word[now]], pair[now]), len(out))
-            rare = np.empty((~found).sum(), _RARE)
-            rare["gram"], rare["row"] = tokens[~found], out["row"][doc[~found]]
-            yield deal(rare, "gram", parts)
-            yield deal(out, "row", parts, _DOCS)
-            for kind, dtype, some in ((_PAIRS, _PAIR, later & ~unknown), (_OPENS, _OPEN, unknown)):
-                sought = np.empty(some.sum(), dtype)
-                sought["gram"], sought["row"] = pairs[some], out["row"][doc[some]]
-                sought["before"], sought["word"] = before[some], level[word[some]]
-                if kind == _OPENS:
-                    sought["before_gram"], sought["word_gram"], sought["pair"] = np.append(END, tokens[:-1])[some], tokens[some], pair[some]
-                yield deal(sought, "gram", parts, kind)
-            row += block.num_rows
-
-    def receive(group: pa.Table, counted: pa.Table) -> pa.Table:
-        """Looks up rare words' exact counts and rare pairs' levels."""
-        rare, pairs, opens = received(group, _RARE), received(group, _PAIR, _PAIRS), received(group, _OPEN, _OPENS).copy()
-        count = _word_counts(rare["gram"], counted)
-        rows, at = np.unique(rare["row"], return_inverse=True)
-        more = np.zeros(len(rows), _PART)
-        more["row"], more["no_doc"] = rows, True
-        more["known"], more["base"] = np.bincount(at, count > 0, len(rows)), np.bincount(at, np.log10((count + 0.5) / total), len(rows))
-        rest = np.frombuffer(b"".join(counted["rest"].to_pylist()) or bytes(8), np.uint64)
-        rest, most = Filter(rest, np.array([0, len(rest)])), max(counted["least"].to_pylist(), default=1) - 1
-        scores = _by_row(pairs["row"], _log_probability(rates, pairs["before"], pairs["word"], np.minimum(rest.level(pairs["gram"]), most)))
-        opens["pair"] = np.where(opens["pair"] > 0, opens["pair"], np.minimum(rest.level(opens["gram"]), most))
-        docs = np.concatenate([received(group, _PART, _DOCS), more])
-        return pa.Table.from_batches([deal(docs, "row", parts, _DOCS), deal(scores, "row", parts, _SCORES), deal(opens, "before_gram", parts, _OPENS)])
-
-    def look_up(word: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        """Looks up the levels of one of the words; scores on their way are added up by row."""
-        def receive(group: pa.Table, counted: pa.Table) -> pa.Table:
-            opens, scores = received(group, _OPEN, _OPENS).copy(), received(group, _SCORE, _SCORES)
-            opens[word] = np.where(opens[word] > 0, opens[word], _word_levels(opens[f"{word}_gram"], counted))
-            if word == "before":
-                sent = deal(opens, "word_gram", parts, _OPENS)
-            else:
-                sent = deal(_by_row(opens["row"], _log_probability(rates, opens["before"], opens["word"], opens["pair"])), "row", parts, _SCORES)
-            docs = received(group, _PART, _DOCS)
-            return pa.Table.from_batches([sent, deal(_by_row(scores["row"], scores["score"]), "row", parts, _SCORES), deal(docs, "row", parts, _DOCS)])
-        return receive
+            out["tokens"], out["known"] = np.diff(bounds), np.bincount(doc[count[word] > 0], minlength=len(out))
+            out["base"] = np.bincount(doc[known], np.log10((np.maximum(count, 0) + 0.5) / total)[word[known]], len(out))
+            out["score"] = np.bincount(doc[now], _log_probability(model, level[before[now]], level[word[now]], pair[now]), len(out))
+            sought, others = np.flatnonzero(sought), np.flatnonzero(later & ~sought)
+            order, part = _part_order(pairs[sought], parts)
+            sought = sought[order]
+            yield _deal(pairs[sought] & _PAIR_BITS, part, name, _PAIRS)
+            later = np.append(sought, others)  # the answers about pairs belong to the first of these
+            opens = np.empty(len(later), _OPEN)
+            opens["doc"], opens["before"], opens["word"], opens["pair"] = doc[later], level[before[later]], level[word[later]], pair[later]
+            yield _rows([home], [name], _DOCS, [_pack(out)])
+            yield _rows([home], [name], _OPENS, [_pack(opens)])
+
+    def answer(group: pa.Table) -> pa.Table:
+        """Replaces questions by words' exact counts and pairs' levels."""
+        part = group["part"][0].as_py()
+        rest = np.frombuffer(b"".join(_of_kind(group, _REST)["records"].to_pylist()) or bytes(8), np.uint64)
+        rest = Filter(rest, np.array([0, len(rest)]))
+        counts = _joined(_of_kind(group, _COUNTS)["records"].to_pylist(), _COUNT)
+        answers = {_WORDS: lambda words: _look_up(counts, words), _PAIRS: lambda pairs: np.minimum(rest.level(pairs), least[part] - 1).astype(np.uint8)}
+        out = [batch for kind in (_DOCS, _OPENS) for batch in _of_kind(group, kind).to_batches()]
+        for kind, found in answers.items():
+            asked = _of_kind(group, kind)
+            questions = _unpack(asked["records"].to_pylist(), "u8")
+            if questions:
+                ends = np.cumsum([len(q) for q in questions])[:-1]
+                out.append(_rows(asked["part"].to_pylist(), asked["block"].to_pylist(), kind, [_pack(a) for a in np.split(found(np.concatenate(questions)), ends)]))
+        return pa.Table.from_batches(out, _ROW)
 
     def add_up(group: pa.Table) -> pa.Table:
-        found, scores = received(group, _PART, _DOCS), received(group, _SCORE, _SCORES)
-        rows, at = np.unique(np.concatenate([found["row"], scores["row"]]), return_inverse=True)
-        first, more = at[: len(found)], at[len(found) :]
-        sums = {c: np.bincount(first, found[c], len(rows)) for c in ("tokens", "known", "base", "score")}
-        doc, no_doc, named = np.zeros(len(rows), np.int64), np.ones(len(rows), bool), ~found["no_doc"]
-        doc[first[named]], no_doc[first[named]] = found["doc"][named], False
-        score = sums["score"] + np.bincount(more, scores["score"], len(rows))
-        return pa.table({"doc_id": pa.array(doc, mask=no_doc), "n_tokens": sums["tokens"].astype(np.int64), "n_known": sums["known"].astype(np.int64), "base_score": sums["base"].astype(float), "score": score.astype(float)})
-
-    packed = "part int, kind int, records binary"
-    sent = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, packed)
-    cut = bool((model.filter.least > 1).any())
-    for step in (receive, look_up("before"), look_up("word")) if cut else (receive,):
-        sent = sent.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(step, packed)
-    return sent.groupBy("part").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        """Scores a block's other tokens with the answers, which come back in the order of the questions."""
+        group = group.sort_by("part")
+        words, pairs, docs, opens = (_joined(_of_kind(group, kind)["records"].to_pylist(), dtype) for kind, dtype in ((_WORDS, "i8"), (_PAIRS, "u1"), (_DOCS, _DOC), (_OPENS, _OPEN)))
+        opens["pair"][: len(pairs)] = pairs
+        asked = opens[opens["word"] >= _ASKED]
+        count = words[asked["word"] - _ASKED]
+        levels = np.concatenate([np.arange(_ASKED), _level(words)])
+        docs["known"] += np.bincount(asked["doc"], count > 0, len(docs)).astype(np.int64)
+        docs["base"] += np.bincount(asked["doc"], np.log10((count + 0.5) / total), len(docs))
+        docs["score"] += np.bincount(opens["doc"], _log_probability(rates, levels[opens["before"]], levels[opens["word"]], opens["pair"]), len(docs))
+        return pa.table({"doc_id": pa.array(docs["doc"], mask=docs["no_doc"]), "n_tokens": docs["tokens"], "n_known": docs["known"], "base_score": docs["base"], "score": docs["score"]})
+
+    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, _ROWS)
+    answered = asked.union(counts).groupBy("part").applyInArrow(answer, _ROWS)
+    return answered.groupBy("block").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
