@@ -48,6 +48,21 @@ def test_few_words_are_remembered_and_ids_stay_the_same(monkeypatch):
         assert sum(map(len, (encoder.first, encoder.later, *encoder.older))) <= 2 * (400 + 201)
 
 
+def test_marks_behind_a_known_word_do_not_encode_it_again():
+    path = token_files.default_tokenizer()
+    encoder, pieces = token_files.ByteTokenizer(path), []
+    encoder.encode(["some known wörd"])
+
+    class Model:
+        def tokenize(self, piece, model=encoder.model):
+            pieces.append(piece)
+            return model.tokenize(piece)
+
+    encoder.model, text = Model(), "some known, known. wörd?!"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert sorted(pieces) == [",", ".", "?!"]
+
+
 @pytest.mark.parametrize("size", [16 << 20, 300])
 def test_files_round_trip_in_order(spark, monkeypatch, size):
     monkeypatch.setattr(token_files, "FILE_BYTES", size)

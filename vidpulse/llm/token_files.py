@@ -53,6 +53,7 @@ _UNPRINTED = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b
 _BYTES = {b: 256 + n for n, b in enumerate(_UNPRINTED)}
 _LETTERS = {c: c.encode().decode("latin-1").translate(_BYTES) for c in map(chr, range(0x482)) if c.isalpha()}
 """Latin, Greek and Cyrillic letters as byte-level vocabularies write them."""
+_LAST_LETTER = max(_LETTERS)
 
 
 class TokenFile(NamedTuple):
@@ -116,41 +117,45 @@ class ByteTokenizer:
         self.line_feed_id = int(np.frombuffer(self.line_feed, "<u4")[0])
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.packed = [struct.pack("<I", i) for i in range(len(self.after_space))]
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode_plainly(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         """Ids of a piece that the tokenizer does not split, written as in its vocabulary."""
-        return [token.id for token in self.model.tokenize(piece)]
+        packed = self.packed
+        return b"".join([packed[token.id] for token in self.model.tokenize(piece)])
 
-    def _plain_word(self, word: str, space: str) -> bytes | None:
+    def _plain_word(self, word: str, space: str, known: dict[str, bytes | None]) -> bytes | None:
         """Ids of letters and the marks behind them; null for any other word."""
-        letters = word.rstrip(_MARKS)
-        if not letters.isalpha():
-            return None
-        if not letters.isascii():
-            if not _LETTERS.keys() >= set(letters):
+        if word.isalpha():
+            letters, ids = word, None
+        else:
+            letters = word.rstrip(_MARKS)
+            if not letters.isalpha():
                 return None
-            ids = self._piece(space + "".join([_LETTERS[c] for c in letters]))
+            ids = known.get(letters)
+        if letters.isascii():
+            ids = ids or self._piece(space + letters)
+        elif max(letters) > _LAST_LETTER:
+            return None
         else:
-            ids = self._piece(space + letters)
-        if len(letters) < len(word):
-            ids += self.marks(word[len(letters) :])
-        return struct.pack(f"<{len(ids)}I", *ids)
+            ids = ids or self._piece(space + "".join([_LETTERS[c] for c in letters]))
+        return ids if letters is word else ids + self.marks(word[len(letters) :])
 
     def _learn(self, known: dict[str, bytes | None], older: dict[str, bytes | None], words: Iterable[str], before: str) -> None:
         """Plain words are encoded by the tokenizer's model alone, which takes half the time.
 
         Many of the others are encoded as one text: the tokens behind `before` tell where each begins.
         """
-        words = {word for word in words if word not in known}
+        words = set(words).difference(known)
         space = "\u0120" if before == " " else ""
         for word in words:
             if word in older:
                 known[word] = older[word]
-            elif self.splits_plainly and (ids := self._plain_word(word, space)):
+            elif self.splits_plainly and (ids := self._plain_word(word, space, known)):
                 known[word] = ids
             elif _JOINED.search(f" {word} "):
                 known[word] = None
